@@ -207,8 +207,8 @@ episodes AS (
          row_number() OVER (PARTITION BY patient_id ORDER BY {_TIMELINE_ORDER_SQL}) AS pos
   FROM flagged
 )
-SELECT patient_id, arg_min(encounter_id, pos) AS first_encounter_id, min(admit_ts) AS first_admit_ts,
-       arg_max(discharge_ts, pos) AS last_discharge_ts, count(*) AS encounters
+SELECT patient_id, arg_min_null(encounter_id, pos) AS first_encounter_id, min(admit_ts) AS first_admit_ts,
+       arg_max_null(discharge_ts, pos) AS last_discharge_ts, count(*) AS encounters
 FROM episodes GROUP BY patient_id, episode HAVING count(*) >= 2
 """
 
