@@ -40,8 +40,9 @@ _P = ops.PATIENT_COLUMNS
 _O = ops.OBSERVATION_COLUMNS
 _E = ops.ENCOUNTER_COLUMNS
 
-# Flattened Patient rows (not deduplicated) with their ingest time and batch.
-PATIENT_ROWS_SQL = f"""
+def patient_rows_sql(where: str = "TRUE") -> str:
+    """Flattened Patient rows (not deduplicated) with ingest time and batch, of Bronze rows matching ``where``."""
+    return f"""
 SELECT patient_id, coalesce(first_name, last_name) AS display_name_fallback, first_name, last_name,
        gender, birth_date, city, state, postal_code, country, mrn, _ingest_timestamp, _batch_id
 FROM (
@@ -57,13 +58,18 @@ FROM (
          {null_token("identifier[1].value")} AS mrn,
          _ingest_timestamp, _batch_id
   FROM fhir_patient
-  WHERE resourceType IS NULL OR resourceType = 'Patient'
+  WHERE (resourceType IS NULL OR resourceType = 'Patient') AND ({where})
 )
 """
 
-# Latest version per patient id; NULL ids pass through.
-SILVER_PATIENTS_SQL = f"""
-WITH patient_rows AS ({PATIENT_ROWS_SQL}),
+
+PATIENT_ROWS_SQL = patient_rows_sql()
+
+
+def silver_patients_sql(where: str = "TRUE") -> str:
+    """Latest version per patient id over Bronze rows matching ``where``; NULL ids pass through."""
+    return f"""
+WITH patient_rows AS ({patient_rows_sql(where)}),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY patient_id
            ORDER BY _ingest_timestamp DESC, {desc_nulls_last(_P[1:])}) AS rn
@@ -74,6 +80,9 @@ UNION ALL
 SELECT {", ".join(_P)} FROM patient_rows WHERE patient_id IS NULL
 """
 
+
+SILVER_PATIENTS_SQL = silver_patients_sql()
+
 SILVER_OBSERVATIONS_SQL = f"""
 SELECT id AS observation_id, status,
        code.coding[1].code AS loinc_code, code.coding[1].display AS observation_name,
