@@ -46,7 +46,7 @@ def canonical(v, digits: int = 9):
     if isinstance(v, (list, tuple)):
         return tuple(canonical(x, digits) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, canonical(x, digits)) for k, x in v.items()))
+        return tuple(canonical(x, digits) for x in v.values())
     if isinstance(v, (bytes, bytearray)):
         return bytes(v)
     if hasattr(v, "asDict"):
