@@ -256,18 +256,30 @@ FROM p JOIN d ON p.batch_id = d.batch_id AND p.resource_type = d.resource_type
 GROUP BY p.batch_id, p.resource_type, p.exported_at
 """
 
-# The declared Observation shape as a DuckDB JSON structure.
-_OBSERVATION_STRUCTURE = (
+# The declared resource shapes as DuckDB JSON structures, for the reference SQL.
+PATIENT_STRUCTURE = (
+    '{"resourceType":"VARCHAR","id":"VARCHAR","identifier":[{"system":"VARCHAR","value":"VARCHAR"}],'
+    '"name":[{"use":"VARCHAR","family":"VARCHAR","given":["VARCHAR"]}],"gender":"VARCHAR","birthDate":"VARCHAR",'
+    '"address":[{"line":["VARCHAR"],"city":"VARCHAR","state":"VARCHAR","postalCode":"VARCHAR","country":"VARCHAR"}],'
+    '"telecom":[{"system":"VARCHAR","value":"VARCHAR","use":"VARCHAR"}]}'
+)
+OBSERVATION_STRUCTURE = (
     '{"resourceType":"VARCHAR","id":"VARCHAR","status":"VARCHAR",'
     '"code":{"coding":[{"system":"VARCHAR","code":"VARCHAR","display":"VARCHAR"}]},'
     '"subject":{"reference":"VARCHAR"},"effectiveDateTime":"VARCHAR",'
     '"valueQuantity":{"value":"DOUBLE","unit":"VARCHAR","system":"VARCHAR","code":"VARCHAR"}}'
 )
+ENCOUNTER_STRUCTURE = (
+    '{"resourceType":"VARCHAR","id":"VARCHAR","status":"VARCHAR",'
+    '"class":{"system":"VARCHAR","code":"VARCHAR","display":"VARCHAR"},"subject":{"reference":"VARCHAR"},'
+    '"period":{"start":"VARCHAR","end":"VARCHAR"},"serviceProvider":{"reference":"VARCHAR","display":"VARCHAR"},'
+    '"type":[{"coding":[{"system":"VARCHAR","code":"VARCHAR","display":"VARCHAR"}]}]}'
+)
 
 OBSERVATION_LINE_SCAN_SQL = f"""
 SELECT source_file, line_number, r.resourceType, r.id, r.status, r.code, r.subject, r.effectiveDateTime, r.valueQuantity
 FROM (
-  SELECT source_file, line_number, json_transform(line, '{_OBSERVATION_STRUCTURE}') AS r
+  SELECT source_file, line_number, json_transform(line, '{OBSERVATION_STRUCTURE}') AS r
   FROM (SELECT DISTINCT source_file, line_number, line FROM fhir_export_line
         WHERE resource_type = 'Observation' AND {_NON_BLANK})
   WHERE {_IS_OBJECT}
