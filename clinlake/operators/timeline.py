@@ -67,7 +67,7 @@ def along_timeline(
     * ``previous``: for each named column ``c``, ``prev_<c>`` holds its value in
       the immediately preceding row of the key's timeline (NULL for the first).
     * ``running_sums``: for each named numeric column ``c``, ``cum_<c>`` is its
-      sum from the first row up to and including this row.
+      sum from the first row up to and including this row (NULL counts as 0).
     * ``position``: name of a 1-based position column, if wanted.
 
     ``bucket`` must not decrease along ``order`` (a day of the first order column).
@@ -81,11 +81,11 @@ def along_timeline(
     for c in previous:
         local = local.withColumn(f"_lag_{c}", F.lag(c).over(in_bucket))
     for c in running_sums:
-        local = local.withColumn(f"_run_{c}", F.sum(c).over(running))
+        local = local.withColumn(f"_run_{c}", F.coalesce(F.sum(c).over(running), F.lit(0)))
 
     sort_struct = F.struct(*[f for i, o in enumerate(order) for f in o.struct_fields(i)])
     summary_aggs = [F.count(F.lit(1)).alias("_n")]
-    summary_aggs += [F.sum(c).alias(f"_sum_{c}") for c in running_sums]
+    summary_aggs += [F.coalesce(F.sum(c), F.lit(0)).alias(f"_sum_{c}") for c in running_sums]
     if previous:
         summary_aggs.append(F.max_by(F.struct(*[F.col(c) for c in previous]), sort_struct).alias("_last"))
     summary = rows.groupBy(key, "_bucket").agg(*summary_aggs)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clinlake.operators import marts as ops
 from clinlake.operators import silver
-from clinlake.plans.silver import SILVER_ENCOUNTERS_SQL, SILVER_PATIENTS_SQL
+from clinlake.plans.silver import DEDUP_OBSERVATIONS_SQL, SILVER_ENCOUNTERS_SQL, SILVER_PATIENTS_SQL
 from clinlake.plans.sql_parts import age_band, los_hours, utc_date, year_month
 from clinlake.sources.tables import read_table
 
@@ -270,3 +270,16 @@ SELECT e.facility_id, b.name AS facility_name, count(DISTINCT e.facility_name) A
 FROM silver_encounters e LEFT JOIN best b ON e.facility_id = b.facility_id
 WHERE e.facility_id IS NOT NULL GROUP BY e.facility_id, b.name
 """
+
+PATIENT_EVENT_TIMELINE_SQL = f"""
+WITH events AS (
+  SELECT patient_id, admit_ts AS event_ts, 'encounter' AS event_type, encounter_id AS record_id, encounter_class AS code
+  FROM ({SILVER_ENCOUNTERS_SQL}) WHERE patient_id IS NOT NULL AND admit_ts IS NOT NULL
+  UNION ALL
+  SELECT patient_id, effective_datetime, 'observation', observation_id, loinc_code
+  FROM ({DEDUP_OBSERVATIONS_SQL}) WHERE patient_id IS NOT NULL AND effective_datetime IS NOT NULL
+)
+SELECT patient_id, row_number() OVER (PARTITION BY patient_id ORDER BY event_ts, event_type, record_id ASC NULLS LAST, code ASC NULLS LAST) AS seq,
+       event_ts, event_type, record_id, code
+FROM events
+"""

@@ -27,7 +27,7 @@ def read_ndjson_files(
     exact; bulk exports are delivered as many bounded files, which keeps each
     file's text within one task.
     """
-    files = spark.read.option("wholetext", "true").text(path)
+    files = spark.read.text(path, wholetext=True)
     return files.select(
         F.col("_metadata.file_path").alias("source_file"),
         F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("_pos", "line"),

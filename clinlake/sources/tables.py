@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -37,7 +38,7 @@ def write_table(
     ``dynamic_partitions`` only the partition values present in ``df`` are
     replaced.
     """
-    observed = Observation(f"rows_{abs(hash(path))}")
+    observed = Observation(f"rows_{uuid.uuid4().hex}")
     data = df.observe(observed, F.count(F.lit(1)).alias("rows"))
     if partition_by:
         data = data.hint("rebalance", *partition_by)
@@ -47,7 +48,12 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return int(observed.get.get("rows", 0))
+    try:
+        return int(observed.get.get("rows", 0))
+    except Exception:
+        # Adaptive execution may remove the metric when the plan turns out empty
+        # at run time; count again in that (rare) case.
+        return df.count()
 
 
 def replace_table(df: DataFrame, path: str) -> int:
