@@ -29,16 +29,24 @@ def snapshot_as_of(bronze_patients: DataFrame, as_of: dt.datetime) -> DataFrame:
     return silver.silver_patients(ingested_by(bronze_patients, as_of))
 
 
-def upsert(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+def upsert(target: DataFrame, changes: DataFrame, key: str, version_column: str | None = None) -> DataFrame:
     """Merge ``changes`` into ``target`` by ``key``: changed and new rows replace or join.
 
     Target rows whose key occurs among the changes are dropped (a left anti
     join), target rows with a NULL key are kept, and every change row is added.
-    Merging the same changes twice gives the same result.
+    Rows with a NULL key cannot be matched by key; with ``version_column`` (an
+    ingest time carried by both sides) a target row identical to a change row,
+    version included, is taken as already merged.  Merging the same changes
+    twice then gives the same result.
     """
     changed_keys = changes.select(key).filter(F.col(key).isNotNull()).distinct()
     kept = target.filter(F.col(key).isNotNull()).join(changed_keys, key, "left_anti")
-    return kept.unionByName(target.filter(F.col(key).isNull())).unionByName(changes.select(*target.columns))
+    unkeyed = target.filter(F.col(key).isNull())
+    if version_column is not None:
+        t, c = unkeyed.alias("t"), changes.filter(F.col(key).isNull()).alias("c")
+        same = [F.col(f"t.`{n}`").eqNullSafe(F.col(f"c.`{n}`")) for n in target.columns]
+        unkeyed = t.join(c, same, "left_anti").select(*[F.col(f"t.`{n}`").alias(n) for n in target.columns])
+    return kept.unionByName(unkeyed).unionByName(changes.select(*target.columns))
 
 
 def split_at(bronze: DataFrame, cutoff: dt.datetime) -> tuple[DataFrame, DataFrame]:

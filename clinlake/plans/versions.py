@@ -28,6 +28,11 @@ def snapshot_as_of(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_
     return versions.snapshot_as_of(_bronze(spark, root), as_of)
 
 
+def _current_versions(bronze: DataFrame) -> DataFrame:
+    """Silver patients with the ingest time of each kept version."""
+    return silver.latest_patients(silver.patient_rows(bronze))
+
+
 def patient_upsert(
     spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT_UPSERT_CUTOFF, store: str | None = None
 ) -> DataFrame:
@@ -35,16 +40,17 @@ def patient_upsert(
 
     The dimension as of before ``cutoff`` is written to ``store`` (a new folder
     under the work folder when not given); the merged rows are written next to
-    it as the new version and returned.  The stored target is never overwritten
-    while it is being read.
+    it as the new version and returned.  The stored table keeps each row's
+    ingest time, so merging the same changes again changes nothing.  The stored
+    target is never overwritten while it is being read.
     """
     before, after = versions.split_at(_bronze(spark, root), cutoff)
     store = store or new_run_dir(spark, "patient_dimension")
-    write_table(silver.silver_patients(before), f"{store}/v0")
+    write_table(_current_versions(before), f"{store}/v0")
     target = spark.read.parquet(f"{store}/v0")
-    merged = versions.upsert(target, silver.silver_patients(after), "patient_id")
+    merged = versions.upsert(target, _current_versions(after), "patient_id", version_column="_ingest_timestamp")
     write_table(merged, f"{store}/v1")
-    return spark.read.parquet(f"{store}/v1")
+    return spark.read.parquet(f"{store}/v1").select(*silver.PATIENT_COLUMNS)
 
 
 def last_n_versions(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
