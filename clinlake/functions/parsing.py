@@ -65,11 +65,8 @@ def parse_fhir_date(c: Column | str) -> Column:
 
 def patient_key(reference: Column | str) -> Column:
     """The patient id named by a subject reference, or NULL if it names no patient."""
-    reference = _col(reference)
-    return F.when(
-        reference.rlike(PATIENT_REFERENCE_PATTERN),
-        F.regexp_extract(reference, PATIENT_REFERENCE_PATTERN, 1),
-    )
+    # The id is never empty, so an empty extraction means no match.
+    return F.nullif(F.regexp_extract(_col(reference), PATIENT_REFERENCE_PATTERN, 1), F.lit(""))
 
 
 def facility_key(reference: Column | str) -> Column:

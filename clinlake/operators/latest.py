@@ -1,9 +1,8 @@
 """Latest version per key, and the newest N versions per key.
 
-``latest_per_key`` is a grouped ``max`` over a struct that starts with the
-ordering columns, so Spark combines rows map-side before the shuffle: a key
-that holds a third of all rows still ships one row per map task.  Rows whose
-key is NULL are not versions of anything and pass through untouched.
+Both are a window rank with a filter on it, which Spark turns into a group
+limit applied on each map task before the shuffle and again after it.  Rows
+whose key is NULL are not versions of anything and pass through untouched.
 """
 
 from __future__ import annotations
@@ -25,21 +24,23 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order_by: Sequence[s
     columns in their order, with NULL lowest, so ties are settled the same way
     on every run and every partitioning.  Rows with a NULL key (any key column
     NULL) all pass through.
+
+    The rank filter becomes a group limit that Spark applies before the shuffle
+    as well as after it, so every map task ships at most one row per key: a key
+    holding a third of all rows costs one row per task, not a third of the data.
     """
     keys = [key] if isinstance(key, str) else list(key)
     ordered = [c for c in dict.fromkeys(order_by) if c not in keys]
     names = ordered + [c for c in df.columns if c not in ordered and c not in keys]
-    fields = [f"_o{i}" for i in range(len(names))]
-    winner = F.max(F.struct(*[_q(n).alias(f) for n, f in zip(names, fields)])).alias("_latest")
     has_key = F.lit(True)
     for k in keys:
         has_key = has_key & _q(k).isNotNull()
+    window = Window.partitionBy(*[_q(k) for k in keys]).orderBy(*descending_row_order(names))
     keyed = (
         df.filter(has_key)
-        .groupBy(*[_q(k).alias(k) for k in keys])
-        .agg(winner)
-        .select(*[_q(k) for k in keys], *[F.col(f"_latest.{f}").alias(n) for n, f in zip(names, fields)])
-        .select(*[_q(c) for c in df.columns])
+        .withColumn("_latest_rank", F.row_number().over(window))
+        .filter(F.col("_latest_rank") == 1)
+        .drop("_latest_rank")
     )
     return keyed.unionByName(df.filter(~has_key))
 

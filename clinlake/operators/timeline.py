@@ -83,12 +83,12 @@ def along_timeline(
     for c in running_sums:
         local = local.withColumn(f"_run_{c}", F.coalesce(F.sum(c).over(running), F.lit(0)))
 
-    sort_struct = F.struct(*[f for i, o in enumerate(order) for f in o.struct_fields(i)])
+    # The summary is grouped on the window's own partitioning, so it adds no shuffle.
     summary_aggs = [F.count(F.lit(1)).alias("_n")]
     summary_aggs += [F.coalesce(F.sum(c), F.lit(0)).alias(f"_sum_{c}") for c in running_sums]
     if previous:
-        summary_aggs.append(F.max_by(F.struct(*[F.col(c) for c in previous]), sort_struct).alias("_last"))
-    summary = rows.groupBy(key, "_bucket").agg(*summary_aggs)
+        summary_aggs.append(F.max_by(F.struct(*[F.col(c) for c in previous]), F.col("_pos")).alias("_last"))
+    summary = local.groupBy(key, "_bucket").agg(*summary_aggs)
 
     by_key = Window.partitionBy(key).orderBy("_bucket")
     before = by_key.rowsBetween(Window.unboundedPreceding, -1)
