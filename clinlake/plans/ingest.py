@@ -42,6 +42,18 @@ def _empty_bronze(spark: SparkSession, resource_type: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def _stored_schema(spark: SparkSession, path: str) -> StructType | None:
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(path).schema
+    except AnalysisException:
+        return None
+
+
+def _without_audit(schema: StructType) -> StructType:
+    audit = {f.name for f in AUDIT_FIELDS}
+    return StructType([f for f in schema.fields if f.name not in audit and f.name != "_batch_part"])
+
+
 def land_bronze(
     spark: SparkSession,
     lines: DataFrame,
@@ -58,6 +70,11 @@ def land_bronze(
     classified = classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         schemas = ops.bronze_schemas(spark, classified)
+        for resource_type, table in BRONZE_TABLE.items():
+            stored = _stored_schema(spark, table_path(target, table))
+            if stored is not None and resource_type in schemas:
+                # Fields the stored table already has are kept, new ones are added.
+                schemas[resource_type] = ops.widen(schemas[resource_type], _without_audit(stored))
         written: dict[str, int] = {}
         for resource_type, table in BRONZE_TABLE.items():
             if resource_type in schemas:
@@ -115,9 +132,34 @@ def observation_line_scan(spark: SparkSession, root: str) -> DataFrame:
     return ops.declared_scan(classified, resource_schema(spark, "Observation"))
 
 
-def schema_evolution(spark: SparkSession, root: str) -> DataFrame:
-    """Field paths per resource type with the first batch, batches and records carrying them."""
-    classified = classify_lines(distinct_lines(read_export_lines(spark, root)))
+def rewrite_with_merged_schema(spark: SparkSession, source: str, target: str) -> dict[str, int]:
+    """Rewrite the Bronze tables under ``source`` into ``target`` with the union of all their fields.
+
+    Batches written with fewer fields read their missing fields as NULL, so
+    old rows get NULL for fields that later batches added.
+    """
+    written = {}
+    for table in BRONZE_TABLE.values():
+        try:
+            rows = read_bronze(spark, source, table)
+        except AnalysisException:
+            continue
+        written[table] = write_table(rows, table_path(target, table))
+    return written
+
+
+def schema_evolution(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Field paths per resource type with the first batch, batches and records carrying them.
+
+    The batches are also appended to a Bronze store under ``target`` and the
+    store is rewritten with the union of all fields seen, as the Bronze schema
+    widens when sources add fields.
+    """
+    lines = read_export_lines(spark, root)
+    target = target or new_run_dir(spark, "bronze_evolution")
+    append_batches(spark, lines, f"{target}/batches")
+    rewrite_with_merged_schema(spark, f"{target}/batches", f"{target}/merged")
+    classified = classify_lines(distinct_lines(lines))
     return ops.field_path_summary(ops.field_paths(classified))
 
 

@@ -68,9 +68,15 @@ def patient_change_feed(spark: SparkSession, root: str) -> DataFrame:
     return versions.change_feed(_bronze(spark, root))
 
 
-def encrypt_identifiers(spark: SparkSession, root: str, key: bytes = DEMO_KEY) -> DataFrame:
-    """Silver patients with direct identifiers encrypted under ``key``."""
-    return privacy.encrypt_columns(silver.silver_patients(_bronze(spark, root)), key)
+def encrypt_identifiers(spark: SparkSession, root: str, key: bytes = DEMO_KEY, store: str | None = None) -> DataFrame:
+    """Silver patients with direct identifiers encrypted under ``key``, as stored.
+
+    Only the encrypted form is written (to ``store``, a new folder under the
+    work folder when not given) and the stored table is returned.
+    """
+    store = store or new_run_dir(spark, "patients_encrypted")
+    write_table(privacy.encrypt_columns(silver.silver_patients(_bronze(spark, root)), key), store)
+    return spark.read.parquet(store)
 
 
 def restricted_view(spark: SparkSession, root: str, allowed_states=DEFAULT_ALLOWED_STATES) -> DataFrame:

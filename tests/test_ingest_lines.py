@@ -85,3 +85,20 @@ def test_read_ndjson_files_numbers_lines(spark):
     df = read_ndjson_files(spark, folder, "Patient", "b9", E1)
     got = [(r.line_number, r.line) for r in df.orderBy("line_number").collect()]
     assert got == [(1, '{"resourceType":"Patient","id":"p1"}'), (2, ""), (3, '{"resourceType":"Patient","id":"p2"}')]
+
+
+def test_stored_fields_survive_and_merged_rewrite(spark, tmp_path):
+    target = str(tmp_path / "bronze")
+    ingest.land_bronze(spark, lines_df(spark), target)
+    # A later landing without the 'meta' field keeps the stored column.
+    later = [r for r in LINES if "meta" not in r[5]]
+    ingest.land_bronze(spark, lines_df(spark, later), target)
+    assert "meta" in read_table(spark, target, "fhir_observation").columns
+
+    store = str(tmp_path / "store")
+    ingest.append_batches(spark, lines_df(spark), store)
+    merged = str(tmp_path / "merged")
+    ingest.rewrite_with_merged_schema(spark, store, merged)
+    obs = read_table(spark, merged, "fhir_observation")
+    metas = {r.id: r.meta for r in obs.collect()}
+    assert metas["o1"] is None and metas["o3"].versionId == "2"
