@@ -45,3 +45,23 @@ def test_no_window_without_partitioning(spark):
     for df in (marts.readmission_flag(spark, root), marts.readmission_chains(spark, root), marts.patient_event_timeline(spark, root)):
         text = plan_text(df)
         assert "SinglePartition" not in text
+
+
+def test_dedup_limits_before_the_shuffle(spark):
+    bronze = read_table(spark, data_root("sf0.001"), "fhir_observation")
+    text = plan_text(silver.dedup_observations(silver.silver_observations(bronze)))
+    partial = text.find("WindowGroupLimit")
+    assert "Partial" in text and partial >= 0
+    # The partial limit sits below (after, in the text) the exchange it feeds.
+    assert text.find("Exchange hashpartitioning(observation_id") < text.rfind("Partial")
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    root = data_root("sf0.001")
+    before = sorted(map(tuple, marts.encounter_summary(spark, root).collect()), key=str)
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = sorted(map(tuple, marts.encounter_summary(spark, root).collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
