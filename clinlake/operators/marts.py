@@ -333,3 +333,22 @@ def patient_event_timeline(encounters: DataFrame, observations: DataFrame) -> Da
         enc.unionByName(obs), key="patient_id", order=order, bucket=day_bucket("event_ts"), position="seq"
     )
     return numbered.select("patient_id", F.col("seq").cast("long").alias("seq"), "event_ts", "event_type", "record_id", "code")
+
+
+def encounter_overlaps(flagged: DataFrame) -> DataFrame:
+    """Stays that begin before the patient's previous stay was discharged.
+
+    Overlapping stays usually mean a transfer recorded as two encounters or a
+    wrong period; they are never counted as readmissions.  ``overlap_hours`` is
+    the time from this admission to the previous discharge.
+    """
+    overlap = F.unix_micros("previous_discharge_ts") - F.unix_micros("admit_ts")
+    return flagged.filter(F.col("previous_discharge_ts") > F.col("admit_ts")).select(
+        "encounter_id",
+        "patient_id",
+        "encounter_class",
+        "facility_id",
+        "admit_ts",
+        "previous_discharge_ts",
+        (overlap / F.lit(3_600_000_000.0)).alias("overlap_hours"),
+    )

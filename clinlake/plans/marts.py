@@ -283,3 +283,15 @@ SELECT patient_id, row_number() OVER (PARTITION BY patient_id ORDER BY event_ts,
        event_ts, event_type, record_id, code
 FROM events
 """
+
+
+def encounter_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """Stays admitted before the same patient's previous stay was discharged."""
+    return ops.encounter_overlaps(ops.flag_readmissions(_encounters(spark, root)))
+
+
+ENCOUNTER_OVERLAPS_SQL = f"""
+SELECT encounter_id, patient_id, encounter_class, facility_id, admit_ts, previous_discharge_ts,
+       (epoch_us(previous_discharge_ts) - epoch_us(admit_ts)) / 3600000000.0 AS overlap_hours
+FROM ({READMISSION_FLAG_SQL}) WHERE previous_discharge_ts > admit_ts
+"""
