@@ -3,8 +3,10 @@
 The Bronze schema of each resource type is the declared FHIR shape widened by
 every further field seen in the data.  It is inferred on the executors with
 ``schema_of_variant_agg`` over the parsed lines (one small string per type
-reaches the driver), then every loaded line is read with ``from_json`` against
-it, so a record lacking a field gets NULL and no line is parsed by Python.
+reaches the driver).  Each line is parsed once, into a variant, and Bronze
+rows are read from that variant against the schema, so a record lacking a
+field gets NULL and a value of another type is NULL at its depth.  No line is
+parsed by Python.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
-from clinlake.schemas import ddl_to_struct, resource_schema
+from clinlake.schemas import ddl_to_struct, resource_schema, type_ddl
 from clinlake.session import reliable_checkpoint
 from clinlake.sources.export_lines import LINE_KEY
 
@@ -71,7 +73,7 @@ def bronze_schemas(spark: SparkSession, classified: DataFrame) -> dict[str, Stru
 def bronze_rows(classified: DataFrame, resource_type: str, schema: StructType, ingest_ts: dt.datetime) -> DataFrame:
     """Loaded lines of ``resource_type`` as Bronze rows with audit columns."""
     parsed = classified.filter(F.col("loaded") & (F.col("resource_type") == F.lit(resource_type))).select(
-        F.from_json("line", schema).alias("_r"), "source_file", "batch_id"
+        F.try_variant_get("_record", "$", type_ddl(schema)).alias("_r"), "source_file", "batch_id"
     )
     return parsed.select(
         *[F.col("_r").getField(f.name).alias(f.name) for f in schema.fields],
@@ -99,7 +101,7 @@ def line_counts(classified: DataFrame) -> DataFrame:
 
 def declared_scan(lines: DataFrame, schema: StructType) -> DataFrame:
     """Lines that are JSON objects read against a declared schema (no inference)."""
-    rows = lines.filter(F.col("loaded")).select(*LINE_KEY, F.from_json("line", schema).alias("_r"))
+    rows = lines.filter(F.col("loaded")).select(*LINE_KEY, F.try_variant_get("_record", "$", type_ddl(schema)).alias("_r"))
     return rows.select(*LINE_KEY, *[F.col("_r").getField(f.name).alias(f.name) for f in schema.fields])
 
 

@@ -6,7 +6,7 @@ carry further fields (``meta``, ``category``, ...) next to these.
 
 from __future__ import annotations
 
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 # Declared nested shape of each resource type, in export order.
 PATIENT_DDL = (
@@ -50,6 +50,16 @@ BRONZE_TABLE = {
 AUDIT_COLUMNS = ("_ingest_timestamp", "_source_file", "_resource_type", "_batch_id")
 
 
+def type_ddl(data_type: DataType) -> str:
+    """A data type spelt as DDL, with every field name quoted."""
+    if isinstance(data_type, StructType):
+        fields = ", ".join(f"`{f.name.replace('`', '``')}`: {type_ddl(f.dataType)}" for f in data_type.fields)
+        return f"STRUCT<{fields}>"
+    if isinstance(data_type, ArrayType):
+        return f"ARRAY<{type_ddl(data_type.elementType)}>"
+    return data_type.simpleString().upper()
+
+
 def ddl_to_struct(spark, ddl: str) -> StructType:
     """Resolve a DDL field list to a ``StructType`` through the analyzer (no job runs)."""
     from pyspark.sql import functions as F
