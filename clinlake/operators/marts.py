@@ -66,27 +66,29 @@ def flag_readmissions(encounters: DataFrame, days: int = 30) -> DataFrame:
     ``gap_days`` counts UTC calendar days from it to this admission; a stay is a
     readmission when ``0 <= gap_days <= days``.  Encounters without a patient or
     an admission time are kept, unflagged.
+
+    All rows go through one timeline pass.  A row without a timeline gets a key
+    of its own (a row id that no patient id can equal), so it forms a group of
+    one: the input is read once, and NULL patients never gather in one task.
     """
-    on = encounters.filter(_on_timeline(encounters))
+    on = _on_timeline(encounters)
+    keyed = encounters.withColumn(
+        "_timeline_key",
+        F.when(on, F.col("patient_id")).otherwise(F.concat(F.lit("~"), F.monotonically_increasing_id().cast("string"))),
+    )
     placed = along_timeline(
-        on,
-        key="patient_id",
-        order=_timeline_order(on),
-        bucket=day_bucket("admit_ts"),
+        keyed,
+        key="_timeline_key",
+        order=_timeline_order(encounters),
+        bucket=F.when(on, day_bucket("admit_ts")).otherwise(F.lit(0).cast("long")),
         previous=["discharge_ts"],
-    ).withColumnRenamed("prev_discharge_ts", "previous_discharge_ts")
-    gap = gap_days("admit_ts", "previous_discharge_ts")
-    placed = placed.withColumn("gap_days", gap).withColumn(
+    ).drop("_timeline_key")
+    previous = F.when(_on_timeline(placed), F.col("prev_discharge_ts"))
+    placed = placed.withColumn("previous_discharge_ts", previous).drop("prev_discharge_ts")
+    placed = placed.withColumn("gap_days", gap_days("admit_ts", "previous_discharge_ts")).withColumn(
         "is_readmission", F.coalesce(F.col("gap_days").between(0, days), F.lit(False))
     )
-    off = (
-        encounters.filter(~_on_timeline(encounters))
-        .withColumn("previous_discharge_ts", F.lit(None).cast("timestamp"))
-        .withColumn("gap_days", F.lit(None).cast("int"))
-        .withColumn("is_readmission", F.lit(False))
-    )
-    both = placed.unionByName(off.select(*placed.columns))
-    return both.withColumn("los_hours", los_hours("admit_ts", "discharge_ts")).select(
+    return placed.withColumn("los_hours", los_hours("admit_ts", "discharge_ts")).select(
         *READMISSION_COLUMNS, *[c for c in encounters.columns if c not in READMISSION_COLUMNS]
     )
 
