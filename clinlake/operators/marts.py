@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake.functions.clinical import (
@@ -354,3 +354,53 @@ def encounter_overlaps(flagged: DataFrame) -> DataFrame:
         "previous_discharge_ts",
         (overlap / F.lit(3_600_000_000.0)).alias("overlap_hours"),
     )
+
+
+def daily_census(encounters: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Patients in house at each UTC midnight up to ``as_of``, per facility.
+
+    A stay is in house at midnight ``M`` when it was admitted before ``M`` and
+    is still open at ``M`` (discharged after it, or not yet discharged).  Each
+    stay contributes +1 on its first midnight and -1 after its last one; the
+    deltas are summed per facility and day (combined map-side) and a running sum
+    over the days of each facility gives the census.  The work grows with the
+    stays and with facilities times days, not with patient-days.
+    """
+    as_of_col = F.lit(as_of).cast("timestamp")
+    valid = encounters.filter(
+        F.col("admit_ts").isNotNull()
+        & (F.col("admit_ts") < as_of_col)
+        & (F.col("discharge_ts").isNull() | (F.col("discharge_ts") >= F.col("admit_ts")))
+    )
+    end = F.least(F.coalesce(F.col("discharge_ts"), as_of_col), as_of_col)
+    # Last midnight strictly before the discharge, or at or before as_of for open stays.
+    last_before_end = F.when(
+        F.col("discharge_ts").isNotNull() & (F.col("discharge_ts") <= as_of_col),
+        utc_date(F.timestamp_micros(F.unix_micros(end) - F.lit(1))),
+    ).otherwise(utc_date(as_of_col))
+    spans = valid.select(
+        "facility_id",
+        F.date_add(utc_date("admit_ts"), 1).alias("_first"),
+        last_before_end.alias("_last"),
+    ).filter(F.col("_first") <= F.col("_last"))
+    deltas = (
+        spans.select("facility_id", F.col("_first").alias("census_date"), F.lit(1).alias("_d"))
+        .unionByName(spans.select("facility_id", F.date_add("_last", 1).alias("census_date"), F.lit(-1).alias("_d")))
+        .groupBy("facility_id", "census_date")
+        .agg(F.sum("_d").alias("_d"))
+    )
+    days = (
+        deltas.groupBy("facility_id")
+        .agg(F.min("census_date").alias("_lo"), F.max("census_date").alias("_hi"))
+        .select("facility_id", F.explode(F.sequence("_lo", "_hi")).alias("census_date"))
+    )
+    per_facility = Window.partitionBy("facility_id").orderBy("census_date").rowsBetween(Window.unboundedPreceding, 0)
+    # NULL facility is a group of its own, so the days join null-safely.
+    d, x = days.alias("d"), deltas.alias("x")
+    same = F.col("d.facility_id").eqNullSafe(F.col("x.facility_id")) & (F.col("d.census_date") == F.col("x.census_date"))
+    joined = d.join(x, same, "left").select("d.facility_id", "d.census_date", "x._d")
+    return (
+        joined.withColumn("in_house", F.sum(F.coalesce("_d", F.lit(0))).over(per_facility).cast("long"))
+        .filter(F.col("in_house") > 0)
+        .select("facility_id", "census_date", "in_house")
+    )

@@ -295,3 +295,24 @@ SELECT encounter_id, patient_id, encounter_class, facility_id, admit_ts, previou
        (epoch_us(previous_discharge_ts) - epoch_us(admit_ts)) / 3600000000.0 AS overlap_hours
 FROM ({READMISSION_FLAG_SQL}) WHERE previous_discharge_ts > admit_ts
 """
+
+
+def facility_daily_census(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Patients in house at each UTC midnight per facility, up to ``as_of``."""
+    return ops.daily_census(_encounters(spark, root), as_of)
+
+
+FACILITY_DAILY_CENSUS_SQL = f"""
+WITH s AS (
+  SELECT facility_id, admit_ts, discharge_ts FROM ({SILVER_ENCOUNTERS_SQL})
+  WHERE admit_ts IS NOT NULL AND admit_ts < TIMESTAMPTZ '2026-01-01 00:00:00+00'
+    AND (discharge_ts IS NULL OR discharge_ts >= admit_ts)
+),
+m AS (
+  SELECT facility_id, CAST(d AS DATE) AS census_date
+  FROM s, generate_series({utc_date("admit_ts")} + 1, DATE '2026-01-01', INTERVAL 1 DAY) g(d)
+  WHERE (CAST(d AS DATE) || ' 00:00:00+00')::TIMESTAMPTZ > admit_ts
+    AND (discharge_ts IS NULL OR (CAST(d AS DATE) || ' 00:00:00+00')::TIMESTAMPTZ < discharge_ts)
+)
+SELECT facility_id, census_date, count(*) AS in_house FROM m GROUP BY ALL
+"""

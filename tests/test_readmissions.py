@@ -108,3 +108,17 @@ def test_day_buckets_equal_plain_window_with_a_hot_key(spark):
     left = sorted(tuple(r) for r in got.select("rid", "pos", "prev_v", "prev_rid", "cum_v").collect())
     right = sorted(tuple(r) for r in expected.collect())
     assert left == right
+
+
+def test_daily_census_midnights(spark):
+    as_of = dt.datetime(2025, 1, 6, tzinfo=UTC)
+    rows = [
+        stay("m1", "p1", dt.datetime(2025, 1, 1, 0, 0, tzinfo=UTC), dt.datetime(2025, 1, 3, 0, 0, tzinfo=UTC)),
+        stay("m2", "p2", dt.datetime(2025, 1, 2, 23, 0, tzinfo=UTC), dt.datetime(2025, 1, 3, 1, 0, tzinfo=UTC)),
+        stay("m3", "p3", dt.datetime(2025, 1, 4, 12, 0, tzinfo=UTC), None),
+        stay("m4", "p4", dt.datetime(2025, 1, 2, 12, 0, tzinfo=UTC), dt.datetime(2025, 1, 2, 11, 0, tzinfo=UTC)),
+    ]
+    got = {(r.census_date.isoformat(), r.in_house) for r in marts.daily_census(spark.createDataFrame(rows, SCHEMA), as_of).collect()}
+    # m1 is in at the midnight of the 2nd only (admitted at, and discharged at, a midnight);
+    # m2 spans the midnight of the 3rd; m3 is open from the 5th to as_of; m4 is impossible.
+    assert got == {("2025-01-02", 1), ("2025-01-03", 1), ("2025-01-05", 1), ("2025-01-06", 1)}
