@@ -70,5 +70,11 @@ def ddl_to_struct(spark, ddl: str) -> StructType:
     return data_type
 
 
+_RESOLVED: dict[str, StructType] = {}
+
+
 def resource_schema(spark, resource_type: str) -> StructType:
-    return ddl_to_struct(spark, RESOURCE_DDL[resource_type])
+    """The declared schema of ``resource_type``, resolved once per process."""
+    if resource_type not in _RESOLVED:
+        _RESOLVED[resource_type] = ddl_to_struct(spark, RESOURCE_DDL[resource_type])
+    return _RESOLVED[resource_type]

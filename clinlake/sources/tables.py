@@ -13,13 +13,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, merge_schema: bool = False) -> DataFrame:
     """Load the current contents of table ``name`` stored under ``root``.
 
-    Parquet schemas of the files are merged, so fields added by later batches
-    read as NULL in older files.
+    With ``merge_schema`` the schemas of all files are merged (a small job that
+    reads every footer), so fields added by later batches read as NULL in older
+    files; tables written in one piece do not need it.
     """
-    return spark.read.option("mergeSchema", "true").parquet(table_path(root, name))
+    reader = spark.read.option("mergeSchema", "true") if merge_schema else spark.read
+    return reader.parquet(table_path(root, name))
 
 
 def write_table(
