@@ -84,6 +84,24 @@ def bronze_rows(classified: DataFrame, resource_type: str, schema: StructType, i
     )
 
 
+def for_landing(classified: DataFrame) -> DataFrame:
+    """The classified lines that landing keeps: the raw text only where the line is rejected.
+
+    Loaded records are read from their parsed variant, so caching the text of
+    every line as well would double what landing holds on the executors.
+    """
+    return classified.select(
+        "source_file",
+        "line_number",
+        "batch_id",
+        "resource_type",
+        "exported_at",
+        F.when(~F.col("loaded"), F.col("line")).alias("line"),
+        "_record",
+        "loaded",
+    )
+
+
 def rejected_lines(classified: DataFrame) -> DataFrame:
     """Non-blank lines that are not a JSON object, with their file and line number."""
     return classified.filter(~F.col("loaded")).select("source_file", "line_number", "batch_id", "resource_type", "line")

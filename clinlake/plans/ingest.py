@@ -67,7 +67,7 @@ def land_bronze(
     table.  Returns rows written per table.
     """
     ingest_ts = ingest_ts or dt.datetime.now(tz=dt.timezone.utc)
-    classified = classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = ops.for_landing(classify_lines(lines)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         schemas = ops.bronze_schemas(spark, classified)
         for resource_type, table in BRONZE_TABLE.items():
@@ -194,7 +194,7 @@ def append_batches(
     if not pending:
         return []
     todo = distinct_lines(lines.filter(F.col("batch_id").isin(pending))).withColumn("_batch_part", F.col("batch_id"))
-    classified = classify_lines(todo).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = ops.for_landing(classify_lines(todo)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         schemas = ops.bronze_schemas(spark, classified)
         for resource_type, schema in schemas.items():

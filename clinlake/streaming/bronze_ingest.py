@@ -30,7 +30,7 @@ _SEEN_SCHEMA = "batch_id string, resource_type string, exported_at timestamp"
 
 
 def land_micro_batch(spark: SparkSession, lines: DataFrame, state: str, epoch: int, ingest_ts: dt.datetime) -> None:
-    classified = classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = ops.for_landing(classify_lines(lines)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for resource_type, schema in ops.bronze_schemas(spark, classified).items():
             rows = ops.bronze_rows(classified, resource_type, schema, ingest_ts)
