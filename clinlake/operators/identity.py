@@ -4,8 +4,12 @@ Patient ids and identifier values form a bipartite graph; its connected
 components are found by iterative minimum-label propagation.  Each round is two
 joins and two grouped ``min`` aggregates (combined map-side), so an identifier
 shared by a huge number of records costs one partially aggregated group, not
-all pairs of records.  The loop stops when no label changes; the lineage is
-cut every round with a reliable checkpoint in the shared checkpoint folder.
+all pairs of records.  Each round then lets every node take the label of its
+label (pointer jumping); labels are node ids of the same component, so this
+only shortens paths, and a chain of records converges in a number of rounds
+that grows with the logarithm of its length.  The loop stops when no label
+changes; the lineage is cut every round with a reliable checkpoint in the
+shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from pyspark.sql import functions as F
 from clinlake.operators import silver
 from clinlake.session import reliable_checkpoint
 
-MAX_ROUNDS = 64
+MAX_ROUNDS = 200
 
 
 def identifier_edges(bronze_patients: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -43,12 +47,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     for _ in range(max_rounds):
         per_identifier = edges.join(labels, "patient_id").groupBy("identifier").agg(F.min("label").alias("label"))
         offered = edges.join(per_identifier, "identifier").select("patient_id", "label")
-        updated = (
-            labels.unionByName(offered)
-            .groupBy("patient_id")
-            .agg(F.min("label").alias("label"))
+        updated = reliable_checkpoint(
+            labels.unionByName(offered).groupBy("patient_id").agg(F.min("label").alias("label"))
         )
-        updated = reliable_checkpoint(updated)
+        label_of_label = updated.select(F.col("patient_id").alias("label"), F.col("label").alias("_label2"))
+        jumped = updated.join(label_of_label, "label", "left").select(
+            "patient_id", F.least(F.col("label"), F.coalesce(F.col("_label2"), F.col("label"))).alias("label")
+        )
+        updated = reliable_checkpoint(jumped)
         changed = updated.join(labels.withColumnRenamed("label", "_old"), "patient_id").filter(
             F.col("label") != F.col("_old")
         ).limit(1).count()

@@ -112,3 +112,12 @@ def test_distinct_patients_within_five_percent(spark):
     assert set(got) == set(exact)
     for key, n in exact.items():
         assert abs(got[key] - n) <= 0.05 * n
+
+
+def test_long_chain_converges(spark):
+    # Invented records: record i shares an identifier with record i + 1, 400 records in one chain.
+    n = 400
+    rows = [("Patient", f"r{i:04d}", [("link", str(i)), ("link", str(i + 1))]) for i in range(n)]
+    bronze = spark.createDataFrame(rows, "resourceType string, id string, identifier array<struct<system:string,value:string>>")
+    got = {r.patient_id: (r.cluster_id, r.cluster_size) for r in identity.identity_clusters(bronze).collect()}
+    assert got == {f"r{i:04d}": ("r0000", n) for i in range(n)}
