@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.operators import ingest as ops
+from clinlake.plans.ingest import INCREMENTAL_INGEST_SQL
 from clinlake.schemas import BRONZE_TABLE
 from clinlake.session import new_run_dir
 from clinlake.sources.export_lines import LINE_KEY, classify_lines
@@ -28,6 +29,9 @@ from clinlake.streaming.common import file_stream, read_epochs, run_available, w
 
 _SEEN_SCHEMA = "batch_id string, resource_type string, exported_at timestamp"
 
+# After the whole stream, loaded and rejected lines per batch and type equal those of the batch appends.
+LANDED_COUNTS_SQL = INCREMENTAL_INGEST_SQL
+
 
 def land_micro_batch(spark: SparkSession, lines: DataFrame, state: str, epoch: int, ingest_ts: dt.datetime) -> None:
     classified = ops.for_landing(classify_lines(lines)).persist(StorageLevel.MEMORY_AND_DISK)

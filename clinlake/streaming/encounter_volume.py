@@ -20,10 +20,14 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clinlake.functions.clinical import year_month
 from clinlake.operators import silver
+from clinlake.plans.marts import ENCOUNTER_SUMMARY_SQL
 from clinlake.session import new_run_dir, reliable_checkpoint
 from clinlake.streaming.common import EPOCH_COLUMN, file_stream, read_epochs, run_available, write_epoch
 
 GROUP = ["year_month", "encounter_class", "facility_id"]
+
+# After the whole stream, the counts equal the monthly mart's encounter counts.
+CURRENT_COUNTS_SQL = f"SELECT year_month, encounter_class, facility_id, encounter_count FROM ({ENCOUNTER_SUMMARY_SQL})"
 _ORDER = ["_ingest_timestamp", *silver.ENCOUNTER_COLUMNS]
 _DELTA_SCHEMA = "year_month string, encounter_class string, facility_id string, delta long"
 _STATE_SCHEMA = "sort_key string, year_month string, encounter_class string, facility_id string"

@@ -102,3 +102,54 @@ def test_stored_fields_survive_and_merged_rewrite(spark, tmp_path):
     obs = read_table(spark, merged, "fhir_observation")
     metas = {r.id: r.meta for r in obs.collect()}
     assert metas["o1"] is None and metas["o3"].versionId == "2"
+
+
+def _walk_paths(value, prefix, out):
+    """Field paths of a parsed JSON value, walked in plain Python."""
+    if isinstance(value, dict):
+        for key, child in value.items():
+            path = key if not prefix else f"{prefix}.{key}"
+            if isinstance(child, list):
+                path += "[]"
+            out.add(path)
+            _walk_paths(child, path, out)
+    elif isinstance(value, list):
+        for element in value:
+            _walk_paths(element, prefix + "[]" if isinstance(element, list) else prefix, out)
+
+
+def test_schema_evolution_matches_python_walk(spark, tmp_path):
+    import json
+
+    import duckdb
+
+    from tests.frames import data_root
+
+    root = data_root("sf0.01")
+    got = {
+        (r.resource_type, r.field_path): (r.first_batch_id, r.batches, r.records)
+        for r in ingest.schema_evolution(spark, root, target=str(tmp_path / "evolution")).collect()
+    }
+    lines = duckdb.sql(
+        f"SELECT DISTINCT source_file, line_number, batch_id, resource_type, exported_at, line "
+        f"FROM '{root}/fhir_export_line.parquet'"
+    ).fetchall()
+    seen = {}
+    for _file, _number, batch, kind, exported, line in lines:
+        try:
+            record = json.loads(line)
+        except ValueError:
+            continue
+        if not isinstance(record, dict):
+            continue
+        paths = set()
+        _walk_paths(record, "", paths)
+        for path in paths:
+            entry = seen.setdefault((kind, path), [None, set(), 0])
+            if entry[0] is None or (exported, batch) < entry[0]:
+                entry[0] = (exported, batch)
+            entry[1].add(batch)
+            entry[2] += 1
+    expected = {k: (v[0][1], len(v[1]), v[2]) for k, v in seen.items()}
+    assert got == expected
+    assert ("Observation", "code.coding[].code") in got and ("Patient", "name[].given[]") in got
