@@ -327,3 +327,26 @@ FROM (
   WHERE {_IS_OBJECT}
 )
 """
+
+
+def read_resources(
+    spark: SparkSession,
+    path: str,
+    resource_type: str,
+    schema: StructType | None = None,
+    batch_id: str = "adhoc",
+    exported_at: dt.datetime | None = None,
+) -> DataFrame:
+    """NDJSON export files (a file, folder or glob) of one resource type as Bronze rows.
+
+    With ``schema`` the records are read against it; without, the schema is the
+    declared shape widened by every field seen in the files.  Lines that are
+    not JSON objects are left out (``malformed_records`` lists them).
+    """
+    from clinlake.sources.export_lines import read_ndjson_files
+
+    exported_at = exported_at or dt.datetime.now(tz=dt.timezone.utc)
+    classified = classify_lines(read_ndjson_files(spark, path, resource_type, batch_id, exported_at))
+    if schema is None:
+        schema = ops.bronze_schemas(spark, classified).get(resource_type, resource_schema(spark, resource_type))
+    return ops.bronze_rows(classified, resource_type, schema, exported_at)

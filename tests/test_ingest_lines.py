@@ -153,3 +153,22 @@ def test_schema_evolution_matches_python_walk(spark, tmp_path):
     expected = {k: (v[0][1], len(v[1]), v[2]) for k, v in seen.items()}
     assert got == expected
     assert ("Observation", "code.coding[].code") in got and ("Patient", "name[].given[]") in got
+
+
+def test_read_resources_with_and_without_schema(spark, tmp_path):
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    folder = tmp_path / "export"
+    folder.mkdir()
+    # Invented records for the test, one of them truncated.
+    (folder / "Observation.000.ndjson").write_text(
+        '{"resourceType":"Observation","id":"o1","valueQuantity":{"value":1},"note":[{"text":"x"}]}\n'
+        '{"resourceType":"Observation","id":"o2"\n'
+    )
+    inferred = ingest.read_resources(spark, str(folder / "*.ndjson"), "Observation")
+    assert inferred.count() == 1 and "note" in inferred.columns
+    assert inferred.first().valueQuantity.value == 1.0
+    declared = ingest.read_resources(
+        spark, str(folder), "Observation", schema=StructType([StructField("id", StringType())])
+    )
+    assert declared.columns[0] == "id" and [r.id for r in declared.collect()] == ["o1"]
