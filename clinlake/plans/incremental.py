@@ -10,7 +10,9 @@ State under a folder:
 Applying a batch re-flags only the affected patients (those with a new or
 re-sent stay, and the previous owners of re-sent stays), over their whole
 timelines, and rewrites only the ``year_month`` partitions holding a changed
-row in either table.  Re-applying a batch after a stop gives the same state,
+row in either table.  A month that loses all of its rows gets a marker row
+(a tombstone in the flagged table, a zero count in the mart) so that its
+partition is rewritten; readers skip the markers.  Re-applying a batch after a stop gives the same state,
 and the ledger is written last, so a restarted run resumes from the last
 applied batch.
 """
@@ -43,10 +45,27 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+FLAGGED_COLUMNS = [*STATE_COLUMNS, "los_hours", "previous_discharge_ts", "gap_days", "is_readmission", "_tombstone", "year_month"]
+
+
 def _flag(rows: DataFrame, days: int) -> DataFrame:
     flagged = marts.flag_readmissions(rows, days)
-    return flagged.withColumn("year_month", year_month("admit_ts")).select(
-        *STATE_COLUMNS, "los_hours", "previous_discharge_ts", "gap_days", "is_readmission", "year_month"
+    return (
+        flagged.withColumn("year_month", year_month("admit_ts"))
+        .withColumn("_tombstone", F.lit(False))
+        .select(*FLAGGED_COLUMNS)
+    )
+
+
+def _tombstones(months: DataFrame, schema) -> DataFrame:
+    """One marker row per month that lost all its rows, so its partition is rewritten empty."""
+    types = {f.name: f.dataType for f in schema.fields}
+    return months.select(
+        *[
+            F.col("_m").alias(c) if c == "year_month" else F.lit(c == "_tombstone").alias(c) if c == "_tombstone"
+            else F.lit(None).cast(types[c]).alias(c)
+            for c in schema.fieldNames()
+        ]
     )
 
 
@@ -61,7 +80,10 @@ def apply_batch(spark: SparkSession, batch_bronze: DataFrame, state: str, days:
         silver.encounter_rows(batch_bronze), "encounter_id", ["_ingest_timestamp", *silver.ENCOUNTER_COLUMNS]
     ).cache()
     prev = _read_or_none(spark, flagged_path)
+    if prev is not None:
+        prev = prev.filter(~F.col("_tombstone")).select(*FLAGGED_COLUMNS)
     reflagged = None
+    emptied = None
     if prev is None:
         changed = reliable_checkpoint(_flag(batch, days))
     else:
@@ -81,9 +103,25 @@ def apply_batch(spark: SparkSession, batch_bronze: DataFrame, state: str, days:
             .distinct()
         )
         changed = reliable_checkpoint(_in_months(untouched, months).unionByName(reflagged))
+        present = changed.select(F.col("year_month").alias("_p")).distinct()
+        # Materialised before any write: it is computed from the state that the writes replace.
+        emptied = reliable_checkpoint(months.join(present, months["_m"].eqNullSafe(present["_p"]), "left_anti"))
+    summary = marts.encounter_summary(changed.filter(~F.col("_tombstone"))).select(*MART_COLUMNS)
+    if emptied is not None:
+        changed = changed.unionByName(_tombstones(emptied, changed.schema))
+        summary = summary.unionByName(
+            emptied.select(
+                F.col("_m").alias("year_month"),
+                F.lit(None).cast("string").alias("encounter_class"),
+                F.lit(None).cast("string").alias("facility_id"),
+                F.lit(0).cast("long").alias("encounter_count"),
+                F.lit(None).cast("double").alias("avg_los_days"),
+                F.lit(None).cast("long").alias("readmission_count"),
+                F.lit(None).cast("double").alias("readmission_rate"),
+            )
+        )
     write_table(changed, flagged_path, partition_by=["year_month"], dynamic_partitions=True)
-    summary = marts.encounter_summary(changed).select(*MART_COLUMNS)
-    write_table(summary, table_path(state, MART), partition_by=["year_month"], dynamic_partitions=True)
+    write_table(summary.select(*MART_COLUMNS), table_path(state, MART), partition_by=["year_month"], dynamic_partitions=True)
     batch.unpersist()
     if reflagged is not None:
         reflagged.unpersist()
@@ -122,7 +160,8 @@ def apply_pending(
 
 
 def read_mart(spark: SparkSession, state: str) -> DataFrame:
-    return spark.read.parquet(table_path(state, MART)).select(*MART_COLUMNS)
+    """The stored mart; months emptied by a later batch hold only a zero-count marker, skipped here."""
+    return spark.read.parquet(table_path(state, MART)).filter(F.col("encounter_count") > 0).select(*MART_COLUMNS)
 
 
 def incremental_encounter_summary(

@@ -27,3 +27,30 @@ def test_each_batch_and_restart(spark, tmp_path):
         expected = marts.encounter_summary(marts.flag_readmissions(silver.silver_encounters(upto)))
         assert rows(incremental.read_mart(spark, state)) == rows(expected.select(*incremental.MART_COLUMNS))
     assert incremental.apply_pending(spark, bronze, state) == []
+
+
+def test_month_emptied_by_a_later_version(spark, tmp_path):
+    import datetime as dt
+
+    utc = dt.timezone.utc
+    schema = (
+        "resourceType string, id string, status string, class struct<system:string,code:string,display:string>, "
+        "subject struct<reference:string>, period struct<start:string,end:string>, "
+        "serviceProvider struct<reference:string,display:string>, _ingest_timestamp timestamp, _batch_id string"
+    )
+
+    def stay(eid, start, end, ts, batch):
+        return ("Encounter", eid, "finished", (None, "IMP", None), ("Patient/p1",), (start, end), ("Organization/f1", "F"), ts, batch)
+
+    # The only stay of January is re-sent with a February admission.
+    rows = [
+        stay("e1", "2025-01-10T08:00:00Z", "2025-01-12T08:00:00Z", dt.datetime(2025, 1, 31, tzinfo=utc), "b1"),
+        stay("e2", "2025-03-01T08:00:00Z", "2025-03-02T08:00:00Z", dt.datetime(2025, 3, 31, tzinfo=utc), "b2"),
+        stay("e1", "2025-02-10T08:00:00Z", "2025-02-12T08:00:00Z", dt.datetime(2025, 4, 30, tzinfo=utc), "b3"),
+    ]
+    bronze = spark.createDataFrame(rows, schema)
+    state = str(tmp_path / "state")
+    for _ in range(3):
+        incremental.apply_pending(spark, bronze, state, max_batches=1)
+    got = {(r.year_month, r.encounter_count) for r in incremental.read_mart(spark, state).collect()}
+    assert got == {("2025-02", 1), ("2025-03", 1)}
