@@ -1,16 +1,4 @@
-"""Identity resolution: link patient records that share an identifier.
-
-Patient ids and identifier values form a bipartite graph; its connected
-components are found by iterative minimum-label propagation.  Each round is two
-joins and two grouped ``min`` aggregates (combined map-side), so an identifier
-shared by a huge number of records costs one partially aggregated group, not
-all pairs of records.  Each round then lets every node take the label of its
-label (pointer jumping); labels are node ids of the same component, so this
-only shortens paths, and a chain of records converges in a number of rounds
-that grows with the logarithm of its length.  The loop stops when no label
-changes; the lineage is cut every round with a reliable checkpoint in the
-shared checkpoint folder.
-"""
+"""Identity resolution: link patient records that share an identifier, directly or through a chain."""
 
 from __future__ import annotations
 
@@ -18,9 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.operators import silver
-from clinlake.session import reliable_checkpoint
-
-MAX_ROUNDS = 200
+from clinlake.operators.components import connected_components
 
 
 def identifier_edges(bronze_patients: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -37,36 +23,14 @@ def identifier_edges(bronze_patients: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Label every node with the smallest node id of its component.
-
-    ``nodes`` has ``patient_id``; ``edges`` has ``patient_id`` and ``identifier``.
-    """
-    labels = reliable_checkpoint(nodes.select("patient_id", F.col("patient_id").alias("label")))
-    edges = reliable_checkpoint(edges)
-    for _ in range(max_rounds):
-        per_identifier = edges.join(labels, "patient_id").groupBy("identifier").agg(F.min("label").alias("label"))
-        offered = edges.join(per_identifier, "identifier").select("patient_id", "label")
-        updated = reliable_checkpoint(
-            labels.unionByName(offered).groupBy("patient_id").agg(F.min("label").alias("label"))
-        )
-        label_of_label = updated.select(F.col("patient_id").alias("label"), F.col("label").alias("_label2"))
-        jumped = updated.join(label_of_label, "label", "left").select(
-            "patient_id", F.least(F.col("label"), F.coalesce(F.col("_label2"), F.col("label"))).alias("label")
-        )
-        updated = reliable_checkpoint(jumped)
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "patient_id").filter(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-
-
 def identity_clusters(bronze_patients: DataFrame) -> DataFrame:
     """Cluster id (smallest member id) and cluster size for every patient id."""
     nodes, edges = identifier_edges(bronze_patients)
-    labels = connected_components(nodes, edges)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select("patient_id", F.col("label").alias("cluster_id"), "cluster_size")
+    members = nodes.join(edges, "patient_id", "left").select(
+        F.col("patient_id").alias("member"), F.col("identifier").alias("group")
+    )
+    labels = connected_components(members)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "component").select(
+        F.col("member").alias("patient_id"), F.col("component").alias("cluster_id"), "cluster_size"
+    )
