@@ -73,6 +73,25 @@ def _key(source: Column) -> Column:
     return F.struct(source.isNull().alias("missing"), F.coalesce(source, F.lit("")).alias("name"))
 
 
+def _spot(doc_id: Column) -> Column:
+    return F.xxhash64(F.lit("mix"), doc_id).bitwiseAND(F.lit((1 << LEVEL_BITS * LEVELS) - 1))
+
+
+def _repeats() -> Column:
+    return F.coalesce("copies", F.lit(0)) + (F.col("spot") < F.coalesce("below", F.lit(0))).cast("long")
+
+
+def _planned(docs: DataFrame, weights: tuple[float, ...], share: float, most: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with ``key``, ``size`` and ``spot``, and one row per source with its target and threshold."""
+    rows = reliable_checkpoint(
+        docs.select("doc_id", _key(F.col("source")).alias("key"), word_count(F.col("text")).alias("size"), _spot(F.col("doc_id")).alias("spot"))
+    )
+    targets = reliable_checkpoint(
+        source_targets(rows.groupBy("key").agg(F.sum("size").alias("source_size")), weights, share, most)
+    )
+    return rows, reliable_checkpoint(targets.join(_thresholds(rows, targets), "key", "left"))
+
+
 def mix_sources(
     docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, most: int = MOST_REPEATS
 ) -> DataFrame:
@@ -88,18 +107,20 @@ def mix_sources(
     share one spot and are taken alike.  Columns other than ``doc_id``, ``text``
     and ``source`` are not read.  An empty table gives no rows.
     """
-    spots = (1 << LEVEL_BITS * LEVELS) - 1
-    rows = reliable_checkpoint(
-        docs.select(
-            "doc_id",
-            _key(F.col("source")).alias("key"),
-            word_count(F.col("text")).alias("size"),
-            F.xxhash64(F.lit("mix"), F.col("doc_id")).bitwiseAND(F.lit(spots)).alias("spot"),
-        )
-    )
-    targets = reliable_checkpoint(
-        source_targets(rows.groupBy("key").agg(F.sum("size").alias("source_size")), weights, share, most)
+    rows, plan = _planned(docs, weights, share, most)
+    return rows.join(plan, "key").select("doc_id", "size", "source_size", "target", (F.col("size") * _repeats()).alias("taken"))
+
+
+def mixed_documents(
+    docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, most: int = MOST_REPEATS
+) -> DataFrame:
+    """The documents that the mix takes, with how often in ``repeats``; a column of that name is replaced.
+
+    Only the plan's one row per source is joined to the documents.
+    """
+    _, plan = _planned(docs, weights, share, most)
+    taken = docs.withColumn("_document", F.struct(*docs.columns)).select(
+        "_document", _key(F.col("source")).alias("key"), _spot(F.col("doc_id")).alias("spot")
     )
-    plan = targets.join(_thresholds(rows, targets), "key", "left")
-    copies = F.coalesce("copies", F.lit(0)) + (F.col("spot") < F.coalesce("below", F.lit(0))).cast("long")
-    return rows.join(plan, "key").select("doc_id", "size", "source_size", "target", (F.col("size") * copies).alias("taken"))
+    kept = [F.col("_document")[name].alias(name) for name in docs.columns if name != "repeats"]
+    return taken.join(plan, "key").select(*kept, _repeats().alias("repeats")).filter("repeats > 0")
