@@ -82,7 +82,9 @@ def exact_duplicates(docs: DataFrame, identifier: Callable = chunk_identifier) -
         .select("recipe", "group_size", F.col("best.doc_id").alias("keep_id"), F.col("best.row").alias("keep_row"))
     )
     alone = F.col("group_size").isNull()
-    return recipes.join(groups, "recipe", "left").select(
+    # The second key has both sides shuffled for the join itself, and Spark then splits the partition of a large group.
+    check = F.xxhash64("recipe").alias("check")
+    return recipes.select("*", check).join(groups.select("*", check), ["recipe", "check"], "left").select(
         "doc_id",
         F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
