@@ -21,7 +21,8 @@ from clinlake.llm import words as W
 from clinlake.llm.texts import filled
 
 ORDER = 3
-ROWS_PER_LANGUAGE = 2000
+#: Up to a thousand, Spark cuts each language down before the shuffle (``spark.sql.optimizer.windowGroupLimitThreshold``).
+ROWS_PER_LANGUAGE = 1000
 MAX_CONTEXTS = 4096
 UNKNOWN = "und"
 LETTERS = W.byte_flags((ord("a"), ord("z")), (0x80, 0xFF))

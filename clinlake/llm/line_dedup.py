@@ -111,8 +111,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     empty table gives no rows.
     """
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "line_no")
-    lines = reliable_checkpoint(
-        _identified(corpus_lines(docs)).select("doc_id", "line_no", place.alias("place"), F.col("line").isNull().alias("blank"), *ID, _halves(F.col("line")).alias("halves"))
+    lines = _identified(corpus_lines(docs)).select(
+        "doc_id", "line_no", place.alias("place"), F.col("line").isNull().alias("blank"), *ID, _halves(F.col("line")).alias("halves")
     )
     different = reliable_checkpoint(
         lines.filter("NOT blank").groupBy(*ID).agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("times"), F.first("halves").alias("halves"))

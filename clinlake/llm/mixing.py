@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake.llm.texts import word_count
+from clinlake.operators.joins import broadcast_if_small
 from clinlake.session import reliable_checkpoint
 
 LEVEL_BITS = 16
@@ -53,7 +54,7 @@ def _thresholds(rows: DataFrame, targets: DataFrame) -> DataFrame:
     budgets = targets.filter("source_size > 0").select(
         "key", copies.alias("copies"), (F.col("target") - copies * F.col("source_size")).alias("budget")
     )
-    open_at = budgets.select("key", "budget", F.lit(0).cast("long").alias("bucket"))
+    open_at = broadcast_if_small(budgets.select("key", "budget", F.lit(0).cast("long").alias("bucket")))
     for level in range(1, LEVELS + 1):
         shift = LEVEL_BITS * (LEVELS - level)
         inside = rows.withColumn("bucket", F.shiftright("spot", shift + LEVEL_BITS)).join(open_at, ["key", "bucket"])
@@ -89,7 +90,7 @@ def _planned(docs: DataFrame, weights: tuple[float, ...], share: float, most: in
     targets = reliable_checkpoint(
         source_targets(rows.groupBy("key").agg(F.sum("size").alias("source_size")), weights, share, most)
     )
-    return rows, reliable_checkpoint(targets.join(_thresholds(rows, targets), "key", "left"))
+    return rows, broadcast_if_small(reliable_checkpoint(targets.join(_thresholds(rows, targets), "key", "left")))
 
 
 def mix_sources(

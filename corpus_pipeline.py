@@ -32,6 +32,8 @@ def one_of_equal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     ids = found.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("times"))
     kept = _without(docs, ids.filter("NOT kept"))
     repeated = ids.filter("kept AND times > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
     once = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
     return _without(kept, repeated).unionByName(once)
 
