@@ -5,21 +5,22 @@ every further field seen in the data.  It is inferred on the executors with
 ``schema_of_variant_agg`` over the parsed lines (one small string per type
 reaches the driver).  Each line is parsed once, into a variant, and Bronze
 rows are read from that variant against the schema, so a record lacking a
-field gets NULL and a value of another type is NULL at its depth.  No line is
-parsed by Python.
+field gets NULL and a value of another type is NULL at its depth.  Only the
+listing of field paths walks records in Python.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import re
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from clinlake.schemas import ddl_to_struct, resource_schema, type_ddl
-from clinlake.session import reliable_checkpoint
 from clinlake.sources.export_lines import LINE_KEY
 
 # Type names of a variant schema and the Bronze type they are stored as:
@@ -107,64 +108,43 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
     return classified.filter(~F.col("loaded")).select("source_file", "line_number", "batch_id", "resource_type", "line")
 
 
-def line_counts(classified: DataFrame) -> DataFrame:
-    """Per source file: non-blank lines, loaded and rejected."""
-    return classified.groupBy("source_file").agg(
-        F.first("resource_type").alias("resource_type"),
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if("loaded").alias("loaded"),
-        F.count_if(~F.col("loaded")).alias("rejected"),
-    )
-
-
 def declared_scan(lines: DataFrame, schema: StructType) -> DataFrame:
     """Lines that are JSON objects read against a declared schema (no inference)."""
     rows = lines.filter(F.col("loaded")).select(*LINE_KEY, F.try_variant_get("_record", "$", type_ddl(schema)).alias("_r"))
     return rows.select(*LINE_KEY, *[F.col("_r").getField(f.name).alias(f.name) for f in schema.fields])
 
 
-MAX_DEPTH = 32
+def _paths_of(line: str) -> list[str]:
+    """Paths of all keys in one JSON object, at any depth."""
+    paths, waiting = set(), [("", json.loads(line))]
+    while waiting:
+        path, value = waiting.pop()
+        if isinstance(value, list):
+            waiting += [(path, element) for element in value]
+        elif isinstance(value, dict):
+            for key, child in value.items():
+                own = f"{path}.{key}" if path else key
+                own += "[]" * isinstance(child, list)
+                paths.add(own)
+                waiting.append((own, child))
+    return sorted(paths)
+
+
+@F.arrow_udf(ArrayType(StringType()))
+def _field_paths(lines: pa.Array) -> pa.Array:
+    return pa.array([_paths_of(line) for line in lines.to_pylist()], pa.list_(pa.string()))
 
 
 def field_paths(classified: DataFrame) -> DataFrame:
-    """Every field path of every loaded record: (record columns..., field_path).
+    """Every field path of every loaded record, once: (record columns..., field_path).
 
     A path joins object keys with '.', with '[]' after a key whose value is an
-    array; keys inside array elements extend the array's path.  Records are
-    walked level by level; each level is checkpointed, so the work is linear in
-    the depth of the records.
+    array; keys inside array elements extend the array's path, also where arrays
+    lie directly in arrays.  Depth has no limit that SQL functions could state,
+    so each record is walked within its row, in Arrow batches.
     """
     keep = ["resource_type", "batch_id", "exported_at", *LINE_KEY]
-    frontier = classified.filter("loaded").select(*keep, F.lit("").alias("_path"), F.col("_record").alias("_v"))
-    found = None
-    for _ in range(MAX_DEPTH):
-        as_object = F.try_variant_get(F.col("_v"), "$", "map<string,variant>")
-        children = frontier.filter(as_object.isNotNull()).select(
-            *keep, "_path", F.explode(as_object).alias("_key", "_child")
-        )
-        child_is_array = F.try_variant_get(F.col("_child"), "$", "array<variant>").isNotNull()
-        base = F.when(F.col("_path") == "", F.col("_key")).otherwise(F.concat_ws(".", "_path", "_key"))
-        named = children.select(
-            *keep,
-            F.when(child_is_array, F.concat(base, F.lit("[]"))).otherwise(base).alias("_path"),
-            F.col("_child").alias("_v"),
-        )
-        named = reliable_checkpoint(named)
-        level = named.select(*keep, F.col("_path").alias("field_path"))
-        found = level if found is None else found.unionByName(level)
-        # Array elements continue the array's path; nested arrays add another '[]'.
-        as_array = F.try_variant_get(F.col("_v"), "$", "array<variant>")
-        elements = named.filter(as_array.isNotNull()).select(*keep, "_path", F.explode(as_array).alias("_v"))
-        nested_array = F.try_variant_get(F.col("_v"), "$", "array<variant>").isNotNull()
-        elements = elements.select(
-            *keep, F.when(nested_array, F.concat("_path", F.lit("[]"))).otherwise(F.col("_path")).alias("_path"), "_v"
-        )
-        frontier = named.filter(F.try_variant_get(F.col("_v"), "$", "map<string,variant>").isNotNull()).unionByName(
-            elements
-        )
-        if frontier.limit(1).count() == 0:
-            break
-    return found
+    return classified.filter("loaded").select(*keep, F.explode(_field_paths("line")).alias("field_path"))
 
 
 def field_path_summary(paths: DataFrame) -> DataFrame:
@@ -172,8 +152,7 @@ def field_path_summary(paths: DataFrame) -> DataFrame:
 
     ``paths`` must come from lines with one row per (source_file, line_number).
     """
-    per_record = paths.dropDuplicates(["resource_type", "field_path", *LINE_KEY])
-    return per_record.groupBy("resource_type", "field_path").agg(
+    return paths.groupBy("resource_type", "field_path").agg(
         F.min_by("batch_id", F.struct("exported_at", "batch_id")).alias("first_batch_id"),
         F.count_distinct("batch_id").alias("batches"),
         F.count(F.lit(1)).alias("records"),

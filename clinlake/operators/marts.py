@@ -67,24 +67,19 @@ def flag_readmissions(encounters: DataFrame, days: int = 30) -> DataFrame:
     readmission when ``0 <= gap_days <= days``.  Encounters without a patient or
     an admission time are kept, unflagged.
 
-    All rows go through one timeline pass.  A row without a timeline gets a key
-    of its own (a row id that no patient id can equal), so it forms a group of
-    one: the input is read once, and NULL patients never gather in one task.
+    Only rows with a timeline go through the timeline pass; the others join
+    them afterwards.
     """
     on = _on_timeline(encounters)
-    keyed = encounters.withColumn(
-        "_timeline_key",
-        F.when(on, F.col("patient_id")).otherwise(F.concat(F.lit("~"), F.monotonically_increasing_id().cast("string"))),
-    )
     placed = along_timeline(
-        keyed,
-        key="_timeline_key",
+        encounters.filter(on),
+        key="patient_id",
         order=_timeline_order(encounters),
-        bucket=F.when(on, day_bucket("admit_ts")).otherwise(F.lit(0).cast("long")),
+        bucket=day_bucket("admit_ts"),
         previous=["discharge_ts"],
-    ).drop("_timeline_key")
-    previous = F.when(_on_timeline(placed), F.col("prev_discharge_ts"))
-    placed = placed.withColumn("previous_discharge_ts", previous).drop("prev_discharge_ts")
+    )
+    placed = placed.unionByName(encounters.filter(~on), allowMissingColumns=True)
+    placed = placed.withColumnRenamed("prev_discharge_ts", "previous_discharge_ts")
     placed = placed.withColumn("gap_days", gap_days("admit_ts", "previous_discharge_ts")).withColumn(
         "is_readmission", F.coalesce(F.col("gap_days").between(0, days), F.lit(False))
     )

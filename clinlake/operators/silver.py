@@ -147,7 +147,7 @@ def dedup_observations(observations: DataFrame) -> DataFrame:
 
 
 def encounter_rows(bronze: DataFrame) -> DataFrame:
-    """Flattened Encounter rows with ``_ingest_timestamp``, not deduplicated."""
+    """Flattened Encounter rows with ``_ingest_timestamp`` and, where there is one, ``_batch_id``; not deduplicated."""
     b = of_resource_type(_conformed(bronze, "Encounter"), "Encounter")
     type0_coding0 = _first(_first(F.col("type")).getField("coding"))
     provider = F.col("serviceProvider")
@@ -163,6 +163,7 @@ def encounter_rows(bronze: DataFrame) -> DataFrame:
         parse_instant(F.col("period").getField("start")).alias("admit_ts"),
         parse_instant(F.col("period").getField("end")).alias("discharge_ts"),
         F.col("_ingest_timestamp"),
+        *([F.col("_batch_id")] if "_batch_id" in b.columns else []),
     )
 
 

@@ -10,7 +10,7 @@ State under a folder:
 Applying a batch re-flags only the affected patients (those with a new or
 re-sent stay, and the previous owners of re-sent stays), over their whole
 timelines, and rewrites only the ``year_month`` partitions holding a changed
-row in either table.  A month that loses all of its rows gets a marker row
+row in either table; months whose rows all stay the same keep their files.  A month that loses all of its rows gets a marker row
 (a tombstone in the flagged table, a zero count in the mart) so that its
 partition is rewritten; readers skip the markers.  Re-applying a batch after a stop gives the same state,
 and the ledger is written last, so a restarted run resumes from the last
@@ -32,7 +32,7 @@ from clinlake.sources.tables import read_table, table_path, write_table
 FLAGGED = "flagged_encounters"
 MART = "encounter_summary"
 LEDGER = "_applied_batches"
-STATE_COLUMNS = [*silver.ENCOUNTER_COLUMNS, "_ingest_timestamp"]
+STATE_COLUMNS = [*silver.ENCOUNTER_COLUMNS, "_ingest_timestamp", "_batch_id"]
 MART_COLUMNS = [
     "year_month", "encounter_class", "facility_id", "encounter_count", "avg_los_days", "readmission_count", "readmission_rate",
 ]
@@ -88,21 +88,24 @@ def apply_batch(spark: SparkSession, batch_bronze: DataFrame, state: str, days:
         changed = reliable_checkpoint(_flag(batch, days))
     else:
         batch_ids = batch.select("encounter_id").filter(F.col("encounter_id").isNotNull())
-        replaced = prev.join(batch_ids, "encounter_id", "left_semi")
-        kept = prev.join(batch_ids, "encounter_id", "left_anti")
+        # A stay without an id can't be matched, but its batch can: a batch applied again replaces its own.
+        again = batch.select("_batch_id", F.lit(True).alias("_again")).distinct()
+        marked = prev.join(again, "_batch_id", "left").withColumn("_again", F.col("_again") & F.col("encounter_id").isNull())
+        nameless = marked.filter("_again").select(*FLAGGED_COLUMNS)
+        replaced = prev.join(batch_ids, "encounter_id", "left_semi").unionByName(nameless)
+        others = marked.filter("_again IS NULL OR NOT _again").select(*FLAGGED_COLUMNS)
+        kept = others.join(batch_ids, "encounter_id", "left_anti")
         patients = (
             batch.select("patient_id").unionByName(replaced.select("patient_id")).filter(F.col("patient_id").isNotNull()).distinct()
         )
         touched = kept.join(patients, "patient_id", "left_semi")
         untouched = kept.join(patients, "patient_id", "left_anti")
         reflagged = _flag(touched.select(*STATE_COLUMNS).unionByName(batch.select(*STATE_COLUMNS)), days).cache()
-        months = (
-            replaced.select(F.col("year_month").alias("_m"))
-            .unionByName(touched.select(F.col("year_month").alias("_m")))
-            .unionByName(reflagged.select(F.col("year_month").alias("_m")))
-            .distinct()
-        )
-        changed = reliable_checkpoint(_in_months(untouched, months).unionByName(reflagged))
+        before = replaced.unionByName(touched).select(*FLAGGED_COLUMNS, F.lit(1).alias("_n"))
+        versions = before.unionByName(reflagged.select(*FLAGGED_COLUMNS, F.lit(-1).alias("_n")))
+        differing = versions.groupBy(*FLAGGED_COLUMNS).agg(F.sum("_n").alias("_n")).filter("_n <> 0")
+        months = reliable_checkpoint(differing.select(F.col("year_month").alias("_m")).distinct())
+        changed = reliable_checkpoint(_in_months(untouched.unionByName(reflagged), months))
         present = changed.select(F.col("year_month").alias("_p")).distinct()
         # Materialised before any write: it is computed from the state that the writes replace.
         emptied = reliable_checkpoint(months.join(present, months["_m"].eqNullSafe(present["_p"]), "left_anti"))
@@ -164,22 +167,12 @@ def read_mart(spark: SparkSession, state: str) -> DataFrame:
     return spark.read.parquet(table_path(state, MART)).filter(F.col("encounter_count") > 0).select(*MART_COLUMNS)
 
 
-def incremental_encounter_summary(
-    spark: SparkSession, root: str, state: str | None = None, incremental_batches: int = 3
-) -> DataFrame:
+def incremental_encounter_summary(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Keep the monthly encounter mart current batch by batch; the mart after the last batch.
 
-    A fresh state is loaded with all but the last ``incremental_batches``
-    batches in one step; each remaining batch is then applied on its own, as
-    later scheduled runs would.  An existing state only takes the pending
-    batches, one at a time.
+    Every pending batch is applied on its own, so that the stored mart is right
+    after each of them.
     """
     state = state or new_run_dir(spark, "encounter_mart")
-    bronze = read_table(spark, root, "fhir_encounter")
-    if _read_or_none(spark, table_path(state, LEDGER)) is None:
-        pending = pending_batches(spark, bronze, state)
-        initial = max(len(pending) - incremental_batches, 0)
-        if initial:
-            apply_pending(spark, bronze, state, max_batches=initial, batches_per_step=initial)
-    apply_pending(spark, bronze, state)
+    apply_pending(spark, read_table(spark, root, "fhir_encounter"), state)
     return read_mart(spark, state)

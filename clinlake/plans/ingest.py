@@ -121,8 +121,7 @@ def bronze_ingest(spark: SparkSession, root: str, target: str | None = None) ->
 
 def malformed_records(spark: SparkSession, root: str) -> DataFrame:
     """Export lines that are not blank and do not parse as one JSON object, once each."""
-    classified = classify_lines(distinct_lines(read_export_lines(spark, root)))
-    return ops.rejected_lines(classified)
+    return distinct_lines(ops.rejected_lines(classify_lines(read_export_lines(spark, root))))
 
 
 def observation_line_scan(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # A line that is empty or only white space carries no record.
 BLANK_LINE_PATTERN = r"^\s*$"
 
+# Closes the object in which a line is parsed; no export has a field of this name.
+LINE_END = "_end_of_export_line"
+
 LINE_KEY = ["source_file", "line_number"]
 
 
@@ -44,14 +47,23 @@ def read_ndjson_files(
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines with ``_record`` (the parsed JSON as a variant) and ``loaded``.
 
-    ``loaded`` is true when the line parses as a single JSON object; truncated
-    text, invalid tokens and JSON values that are not objects are rejected.
+    ``loaded`` is true when the line is a single JSON object and nothing else but
+    white space; truncated text, invalid tokens, text or a second value after the
+    object, an object that repeats a key, and other JSON values are rejected.
+
+    The parser stops at the end of the first value, so the line is parsed inside
+    an object that closes with a field of its own: both must come back, alone.
     """
-    record = F.try_parse_json(F.col("line"))
+    wrapped = F.try_parse_json(F.concat(F.lit('{"record":'), "line", F.lit(f',"{LINE_END}":true}}')))
+    whole = F.size(F.map_keys(F.try_variant_get("_wrapped", "$", "map<string,variant>"))) == 2
+    ended = F.try_variant_get("_wrapped", f"$.{LINE_END}", "boolean")
+    record = F.when(whole & ended, F.try_variant_get("_wrapped", "$.record", "variant"))
     is_object = F.coalesce(F.schema_of_variant(F.col("_record")).startswith("OBJECT<"), F.lit(False))
     return (
         lines.filter(~F.col("line").rlike(BLANK_LINE_PATTERN))
+        .withColumn("_wrapped", wrapped)
         .withColumn("_record", record)
+        .drop("_wrapped")
         .withColumn("loaded", is_object)
     )
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,7 +74,9 @@ def landed_counts(spark: SparkSession, state: str) -> DataFrame:
     for table in BRONZE_TABLE.values():
         try:
             b = spark.read.option("mergeSchema", "true").parquet(f"{state}/bronze/{table}")
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             continue
         parts.append(b.select(F.col("_batch_id").alias("batch_id"), F.col("_resource_type").alias("resource_type"), F.lit(True).alias("ok")))
     q = read_epochs(spark, f"{state}/quarantine", "source_file string, line_number long, batch_id string, resource_type string, line string")
