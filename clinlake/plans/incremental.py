@@ -167,12 +167,20 @@ def read_mart(spark: SparkSession, state: str) -> DataFrame:
     return spark.read.parquet(table_path(state, MART)).filter(F.col("encounter_count") > 0).select(*MART_COLUMNS)
 
 
-def incremental_encounter_summary(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+def incremental_encounter_summary(
+    spark: SparkSession, root: str, state: str | None = None, upkeep_batches: int = 3
+) -> DataFrame:
     """Keep the monthly encounter mart current batch by batch; the mart after the last batch.
 
-    Every pending batch is applied on its own, so that the stored mart is right
-    after each of them.
+    A fresh state has no mart to keep current, so its history is loaded in one
+    step, up to the last ``upkeep_batches`` batches.  These, and all pending
+    batches of an existing state, are applied one at a time.
     """
     state = state or new_run_dir(spark, "encounter_mart")
-    apply_pending(spark, read_table(spark, root, "fhir_encounter"), state)
+    bronze = read_table(spark, root, "fhir_encounter")
+    if _read_or_none(spark, table_path(state, LEDGER)) is None:
+        history = len(pending_batches(spark, bronze, state)) - upkeep_batches
+        if history > 0:
+            apply_pending(spark, bronze, state, max_batches=history, batches_per_step=history)
+    apply_pending(spark, bronze, state)
     return read_mart(spark, state)
