@@ -34,3 +34,25 @@ def identity_clusters(bronze_patients: DataFrame) -> DataFrame:
     return labels.join(sizes, "component").select(
         F.col("member").alias("patient_id"), F.col("component").alias("cluster_id"), "cluster_size"
     )
+
+
+def master_records(bronze_patients: DataFrame, clusters: DataFrame) -> DataFrame:
+    """One row per person: each part of the record from the newest of their registrations that has it.
+
+    Names are taken together from one registration, and so is the address.
+    """
+    members = silver.latest_patients(silver.patient_rows(bronze_patients)).join(clusters, "patient_id")
+    newest_first = F.struct(-F.unix_micros("_ingest_timestamp"), "patient_id")
+
+    def newest(*columns: str) -> list:
+        known = F.coalesce(*(F.col(c).cast("string") for c in columns)).isNotNull()
+        return [F.min_by(c, F.when(known, newest_first)).alias(c) for c in columns]
+
+    return members.groupBy(F.col("cluster_id").alias("person_id")).agg(
+        F.max("cluster_size").alias("records"),
+        *newest("first_name", "last_name"),
+        *newest("gender"),
+        *newest("birth_date"),
+        *newest("city", "state", "postal_code", "country"),
+        *newest("mrn"),
+    )

@@ -23,8 +23,12 @@ from clinlake.functions.clinical import (
     utc_year,
     year_month,
 )
+from clinlake.operators.stays import took_place
 from clinlake.operators.timeline import OrderKey, along_timeline, day_bucket
 
+# Encounter classes in which a patient occupies a bed: inpatient, acute, non-acute, observation and short stay.
+BED_CLASSES = ("IMP", "ACUTE", "NONAC", "OBSENC", "SS")
+
 READMISSION_COLUMNS = [
     "encounter_id",
     "patient_id",
@@ -355,17 +359,23 @@ def daily_census(encounters: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Patients in house at each UTC midnight up to ``as_of``, per facility.
 
     A stay is in house at midnight ``M`` when it was admitted before ``M`` and
-    is still open at ``M`` (discharged after it, or not yet discharged).  Each
-    stay contributes +1 on its first midnight and -1 after its last one; the
-    deltas are summed per facility and day (combined map-side) and a running sum
-    over the days of each facility gives the census.  The work grows with the
-    stays and with facilities times days, not with patient-days.
+    is still open at ``M`` (discharged after it, or in progress).  Only stays in
+    a bed that took place count, and a patient with overlapping stays at a
+    facility counts once.  Each span contributes +1 on its first midnight and -1
+    after its last one; the deltas are summed per facility and day (combined
+    map-side) and a running sum over the days of each facility gives the census.
+    The work grows with the stays and with facilities times days, not with
+    patient-days.
     """
     as_of_col = F.lit(as_of).cast("timestamp")
     valid = encounters.filter(
-        F.col("admit_ts").isNotNull()
+        F.col("encounter_class").isin(*BED_CLASSES)
+        & took_place()
         & (F.col("admit_ts") < as_of_col)
-        & (F.col("discharge_ts").isNull() | (F.col("discharge_ts") >= F.col("admit_ts")))
+        & (
+            (F.col("discharge_ts") >= F.col("admit_ts"))
+            | (F.col("discharge_ts").isNull() & (F.col("status") == F.lit("in-progress")))
+        )
     )
     end = F.least(F.coalesce(F.col("discharge_ts"), as_of_col), as_of_col)
     # Last midnight strictly before the discharge, or at or before as_of for open stays.
@@ -373,11 +383,20 @@ def daily_census(encounters: DataFrame, as_of: dt.datetime) -> DataFrame:
         F.col("discharge_ts").isNotNull() & (F.col("discharge_ts") <= as_of_col),
         utc_date(F.timestamp_micros(F.unix_micros(end) - F.lit(1))),
     ).otherwise(utc_date(as_of_col))
-    spans = valid.select(
+    stays = valid.select(
         "facility_id",
+        "patient_id",
         F.date_add(utc_date("admit_ts"), 1).alias("_first"),
         last_before_end.alias("_last"),
     ).filter(F.col("_first") <= F.col("_last"))
+    # A patient has at most one row per first midnight here, so the window is bounded by days.
+    longest = stays.filter("patient_id IS NOT NULL").groupBy("facility_id", "patient_id", "_first").agg(F.max("_last").alias("_last"))
+    earlier = Window.partitionBy("facility_id", "patient_id").orderBy("_first").rowsBetween(Window.unboundedPreceding, -1)
+    merged = longest.withColumn("_covered", F.max("_last").over(earlier)).select(
+        "facility_id", F.greatest("_first", F.date_add("_covered", 1)).alias("_first"), "_last"
+    )
+    unknown = stays.filter("patient_id IS NULL").select("facility_id", "_first", "_last")
+    spans = merged.filter(F.col("_first") <= F.col("_last")).unionByName(unknown)
     deltas = (
         spans.select("facility_id", F.col("_first").alias("census_date"), F.lit(1).alias("_d"))
         .unionByName(spans.select("facility_id", F.date_add("_last", 1).alias("census_date"), F.lit(-1).alias("_d")))
@@ -399,3 +418,25 @@ def daily_census(encounters: DataFrame, as_of: dt.datetime) -> DataFrame:
         .filter(F.col("in_house") > 0)
         .select("facility_id", "census_date", "in_house")
     )
+
+
+def restated_groups(published: DataFrame, current: DataFrame, before_month: str) -> DataFrame:
+    """Groups of two encounter summaries whose figures differ, in months before ``before_month``."""
+    group = ["year_month", "encounter_class", "facility_id"]
+    figures = ["encounter_count", "readmission_count", "avg_los_days"]
+    sides = {"published": published, "current": current}
+    rows = [
+        df.filter(F.col("year_month") < before_month).select(
+            *group, *(F.col(f).alias(f"{own}_{f}") if side == own else F.lit(None).alias(f"{side}_{f}") for f in figures for side in sides)
+        )
+        for own, df in sides.items()
+    ]
+    both = rows[0].unionByName(rows[1]).groupBy(*group)
+    matched = both.agg(*(F.max(f"{side}_{f}").alias(f"{side}_{f}") for f in figures for side in sides))
+
+    def same(figure: str) -> Column:
+        return F.col(f"published_{figure}").eqNullSafe(F.col(f"current_{figure}"))
+
+    close = F.abs(F.col("published_avg_los_days") - F.col("current_avg_los_days")) <= 0.000001
+    unchanged = same("encounter_count") & same("readmission_count") & (same("avg_los_days") | F.coalesce(close, F.lit(False)))
+    return matched.filter(~unchanged)

@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clinlake.operators import marts as ops
 from clinlake.operators import silver
+from clinlake.operators.measurements import normalize_units
+from clinlake.operators.research import research_events
+from clinlake.operators.stays import measurements_by_stay
+from clinlake.operators.versions import ingested_by
+from clinlake.plans.measurements import OBSERVATION_UNIT_NORMALIZATION_SQL
 from clinlake.plans.silver import DEDUP_OBSERVATIONS_SQL, SILVER_ENCOUNTERS_SQL, SILVER_PATIENTS_SQL
 from clinlake.plans.sql_parts import age_band, los_hours, utc_date, year_month
 from clinlake.sources.tables import read_table
 
 DEFAULT_AS_OF_DATE = dt.date(2026, 1, 1)
 DEFAULT_AS_OF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+DEFAULT_CUTOFF = dt.datetime(2025, 7, 2, tzinfo=dt.timezone.utc)
 
 
 def _encounters(spark: SparkSession, root: str) -> DataFrame:
@@ -304,15 +311,86 @@ def facility_daily_census(spark: SparkSession, root: str, as_of: dt.datetime = D
 
 FACILITY_DAILY_CENSUS_SQL = f"""
 WITH s AS (
-  SELECT facility_id, admit_ts, discharge_ts FROM ({SILVER_ENCOUNTERS_SQL})
+  SELECT facility_id, patient_id, admit_ts, discharge_ts FROM ({SILVER_ENCOUNTERS_SQL})
   WHERE admit_ts IS NOT NULL AND admit_ts < TIMESTAMPTZ '2026-01-01 00:00:00+00'
-    AND (discharge_ts IS NULL OR discharge_ts >= admit_ts)
+    AND (discharge_ts >= admit_ts OR (discharge_ts IS NULL AND status = 'in-progress'))
+    AND encounter_class IN ('IMP', 'ACUTE', 'NONAC', 'OBSENC', 'SS')
+    AND (status IS NULL OR status NOT IN ('planned', 'cancelled', 'entered-in-error'))
 ),
 m AS (
-  SELECT facility_id, CAST(d AS DATE) AS census_date
+  SELECT facility_id, patient_id, CAST(d AS DATE) AS census_date
   FROM s, generate_series({utc_date("admit_ts")} + 1, DATE '2026-01-01', INTERVAL 1 DAY) g(d)
   WHERE (CAST(d AS DATE) || ' 00:00:00+00')::TIMESTAMPTZ > admit_ts
     AND (discharge_ts IS NULL OR (CAST(d AS DATE) || ' 00:00:00+00')::TIMESTAMPTZ < discharge_ts)
 )
-SELECT facility_id, census_date, count(*) AS in_house FROM m GROUP BY ALL
+SELECT facility_id, census_date, count(DISTINCT patient_id) + count(*) FILTER (WHERE patient_id IS NULL) AS in_house
+FROM m GROUP BY ALL
 """
+
+
+def encounter_summary_restatements(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Monthly encounter figures that changed since those published at ``cutoff``."""
+    bronze = read_table(spark, root, "fhir_encounter")
+    published, current = (
+        ops.encounter_summary(ops.flag_readmissions(silver.silver_encounters(rows))) for rows in (ingested_by(bronze, cutoff), bronze)
+    )
+    month = cutoff.astimezone(dt.timezone.utc).strftime("%Y-%m")
+    return ops.restated_groups(published, current, month)
+
+
+ENCOUNTER_SUMMARY_RESTATEMENTS_SQL = f"""
+WITH p AS (
+  WITH fhir_encounter AS (SELECT * FROM fhir_encounter WHERE _ingest_timestamp <= TIMESTAMPTZ '2025-07-02 00:00:00+00')
+  SELECT * FROM ({ENCOUNTER_SUMMARY_SQL})
+),
+c AS (SELECT * FROM ({ENCOUNTER_SUMMARY_SQL}))
+SELECT coalesce(p.year_month, c.year_month) AS year_month, coalesce(p.encounter_class, c.encounter_class) AS encounter_class,
+       coalesce(p.facility_id, c.facility_id) AS facility_id,
+       p.encounter_count AS published_encounter_count, c.encounter_count AS current_encounter_count,
+       p.readmission_count AS published_readmission_count, c.readmission_count AS current_readmission_count,
+       p.avg_los_days AS published_avg_los_days, c.avg_los_days AS current_avg_los_days
+FROM p FULL JOIN c ON p.year_month = c.year_month AND coalesce(p.encounter_class, '?') = coalesce(c.encounter_class, '?')
+  AND coalesce(p.facility_id, '?') = coalesce(c.facility_id, '?')
+WHERE coalesce(p.year_month, c.year_month) < '2025-07'
+  AND (p.encounter_count IS DISTINCT FROM c.encounter_count OR p.readmission_count IS DISTINCT FROM c.readmission_count
+       OR (p.avg_los_days IS NULL) <> (c.avg_los_days IS NULL) OR abs(p.avg_los_days - c.avg_los_days) > 0.000001)
+"""
+
+
+def encounter_vitals(spark: SparkSession, root: str) -> DataFrame:
+    """Measurements taken during each stay, by code and unit."""
+    observations = normalize_units(silver.dedup_observations(silver.silver_observations(read_table(spark, root, "fhir_observation"))))
+    return measurements_by_stay(observations, _encounters(spark, root))
+
+
+ENCOUNTER_VITALS_SQL = f"""
+WITH m AS (
+  SELECT row_number() OVER () AS i, * FROM ({OBSERVATION_UNIT_NORMALIZATION_SQL})
+  WHERE patient_id IS NOT NULL AND loinc_code IS NOT NULL AND effective_datetime IS NOT NULL AND value_numeric IS NOT NULL
+    AND status IN ('final', 'amended', 'corrected')
+),
+s AS (
+  SELECT * FROM ({SILVER_ENCOUNTERS_SQL})
+  WHERE encounter_id IS NOT NULL AND (status IS NULL OR status NOT IN ('planned', 'cancelled', 'entered-in-error'))
+),
+held AS (
+  SELECT m.*, s.encounter_id FROM m JOIN s ON m.patient_id = s.patient_id AND m.effective_datetime >= s.admit_ts
+    AND (m.effective_datetime <= s.discharge_ts OR (s.discharge_ts IS NULL AND s.status = 'in-progress'))
+  QUALIFY row_number() OVER (PARTITION BY i ORDER BY s.admit_ts DESC, s.encounter_id DESC) = 1
+)
+SELECT encounter_id, any_value(patient_id) AS patient_id, loinc_code, value_unit, count(*) AS measurements,
+       min(value_numeric) AS min_value, max(value_numeric) AS max_value,
+       first(value_numeric ORDER BY effective_datetime, value_numeric) AS first_value,
+       last(value_numeric ORDER BY effective_datetime, value_numeric) AS last_value
+FROM held GROUP BY encounter_id, loinc_code, value_unit
+"""
+
+
+def research_extract(spark: SparkSession, root: str, secret: bytes | None = None) -> DataFrame:
+    """De-identified events of all known patients.
+
+    Pass the same ``secret`` to link extracts to each other.  Without one, a new
+    one is drawn and forgotten.
+    """
+    observations = silver.dedup_observations(silver.silver_observations(read_table(spark, root, "fhir_observation")))
+    return research_events(_patients(spark, root), _encounters(spark, root), observations, secret or secrets.token_bytes(32))

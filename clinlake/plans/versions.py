@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clinlake.operators import identity, privacy, silver, versions
 from clinlake.plans.silver import PATIENT_ROWS_SQL, SILVER_PATIENTS_SQL, _P, silver_patients_sql
 from clinlake.plans.sql_parts import desc_nulls_last
-from clinlake.session import new_run_dir
+from clinlake.session import new_run_dir, reliable_checkpoint
 from clinlake.sources.tables import read_table, write_table
 
 DEFAULT_SNAPSHOT_AS_OF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
@@ -38,19 +40,23 @@ def patient_upsert(
 ) -> DataFrame:
     """Merge the versions that arrived from ``cutoff`` on into the stored dimension.
 
-    The dimension as of before ``cutoff`` is written to ``store`` (a new folder
-    under the work folder when not given); the merged rows are written next to
-    it as the new version and returned.  The stored table keeps each row's
-    ingest time, so merging the same changes again changes nothing.  The stored
-    target is never overwritten while it is being read.
+    ``store`` holds the dimension; where there is none yet (or no ``store`` is
+    given), it begins with the patients as of before ``cutoff``.  The merged rows
+    replace the stored ones and are returned.  The stored table keeps each row's
+    ingest time, so merging the same changes again changes nothing.  The merged
+    rows are complete in the checkpoint folder before the table is overwritten.
     """
     before, after = versions.split_at(_bronze(spark, root), cutoff)
     store = store or new_run_dir(spark, "patient_dimension")
-    write_table(_current_versions(before), f"{store}/v0")
-    target = spark.read.parquet(f"{store}/v0")
+    try:
+        target = spark.read.parquet(store)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        target = _current_versions(before)
     merged = versions.upsert(target, _current_versions(after), "patient_id", version_column="_ingest_timestamp")
-    write_table(merged, f"{store}/v1")
-    return spark.read.parquet(f"{store}/v1").select(*silver.PATIENT_COLUMNS)
+    write_table(reliable_checkpoint(merged), store)
+    return spark.read.parquet(store).select(*silver.PATIENT_COLUMNS)
 
 
 def last_n_versions(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
@@ -89,6 +95,15 @@ def patient_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     return identity.identity_clusters(_bronze(spark, root))
 
 
+def patient_master_record(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """One master record per person; ``store`` gets the table from every ``patient_id`` to its ``person_id``."""
+    store = store or new_run_dir(spark, "patient_crosswalk")
+    clusters = patient_identity_clusters(spark, root)
+    write_table(clusters.select("patient_id", F.col("cluster_id").alias("person_id"), "cluster_size"), store)
+    stored = spark.read.parquet(store).withColumnRenamed("person_id", "cluster_id")
+    return identity.master_records(_bronze(spark, root), stored)
+
+
 SNAPSHOT_AS_OF_SQL = silver_patients_sql("_ingest_timestamp <= TIMESTAMPTZ '2024-07-01 00:00:00+00'")
 
 PATIENT_UPSERT_SQL = SILVER_PATIENTS_SQL

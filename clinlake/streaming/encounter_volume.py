@@ -5,7 +5,8 @@ ingest, then the Silver tie rule) and its group (month, class, facility).  When
 a newer version wins it emits a retraction for the old group and a count for
 the new one, so a stay that moves between groups is counted once.  Each
 micro-batch adds its deltas to the stored counts (a table bounded by the number
-of groups) and writes them as a new version keyed by the micro-batch id.
+of groups).  Two versions are stored in turn, so the table doesn't grow with the
+micro-batches, and one that is replayed starts again from the version before it.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -31,30 +32,19 @@ CURRENT_COUNTS_SQL = f"SELECT year_month, encounter_class, facility_id, encounte
 _ORDER = ["_ingest_timestamp", *silver.ENCOUNTER_COLUMNS]
 _DELTA_SCHEMA = "year_month string, encounter_class string, facility_id string, delta long"
 _STATE_SCHEMA = "sort_key string, year_month string, encounter_class string, facility_id string"
-_COUNT_SCHEMA = "year_month string, encounter_class string, facility_id string, encounter_count long"
+_COUNT_SCHEMA = "year_month string, encounter_class string, facility_id string, encounter_count long, version long"
+# From the start of year 1.
+MICROS_BEFORE_1970 = 62_135_596_800_000_000
 
 
-def _sort_key(row) -> list:
-    """Version order: each ordering value with NULL lowest; times as integers."""
-    key = []
-    for c in _ORDER:
-        v = row[c]
-        if v is None or (not isinstance(v, str) and pd.isna(v)):
-            key.append([0, None])
-        elif isinstance(v, pd.Timestamp):
-            key.append([1, int(v.value)])
-        else:
-            key.append([1, v])
-    return key
+def _sortable(ts: str) -> Column:
+    """An instant as text that sorts like it; pandas can't hold far dates, such as the end of an open stay."""
+    return F.lpad((F.unix_micros(ts) + F.lit(MICROS_BEFORE_1970)).cast("string"), 18, "0")
 
 
-def _compare(a: list, b: list) -> int:
-    for (an, av), (bn, bv) in zip(a, b):
-        if an != bn:
-            return 1 if an > bn else -1
-        if an and av != bv:
-            return 1 if av > bv else -1
-    return 0
+def _sort_key(row: dict) -> list:
+    """Version order: each ordering value, with NULL lowest."""
+    return [[False, ""] if pd.isna(row[c]) else [True, row[c]] for c in _ORDER]
 
 
 def version_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -63,7 +53,7 @@ def version_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
     for pdf in batches:
         for row in pdf.to_dict("records"):
             k = _sort_key(row)
-            if best is None or _compare(k, best[0]) > 0:
+            if best is None or k > best[0]:
                 best = (k, row)
     if best is None:
         return
@@ -71,7 +61,7 @@ def version_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
     if state.exists:
         sort_key, *group = state.get
         old = (json.loads(sort_key), group)
-        if _compare(best[0], old[0]) <= 0:
+        if best[0] <= old[0]:
             return
     out = []
     if old is not None:
@@ -88,6 +78,7 @@ def start_encounter_volume_stream(
     rows = silver.encounter_rows(file_stream(spark, bronze_path, max_files_per_trigger)).withColumn(
         "year_month", year_month("admit_ts")
     )
+    rows = rows.withColumns({c: _sortable(c) for c in ("_ingest_timestamp", "admit_ts", "discharge_ts")})
     keyed = (
         rows.filter(F.col("encounter_id").isNotNull())
         .groupBy("encounter_id")
@@ -98,17 +89,17 @@ def start_encounter_volume_stream(
 
     def add_deltas(deltas: DataFrame, epoch: int) -> None:
         stored = read_epochs(spark, counts_path, _COUNT_SCHEMA)
-        previous = stored.filter(F.col(EPOCH_COLUMN) < epoch)
-        last = previous.agg(F.max(EPOCH_COLUMN)).first()[0]
-        base = previous.filter(F.col(EPOCH_COLUMN) == F.lit(last)).select(*GROUP, F.col("encounter_count").alias("delta"))
+        last = stored.filter(F.col("version") < epoch).agg(F.max(F.struct("version", F.col(EPOCH_COLUMN).alias("place"))).alias("last")).first()["last"]
+        base = stored.filter(F.col("version") == F.lit(last and last.version)).select(*GROUP, F.col("encounter_count").alias("delta"))
         merged = (
             base.unionByName(deltas.select(*GROUP, "delta"))
             .groupBy(*GROUP)
             .agg(F.sum("delta").cast("long").alias("encounter_count"))
             .filter(F.col("encounter_count") != 0)
+            .withColumn("version", F.lit(epoch).cast("long"))
         )
         # Materialise first: the new version is written into the table it was computed from.
-        write_epoch(reliable_checkpoint(merged), counts_path, epoch)
+        write_epoch(reliable_checkpoint(merged), counts_path, 1 - last.place if last else 0)
 
     run_available(
         lambda: keyed.unionByName(unkeyed).writeStream.outputMode("append")
@@ -121,8 +112,8 @@ def start_encounter_volume_stream(
 
 def current_counts(spark: SparkSession, state: str) -> DataFrame:
     stored = read_epochs(spark, f"{state}/counts", _COUNT_SCHEMA)
-    last = stored.agg(F.max(EPOCH_COLUMN).alias("_last"))
-    return stored.join(last, stored[EPOCH_COLUMN] == last["_last"], "left_semi").select(*GROUP, "encounter_count")
+    last = stored.agg(F.max("version").alias("_last"))
+    return stored.join(last, stored["version"] == last["_last"], "left_semi").select(*GROUP, "encounter_count")
 
 
 def stream_encounter_volume(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import duckdb
 from pyspark.sql import functions as F
 
 from clinlake.operators import identity
-from clinlake.plans import marts, measurements, silver
+from clinlake.plans import marts, measurements, silver, versions
 from tests.frames import data_root
 
 
@@ -66,6 +67,50 @@ def test_chain_of_shared_identifiers(spark):
     assert got == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "d": ("d", 1)}
 
 
+def test_master_record_takes_the_newest_known_parts(spark):
+    # Invented registrations: a and b are one person, c is another.
+    schema = (
+        "resourceType string, id string, identifier array<struct<system:string,value:string>>, "
+        "name array<struct<use:string,family:string,given:array<string>>>, gender string, birthDate string, "
+        "address array<struct<line:array<string>,city:string,state:string,postalCode:string,country:string>>, _ingest_timestamp timestamp"
+    )
+    old, new = dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1)
+    rows = [
+        ("Patient", "a", [("mrn", "1")], [(None, "Old", ["Ann"])], "female", "1990-01-02", [(None, "Waco", "TX", "76701", "US")], old),
+        ("Patient", "b", [("mrn", "1")], [(None, "New", None)], None, None, [(None, None, "CA", None, None)], new),
+        ("Patient", "c", None, None, None, None, None, new),
+    ]
+    bronze = spark.createDataFrame(rows, schema)
+    got = identity.master_records(bronze, identity.identity_clusters(bronze)).orderBy("person_id").collect()
+    assert [tuple(r) for r in got] == [
+        ("a", 2, None, "New", "female", dt.date(1990, 1, 2), None, "CA", None, None, "1"),
+        ("c", 1, *[None] * 9),
+    ]
+
+
+def test_master_records_cover_all_patients(spark, tmp_path):
+    root = data_root("sf0.01")
+    people = versions.patient_master_record(spark, root, str(tmp_path / "crosswalk"))
+    known = silver.silver_patients(spark, root).filter("patient_id IS NOT NULL")
+    assert people.agg(F.sum("records")).first()[0] == known.count()
+    single = people.filter("records = 1").drop("records")
+    assert single.exceptAll(known.select(F.col("patient_id").alias("person_id"), *single.columns[1:])).isEmpty()
+
+
+def test_research_extract_hides_identity(spark):
+    root = data_root("sf0.001")
+    one, other = (marts.research_extract(spark, root, secret) for secret in (b"one-key", b"other-key"))
+    patients = silver.silver_patients(spark, root).filter("patient_id IS NOT NULL")
+    timeline = marts.patient_event_timeline(spark, root).join(patients, "patient_id", "left_semi")
+    assert one.count() == timeline.count()
+    assert one.select("person").distinct().count() == timeline.select("patient_id").distinct().count()
+    assert one.drop("person").exceptAll(other.drop("person")).isEmpty()
+    assert one.join(other, "person").isEmpty()
+    assert one.agg(F.min("day")).first()[0] == 0
+    assert one.agg(F.max("age")).first()[0] <= 90
+    assert "one-key" not in one._jdf.queryExecution().toString()
+
+
 def _exact_rank_ok(values, q, estimate, n):
     ordered = sorted(values)
     target = math.ceil(q * n)

@@ -22,8 +22,8 @@ def t(day, hour=8):
     return dt.datetime(2025, 1, 1, tzinfo=UTC) + dt.timedelta(days=day, hours=hour)
 
 
-def stay(eid, pid, admit, discharge, cls="IMP"):
-    return (eid, pid, "finished", cls, None, None, "fac-1", "A", admit, discharge)
+def stay(eid, pid, admit, discharge, cls="IMP", status="finished"):
+    return (eid, pid, status, cls, None, None, "fac-1", "A", admit, discharge)
 
 
 def flags(spark, rows):
@@ -115,10 +115,26 @@ def test_daily_census_midnights(spark):
     rows = [
         stay("m1", "p1", dt.datetime(2025, 1, 1, 0, 0, tzinfo=UTC), dt.datetime(2025, 1, 3, 0, 0, tzinfo=UTC)),
         stay("m2", "p2", dt.datetime(2025, 1, 2, 23, 0, tzinfo=UTC), dt.datetime(2025, 1, 3, 1, 0, tzinfo=UTC)),
-        stay("m3", "p3", dt.datetime(2025, 1, 4, 12, 0, tzinfo=UTC), None),
+        stay("m3", "p3", dt.datetime(2025, 1, 4, 12, 0, tzinfo=UTC), None, status="in-progress"),
         stay("m4", "p4", dt.datetime(2025, 1, 2, 12, 0, tzinfo=UTC), dt.datetime(2025, 1, 2, 11, 0, tzinfo=UTC)),
     ]
     got = {(r.census_date.isoformat(), r.in_house) for r in marts.daily_census(spark.createDataFrame(rows, SCHEMA), as_of).collect()}
     # m1 is in at the midnight of the 2nd only (admitted at, and discharged at, a midnight);
     # m2 spans the midnight of the 3rd; m3 is open from the 5th to as_of; m4 is impossible.
     assert got == {("2025-01-02", 1), ("2025-01-03", 1), ("2025-01-05", 1), ("2025-01-06", 1)}
+
+
+def test_daily_census_counts_patients_in_beds_once(spark):
+    rows = [
+        stay("a1", "a", t(0), t(3)),
+        stay("a2", "a", t(1), t(2)),
+        stay("a3", "a", t(2), t(4)),
+        stay("b", "b", t(0), t(4), status="cancelled"),
+        stay("c", "c", t(0), t(4), cls="VR"),
+        stay("d", "d", t(0), None),
+        stay("e", None, t(3), t(4)),
+        stay("f", None, t(3), t(4)),
+    ]
+    got = [(r.census_date.day, r.in_house) for r in marts.daily_census(spark.createDataFrame(rows, SCHEMA), t(9)).collect()]
+    # Patient a stays from the 1st to the 5th over three stays; e and f are two unknown patients.
+    assert sorted(got) == [(2, 1), (3, 1), (4, 1), (5, 3)]

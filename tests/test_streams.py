@@ -65,6 +65,17 @@ def test_alert_and_volume_streams_equal_batch(spark, tmp_path):
     assert got == rows(summary.select("year_month", "encounter_class", "facility_id", "encounter_count"))
 
 
+def test_volume_stream_takes_far_end_dates(spark, tmp_path):
+    source = spark.read.parquet(os.path.join(data_root("sf0.001"), "fhir_encounter.parquet"))
+    far = F.col("period").withField("end", F.lit("9999-12-31"))
+    source = source.filter("id IS NOT NULL").limit(20).withColumn("period", far)
+    source.write.parquet(str(tmp_path / "stays"))
+    stored = spark.read.parquet(str(tmp_path / "stays"))
+    encounter_volume.start_encounter_volume_stream(spark, str(tmp_path / "stays"), str(tmp_path / "state"))
+    counted = encounter_volume.current_counts(spark, str(tmp_path / "state")).agg(F.sum("encounter_count")).first()[0]
+    assert counted == silver.silver_encounters(stored).count()
+
+
 def test_bronze_stream_drops_replays(spark, tmp_path):
     root = data_root("sf0.001")
     folder = str(tmp_path / "lines")

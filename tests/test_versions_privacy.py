@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinlake.operators import privacy, silver, versions
+from clinlake.plans import versions as version_jobs
 from clinlake.sources.tables import read_table
 from tests.frames import data_root, multiset
 
@@ -47,6 +48,15 @@ def test_upsert_equals_full_rebuild_and_is_idempotent(spark, bronze):
     assert rows(once.select(*silver.PATIENT_COLUMNS)) == whole == rows(twice.select(*silver.PATIENT_COLUMNS))
 
 
+def test_second_upsert_reads_the_stored_dimension(spark, tmp_path):
+    root, store = data_root("sf0.001"), str(tmp_path / "dimension")
+    first = rows(version_jobs.patient_upsert(spark, root, store=store))
+    # From a later cutoff on there are no changes, so only the stored rows can give this result.
+    later = dt.datetime(2100, 1, 1, tzinfo=UTC)
+    assert first == rows(version_jobs.patient_upsert(spark, root, later, store))
+    assert first == rows(version_jobs.patient_upsert(spark, root, store=store))
+
+
 def test_history_current_rows_and_feed(spark, bronze):
     history = versions.version_history(bronze)
     current = history.filter("is_current").select(*silver.PATIENT_COLUMNS)
