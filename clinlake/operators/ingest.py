@@ -18,15 +18,14 @@ import re
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, NullType, StringType, StructField, StructType
 
 from clinlake.schemas import ddl_to_struct, resource_schema, type_ddl
 from clinlake.sources.export_lines import LINE_KEY
 
 # Type names of a variant schema and the Bronze type they are stored as:
 # every JSON number is a double, so batches that write integers and batches
-# that write decimals share one column type; JSON null alone and mixed values
-# are kept as text.
+# that write decimals share one column type; mixed values are kept as text.
 _NUMERIC = r"(?:BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(\d+,\s*\d+\))"
 _TYPE_POSITION = r"(?:(?<=^)|(?<=: )|(?<=<))"
 
@@ -35,10 +34,26 @@ def variant_schema_to_ddl(schema: str) -> str:
     """Spell a ``schema_of_variant`` result as a Spark DDL type."""
     ddl = re.sub(_TYPE_POSITION + r"OBJECT<", "STRUCT<", schema)
     ddl = re.sub(_TYPE_POSITION + _NUMERIC + r"(?=[,>]|$)", "DOUBLE", ddl)
-    ddl = re.sub(_TYPE_POSITION + r"(?:VOID|VARIANT)(?=[,>]|$)", "STRING", ddl)
+    ddl = re.sub(_TYPE_POSITION + r"VARIANT(?=[,>]|$)", "STRING", ddl)
     return ddl
 
 
+def of_known_type(seen: DataType) -> DataType | None:
+    """``seen`` without the fields that hold nothing but JSON null or empty values.
+
+    Their type is settled by the first batch that has a value; until then they get
+    no column, so a guess can't clash with it.
+    """
+    if isinstance(seen, StructType):
+        known = [(f.name, of_known_type(f.dataType)) for f in seen.fields]
+        fields = [StructField(name, kind, True) for name, kind in known if kind is not None]
+        return StructType(fields) if fields else None
+    if isinstance(seen, ArrayType):
+        element = of_known_type(seen.elementType)
+        return element and ArrayType(element, True)
+    return None if isinstance(seen, NullType) else seen
+
+
 def widen(declared: DataType, seen: DataType | None) -> DataType:
     """``declared`` with the extra fields of ``seen`` appended, at any depth."""
     if isinstance(declared, StructType) and isinstance(seen, StructType):
@@ -62,7 +77,7 @@ def bronze_schemas(spark: SparkSession, classified: DataFrame) -> dict[str, Stru
     )
     result: dict[str, StructType] = {}
     for row in seen:
-        inferred = ddl_to_struct(spark, variant_schema_to_ddl(row["schema"]))
+        inferred = of_known_type(ddl_to_struct(spark, variant_schema_to_ddl(row["schema"])))
         try:
             declared = resource_schema(spark, row["resource_type"])
         except KeyError:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clinlake.operators import ingest
 from clinlake.plans import incremental
+from clinlake.plans.ingest import append_batches, read_bronze
 from clinlake.sources.export_lines import classify_lines
 
 SCHEMA = "source_file string, line_number long, batch_id string, resource_type string, exported_at timestamp, line string"
@@ -56,3 +57,13 @@ def test_a_batch_applied_again_changes_nothing(spark, tmp_path):
     incremental.apply_batch(spark, bronze.filter(F.col("_batch_id") == "b2"), state)
     assert sorted(map(str, incremental.read_mart(spark, state).collect())) == before
     assert {f: f.stat().st_mtime_ns for f in (tmp_path / "state").rglob("year_month=*/*.parquet")} == files
+
+
+def test_a_field_first_seen_as_null_takes_its_type_from_a_later_batch(spark, tmp_path):
+    # Invented lines: new fields are null or empty in the first batch and have values in the second.
+    lines = ['{"id":"a","score":null,"tags":[],"more":{"x":null}}', '{"id":"b","score":1.5,"tags":[2],"more":{"x":{"y":true}}}']
+    rows = [(f"f{i}", 1, f"b{i}", "Patient", dt.datetime(2025, 1, 1 + i), line) for i, line in enumerate(lines)]
+    table, store = spark.createDataFrame(rows, SCHEMA), str(tmp_path / "store")
+    assert [append_batches(spark, table, store, max_batches=1) for _ in lines] == [["b0"], ["b1"]]
+    stored = read_bronze(spark, store, "fhir_patient").orderBy("id").select("id", "score", "tags", "more.x.y").collect()
+    assert [tuple(r) for r in stored] == [("a", None, None, None), ("b", 1.5, [2.0], True)]
