@@ -16,7 +16,7 @@ import json
 import re
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NullType, StringType, StructField, StructType
 
@@ -123,10 +123,22 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
     return classified.filter(~F.col("loaded")).select("source_file", "line_number", "batch_id", "resource_type", "line")
 
 
+def _fitting(value: Column, kind: DataType) -> Column:
+    """A variant as ``kind``; whatever is of another JSON type is NULL at its depth."""
+    if isinstance(kind, ArrayType):
+        return F.transform(F.try_variant_get(value, "$", "array<variant>"), lambda element: _fitting(element, kind.elementType))
+    seen = F.schema_of_variant(value)
+    if isinstance(kind, StructType):
+        fields = [_fitting(F.try_variant_get(value, f"$.{f.name}", "variant"), f.dataType).alias(f.name) for f in kind.fields]
+        return F.when(seen.startswith("OBJECT<"), F.struct(*fields))
+    fits = (seen == "STRING") if isinstance(kind, StringType) else ~seen.isin("STRING", "BOOLEAN")
+    return F.when(fits, F.try_variant_get(value, "$", kind.simpleString()))
+
+
 def declared_scan(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Lines that are JSON objects read against a declared schema (no inference)."""
-    rows = lines.filter(F.col("loaded")).select(*LINE_KEY, F.try_variant_get("_record", "$", type_ddl(schema)).alias("_r"))
-    return rows.select(*LINE_KEY, *[F.col("_r").getField(f.name).alias(f.name) for f in schema.fields])
+    """Lines that are JSON objects read against a declared schema of strings and numbers (no inference)."""
+    fields = [_fitting(F.try_variant_get("_record", f"$.{f.name}", "variant"), f.dataType).alias(f.name) for f in schema.fields]
+    return lines.filter(F.col("loaded")).select(*LINE_KEY, *fields)
 
 
 def _paths_of(line: str) -> list[str]:

@@ -9,13 +9,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clinlake.session import new_run_dir
+
 # A line that is empty or only white space carries no record.
 BLANK_LINE_PATTERN = r"^\s*$"
 
-# Closes the object in which a line is parsed; no export has a field of this name.
+# Closes the array in which a line is parsed; no export has a value of this text.
 LINE_END = "_end_of_export_line"
 
 LINE_KEY = ["source_file", "line_number"]
@@ -26,21 +29,40 @@ def read_ndjson_files(
 ) -> DataFrame:
     """Read NDJSON export files (a file, folder or glob) into the export line shape.
 
-    Each file is read whole and split into numbered lines, so line numbers are
-    exact; bulk exports are delivered as many bounded files, which keeps each
-    file's text within one task.
+    ``source_file`` is the file's name, and ``line_number`` counts every line of the
+    file, blank ones too.  A large file is read by several tasks: each numbers the
+    lines of its own split, and the lines of the splits before it are added.  The
+    lines are stored once in the shared work folder for that, so that their
+    numbers can't change when a task runs again.  A missing path is an error.
     """
-    files = spark.read.text(path, wholetext=True)
-    return files.select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("_pos", "line"),
-    ).select(
+    try:
+        files = spark.read.text(path, lineSep="\n")
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            raise FileNotFoundError(f"no export files at {path}") from err
+        raise
+    stored = new_run_dir(spark, "export_lines")
+    files.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_name").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("row"),
+        F.regexp_replace("value", r"\r$", "").alias("line"),
+    ).write.parquet(stored)
+    rows = spark.read.parquet(stored)
+    earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (
+        rows.groupBy("path", "split")
+        .agg(F.min("row").alias("first_row"), F.count(F.lit(1)).alias("lines"))
+        .select("path", "split", "first_row", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("lines_before"))
+    )
+    return rows.join(splits, ["path", "split"]).select(
         "source_file",
-        (F.col("_pos") + 1).cast("long").alias("line_number"),
+        (F.col("lines_before") + F.col("row") - F.col("first_row") + 1).alias("line_number"),
         F.lit(batch_id).alias("batch_id"),
         F.lit(resource_type).alias("resource_type"),
         F.lit(exported_at).cast("timestamp").alias("exported_at"),
-        F.regexp_replace("line", r"\r$", "").alias("line"),
+        "line",
     )
 
 
@@ -49,15 +71,17 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     ``loaded`` is true when the line is a single JSON object and nothing else but
     white space; truncated text, invalid tokens, text or a second value after the
-    object, an object that repeats a key, and other JSON values are rejected.
+    object, and other JSON values are rejected.  Of a key that an object repeats,
+    the last value counts; the session is set to read variants that way.
 
     The parser stops at the end of the first value, so the line is parsed inside
-    an object that closes with a field of its own: both must come back, alone.
+    an array that closes with a value of its own: both must come back, alone.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit('{"record":'), "line", F.lit(f',"{LINE_END}":true}}')))
-    whole = F.size(F.map_keys(F.try_variant_get("_wrapped", "$", "map<string,variant>"))) == 2
-    ended = F.try_variant_get("_wrapped", f"$.{LINE_END}", "boolean")
-    record = F.when(whole & ended, F.try_variant_get("_wrapped", "$.record", "variant"))
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    wrapped = F.try_parse_json(F.concat(F.lit("["), "line", F.lit(f',"{LINE_END}"]')))
+    whole = F.size(F.try_variant_get("_wrapped", "$", "array<variant>")) == 2
+    ended = F.try_variant_get("_wrapped", "$[1]", "string") == LINE_END
+    record = F.when(whole & ended, F.try_variant_get("_wrapped", "$[0]", "variant"))
     is_object = F.coalesce(F.schema_of_variant(F.col("_record")).startswith("OBJECT<"), F.lit(False))
     return (
         lines.filter(~F.col("line").rlike(BLANK_LINE_PATTERN))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clinlake.operators import ingest
 from clinlake.plans import incremental
 from clinlake.plans.ingest import append_batches, read_bronze
+from clinlake.schemas import resource_schema
 from clinlake.sources.export_lines import classify_lines
 
 SCHEMA = "source_file string, line_number long, batch_id string, resource_type string, exported_at timestamp, line string"
@@ -21,12 +22,26 @@ def lines(spark, texts):
 
 
 def test_only_single_objects_are_loaded(spark):
-    good = ['{"id":"a"}', ' \t{"id":"a"} \r', "{}", '{"a":{"b":[1,{"c":null}]}}']
-    bad = ['{"id":"a"}{"id":"b"}', '{"id":"a"} junk', '{"id":"a"},', '{"id":"a"},"x":{"b":1}', '{"id":"a","id":"b"}', "[1]", "7", "null", '{"id":', "text"]
+    good = ['{"id":"a"}', ' \t{"id":"a"} \r', "{}", '{"a":{"b":[1,{"c":null}]}}', '{"id":"a","id":"b"}']
+    bad = ['{"id":"a"}{"id":"b"}', '{"id":"a"} junk', '{"id":"a"},', '{"id":"a"},"x":{"b":1}', '{"id":"a"},{"id":"b"}', '{"id":"a"}]', "[1]", "7", "null", '{"id":', "text"]
     got = {r.line: r.loaded for r in classify_lines(lines(spark, good + bad + ["", "  "])).collect()}
     assert got == dict.fromkeys(good, True) | dict.fromkeys(bad, False)
 
 
+def test_values_of_another_type_are_null_at_their_depth(spark):
+    texts = [
+        '{"id":7,"status":"final","valueQuantity":{"value":"5.5","unit":"kg"}}',
+        '{"id":"o2","id":"o3","status":{"x":1},"code":{"coding":[{"code":1,"system":"s"},"text"]},"valueQuantity":{"value":5}}',
+        '{"id":null,"status":true,"code":"text","valueQuantity":{"value":true}}',
+    ]
+    scanned = ingest.declared_scan(classify_lines(lines(spark, texts)), resource_schema(spark, "Observation"))
+    rows = [r.asDict(recursive=True) for r in scanned.orderBy("line_number").collect()]
+    assert [(r["id"], r["status"]) for r in rows] == [(None, "final"), ("o3", None), (None, None)]
+    assert [r["valueQuantity"]["value"] for r in rows] == [None, 5.0, None]
+    assert rows[0]["valueQuantity"]["unit"] == "kg" and rows[2]["code"] is None
+    assert rows[1]["code"]["coding"] == [{"system": "s", "code": None, "display": None}, None]
+
+
 def test_paths_have_no_depth_limit(spark):
     deep = {"end": [1]}
     for _ in range(60):
