@@ -86,10 +86,12 @@ def bronze_schemas(spark: SparkSession, classified: DataFrame) -> dict[str, Stru
     return result
 
 
-def bronze_rows(classified: DataFrame, resource_type: str, schema: StructType, ingest_ts: dt.datetime) -> DataFrame:
-    """Loaded lines of ``resource_type`` as Bronze rows with audit columns."""
+def bronze_rows(
+    classified: DataFrame, resource_type: str, schema: StructType, ingest_ts: dt.datetime, numbered: bool = False
+) -> DataFrame:
+    """Loaded lines of ``resource_type`` as Bronze rows with audit columns, the line number among them if ``numbered``."""
     parsed = classified.filter(F.col("loaded") & (F.col("resource_type") == F.lit(resource_type))).select(
-        F.try_variant_get("_record", "$", type_ddl(schema)).alias("_r"), "source_file", "batch_id"
+        F.try_variant_get("_record", "$", type_ddl(schema)).alias("_r"), "source_file", "line_number", "batch_id"
     )
     return parsed.select(
         *[F.col("_r").getField(f.name).alias(f.name) for f in schema.fields],
@@ -97,14 +99,15 @@ def bronze_rows(classified: DataFrame, resource_type: str, schema: StructType, i
         F.col("source_file").alias("_source_file"),
         F.lit(resource_type).alias("_resource_type"),
         F.col("batch_id").alias("_batch_id"),
+        *([F.col("line_number").alias("_line_number")] if numbered else []),
     )
 
 
 def for_landing(classified: DataFrame) -> DataFrame:
     """The classified lines that landing keeps: the raw text only where the line is rejected.
 
-    Loaded records are read from their parsed variant, so caching the text of
-    every line as well would double what landing holds on the executors.
+    Loaded records are read from their parsed variant, so keeping the text of
+    every line as well would double what landing holds.
     """
     return classified.select(
         "source_file",

@@ -42,16 +42,23 @@ def _empty_bronze(spark: SparkSession, resource_type: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def _stored_schema(spark: SparkSession, path: str) -> StructType | None:
+def stored_fields(spark: SparkSession, path: str) -> StructType | None:
+    """The fields of a stored Bronze table without audit columns; None if there is no table."""
     try:
-        return spark.read.option("mergeSchema", "true").parquet(path).schema
-    except AnalysisException:
-        return None
+        stored = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    added = {f.name for f in AUDIT_FIELDS} | {"_batch_part", "_line_number"}
+    return StructType([f for f in stored.fields if f.name not in added])
 
 
-def _without_audit(schema: StructType) -> StructType:
-    audit = {f.name for f in AUDIT_FIELDS}
-    return StructType([f for f in schema.fields if f.name not in audit and f.name != "_batch_part"])
+def classified_once(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """The classified lines, parsed a single time and stored in the shared work folder for the writes that follow."""
+    stored = new_run_dir(spark, "classified_lines")
+    ops.for_landing(classify_lines(lines)).write.parquet(stored)
+    return spark.read.parquet(stored)
 
 
 def land_bronze(
@@ -67,25 +74,19 @@ def land_bronze(
     table.  Returns rows written per table.
     """
     ingest_ts = ingest_ts or dt.datetime.now(tz=dt.timezone.utc)
-    classified = ops.for_landing(classify_lines(lines)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        schemas = ops.bronze_schemas(spark, classified)
-        for resource_type, table in BRONZE_TABLE.items():
-            stored = _stored_schema(spark, table_path(target, table))
-            if stored is not None and resource_type in schemas:
-                # Fields the stored table already has are kept, new ones are added.
-                schemas[resource_type] = ops.widen(schemas[resource_type], _without_audit(stored))
-        written: dict[str, int] = {}
-        for resource_type, table in BRONZE_TABLE.items():
-            if resource_type in schemas:
-                rows = ops.bronze_rows(classified, resource_type, schemas[resource_type], ingest_ts)
-            else:
-                rows = _empty_bronze(spark, resource_type)
-            written[table] = write_table(rows, table_path(target, table))
-        written[QUARANTINE_TABLE] = write_table(ops.rejected_lines(classified), table_path(target, QUARANTINE_TABLE))
-        return written
-    finally:
-        classified.unpersist()
+    classified = classified_once(spark, lines)
+    schemas = ops.bronze_schemas(spark, classified)
+    written: dict[str, int] = {}
+    for resource_type, table in BRONZE_TABLE.items():
+        if resource_type in schemas:
+            # Fields the stored table already has are kept, new ones are added.
+            schema = ops.widen(schemas[resource_type], stored_fields(spark, table_path(target, table)))
+            rows = ops.bronze_rows(classified, resource_type, schema, ingest_ts)
+        else:
+            rows = _empty_bronze(spark, resource_type)
+        written[table] = write_table(rows, table_path(target, table))
+    written[QUARANTINE_TABLE] = write_table(ops.rejected_lines(classified), table_path(target, QUARANTINE_TABLE))
+    return written
 
 
 def _landing_report(spark: SparkSession, target: str) -> DataFrame:
@@ -169,15 +170,17 @@ def append_batches(
     max_batches: int | None = None,
     ingest_ts: dt.datetime | None = None,
 ) -> list[str]:
-    """Append pending export batches to the Bronze tables under ``target``.
+    """Append pending export batches to the Bronze tables under ``target``, one at a time.
 
     A batch id already recorded in the ledger is skipped, so a replayed batch
     adds nothing.  Pending batches are taken in ``exported_at`` order, at most
-    ``max_batches`` of them.  Each batch lands in its own partition, written
-    with dynamic partition overwrite, and is recorded in the ledger only after
-    its rows are written: a run stopped midway rewrites the same partitions when
-    restarted and ends exactly as an uninterrupted run.  Returns the batch ids
-    appended.
+    ``max_batches`` of them.  Each lands in its own partition, written with
+    dynamic partition overwrite, and is recorded in the ledger once its rows are
+    written: a run stopped midway goes on with the batch it was at and ends
+    exactly as an uninterrupted run.  Returns the batch ids appended.
+
+    A field keeps the type it was first stored with; later values that don't
+    convert to it are NULL.
     """
     ingest_ts = ingest_ts or dt.datetime.now(tz=dt.timezone.utc)
     ledger_path = table_path(target, LEDGER_TABLE)
@@ -187,37 +190,32 @@ def append_batches(
         batches = batches.join(done, "batch_id", "left_anti")
     except AnalysisException:
         pass
-    pending = [r["batch_id"] for r in batches.orderBy("exported_at", "batch_id").collect()]
-    if max_batches is not None:
-        pending = pending[:max_batches]
-    if not pending:
-        return []
-    todo = distinct_lines(lines.filter(F.col("batch_id").isin(pending))).withColumn("_batch_part", F.col("batch_id"))
-    classified = ops.for_landing(classify_lines(todo)).persist(StorageLevel.MEMORY_AND_DISK)
+    pending = batches.orderBy("exported_at", "batch_id").collect()[:max_batches]
+    stored = {kind: stored_fields(spark, table_path(target, table)) for kind, table in BRONZE_TABLE.items()} if pending else {}
+    for batch_id, exported_at in pending:
+        _append_batch(spark, lines.filter(F.col("batch_id") == batch_id), target, stored, ingest_ts)
+        entry = spark.createDataFrame([(batch_id, exported_at, ingest_ts)], "batch_id string, exported_at timestamp, loaded_at timestamp")
+        entry.coalesce(1).write.mode("append").parquet(ledger_path)
+    return [batch_id for batch_id, _ in pending]
+
+
+def _append_batch(
+    spark: SparkSession, lines: DataFrame, target: str, stored: dict[str, StructType | None], ingest_ts: dt.datetime
+) -> None:
+    """Write one batch to its partitions; ``stored`` holds the fields of each type's table and is widened."""
+    classified = ops.for_landing(classify_lines(distinct_lines(lines))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        schemas = ops.bronze_schemas(spark, classified)
-        for resource_type, schema in schemas.items():
-            rows = ops.bronze_rows(classified, resource_type, schema, ingest_ts).withColumn(
-                "_batch_part", F.col("_batch_id")
-            )
-            write_table(
-                rows, table_path(target, BRONZE_TABLE[resource_type]), partition_by=["_batch_part"], mode="overwrite",
-                dynamic_partitions=True,
-            )
-        write_table(
-            ops.rejected_lines(classified).withColumn("_batch_part", F.col("batch_id")),
-            table_path(target, QUARANTINE_TABLE),
-            partition_by=["_batch_part"],
-            mode="overwrite",
-            dynamic_partitions=True,
-        )
+        parts = {}
+        for kind, schema in ops.bronze_schemas(spark, classified).items():
+            stored[kind] = ops.widen(stored[kind], schema) if stored.get(kind) else schema
+            parts[BRONZE_TABLE[kind]] = ops.bronze_rows(classified, kind, stored[kind], ingest_ts)
+        parts[QUARANTINE_TABLE] = ops.rejected_lines(classified).withColumn("_batch_id", F.col("batch_id"))
+        for table, rows in parts.items():
+            part = rows.withColumn("_batch_part", F.col("_batch_id"))
+            part = part.drop("_batch_id") if table == QUARANTINE_TABLE else part
+            part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_batch_part").parquet(table_path(target, table))
     finally:
         classified.unpersist()
-    ledger_rows = lines.filter(F.col("batch_id").isin(pending)).groupBy("batch_id").agg(
-        F.min("exported_at").alias("exported_at")
-    ).withColumn("loaded_at", F.lit(ingest_ts).cast("timestamp"))
-    write_table(ledger_rows, ledger_path, mode="append")
-    return pending
 
 
 def read_bronze(spark: SparkSession, target: str, table: str) -> DataFrame:
