@@ -76,33 +76,31 @@ def _in_months(df: DataFrame, months: DataFrame) -> DataFrame:
 def apply_batch(spark: SparkSession, batch_bronze: DataFrame, state: str, days: int = 30) -> None:
     """Fold one Bronze Encounter batch into the stored flagged encounters and mart."""
     flagged_path = table_path(state, FLAGGED)
-    batch = latest_per_key(
-        silver.encounter_rows(batch_bronze), "encounter_id", ["_ingest_timestamp", *silver.ENCOUNTER_COLUMNS]
-    ).cache()
+    # What several later steps read is written to the work folder first, which also keeps their plans short.
+    batch = reliable_checkpoint(
+        latest_per_key(silver.encounter_rows(batch_bronze), "encounter_id", ["_ingest_timestamp", *silver.ENCOUNTER_COLUMNS])
+    )
     prev = _read_or_none(spark, flagged_path)
     if prev is not None:
         prev = prev.filter(~F.col("_tombstone")).select(*FLAGGED_COLUMNS)
-    reflagged = None
     emptied = None
     if prev is None:
         changed = reliable_checkpoint(_flag(batch, days))
     else:
-        batch_ids = batch.select("encounter_id").filter(F.col("encounter_id").isNotNull())
+        ids = batch.select("encounter_id", F.lit(True).alias("_sent")).filter("encounter_id IS NOT NULL")
         # A stay without an id can't be matched, but its batch can: a batch applied again replaces its own.
         again = batch.select("_batch_id", F.lit(True).alias("_again")).distinct()
-        marked = prev.join(again, "_batch_id", "left").withColumn("_again", F.col("_again") & F.col("encounter_id").isNull())
-        nameless = marked.filter("_again").select(*FLAGGED_COLUMNS)
-        replaced = prev.join(batch_ids, "encounter_id", "left_semi").unionByName(nameless)
-        others = marked.filter("_again IS NULL OR NOT _again").select(*FLAGGED_COLUMNS)
-        kept = others.join(batch_ids, "encounter_id", "left_anti")
-        patients = (
-            batch.select("patient_id").unionByName(replaced.select("patient_id")).filter(F.col("patient_id").isNotNull()).distinct()
-        )
-        touched = kept.join(patients, "patient_id", "left_semi")
-        untouched = kept.join(patients, "patient_id", "left_anti")
-        reflagged = _flag(touched.select(*STATE_COLUMNS).unionByName(batch.select(*STATE_COLUMNS)), days).cache()
-        before = replaced.unionByName(touched).select(*FLAGGED_COLUMNS, F.lit(1).alias("_n"))
-        versions = before.unionByName(reflagged.select(*FLAGGED_COLUMNS, F.lit(-1).alias("_n")))
+        marked = prev.join(ids, "encounter_id", "left").join(again, "_batch_id", "left")
+        replaced = F.coalesce(F.col("_sent") | (F.col("_again") & F.col("encounter_id").isNull()), F.lit(False))
+        marked = marked.withColumn("_replaced", replaced)
+        patients = batch.select("patient_id").unionByName(marked.filter("_replaced").select("patient_id")).filter("patient_id IS NOT NULL")
+        touched = F.lit(True).alias("_touched")
+        rows = marked.join(patients.distinct().select("patient_id", touched), "patient_id", "left")
+        before = reliable_checkpoint(rows.filter("_replaced OR _touched").select(*FLAGGED_COLUMNS, "_replaced"))
+        stays = before.filter("NOT _replaced").select(*STATE_COLUMNS).unionByName(batch.select(*STATE_COLUMNS))
+        reflagged = reliable_checkpoint(_flag(stays, days))
+        untouched = rows.filter("NOT _replaced AND _touched IS NULL").select(*FLAGGED_COLUMNS)
+        versions = before.select(*FLAGGED_COLUMNS, F.lit(1).alias("_n")).unionByName(reflagged.select("*", F.lit(-1).alias("_n")))
         differing = versions.groupBy(*FLAGGED_COLUMNS).agg(F.sum("_n").alias("_n")).filter("_n <> 0")
         months = reliable_checkpoint(differing.select(F.col("year_month").alias("_m")).distinct())
         changed = reliable_checkpoint(_in_months(untouched.unionByName(reflagged), months))
@@ -125,9 +123,6 @@ def apply_batch(spark: SparkSession, batch_bronze: DataFrame, state: str, days:
         )
     write_table(changed, flagged_path, partition_by=["year_month"], dynamic_partitions=True)
     write_table(summary.select(*MART_COLUMNS), table_path(state, MART), partition_by=["year_month"], dynamic_partitions=True)
-    batch.unpersist()
-    if reflagged is not None:
-        reflagged.unpersist()
 
 
 def pending_batches(spark: SparkSession, bronze: DataFrame, state: str) -> list[str]:
@@ -167,20 +162,11 @@ def read_mart(spark: SparkSession, state: str) -> DataFrame:
     return spark.read.parquet(table_path(state, MART)).filter(F.col("encounter_count") > 0).select(*MART_COLUMNS)
 
 
-def incremental_encounter_summary(
-    spark: SparkSession, root: str, state: str | None = None, upkeep_batches: int = 3
-) -> DataFrame:
+def incremental_encounter_summary(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Keep the monthly encounter mart current batch by batch; the mart after the last batch.
 
-    A fresh state has no mart to keep current, so its history is loaded in one
-    step, up to the last ``upkeep_batches`` batches.  These, and all pending
-    batches of an existing state, are applied one at a time.
+    Every batch that ``state`` hasn't had yet is applied on its own.
     """
     state = state or new_run_dir(spark, "encounter_mart")
-    bronze = read_table(spark, root, "fhir_encounter")
-    if _read_or_none(spark, table_path(state, LEDGER)) is None:
-        history = len(pending_batches(spark, bronze, state)) - upkeep_batches
-        if history > 0:
-            apply_pending(spark, bronze, state, max_batches=history, batches_per_step=history)
-    apply_pending(spark, bronze, state)
+    apply_pending(spark, read_table(spark, root, "fhir_encounter"), state)
     return read_mart(spark, state)
