@@ -1,21 +1,18 @@
 """Benchmark decontamination: documents that hold a passage of a benchmark.
 
 Texts are compared as lower-case words without ASCII punctuation.  Windows as
-long as a benchmark item slide over each document, and each gets a SimHash
-fingerprint of its word shingles.  Items are indexed by the four blocks of their
-own fingerprints: one that differs from a window's in ``MAX_BITS`` bits at most
-is within ``MAX_BITS // 4`` bits in at least one block, so looking up all four
-blocks finds every item within the radius.  These candidates are then compared
-shingle by shingle, with repeats counted.  Where a window has no shingle in
-common with an item of its length, its similarity is zero, so no fingerprint is
-made for it.
+long as a benchmark item slide over each document, and are compared with the
+item by their word shingles, with repeats counted.  No similar window is missed:
+one that is similar enough shares so many shingles with the item that any few
+of the item's shingles include a shared one.  So each item is looked up by its
+rarest shingles, and where a document has one of them, the shingles shared with
+the item are counted for every window around it.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from functools import cached_property
-from itertools import combinations
 from math import ceil
 
 import numpy as np
@@ -28,11 +25,10 @@ from clinlake.llm.texts import filled
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-MAX_BITS = 15
-BLOCKS = 4
 ITEMS_PER_PASS = 4000
 SEPARATORS = W.byte_flags((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
 SIEVE_BITS = 20
+PAIRS_AT_ONCE = 1 << 20
 MATCH = "array<struct<item: int, similarity: double, first_word: int, n_words: int>>"
 
 
@@ -40,113 +36,111 @@ def _split(texts: pa.Array) -> W.Words:
     return W.split_words(*W.text_bytes(texts), SEPARATORS)
 
 
-def _window_fingerprints(hashes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """SimHash of ``length`` shingles from each start on."""
-    out = np.zeros(len(starts), np.uint64)
-    step = max(1, (1 << 18) // length)
-    for low in range(0, len(starts), step):
-        rows = hashes[starts[low : low + step, None] + np.arange(length)]
-        bits = np.unpackbits(rows.view(np.uint8).reshape(*rows.shape, 8), axis=2, bitorder="little")
-        majority = 2 * bits.sum(axis=1, dtype=np.int32) > length
-        out[low : low + step] = np.packbits(majority, axis=1, bitorder="little").view(np.uint64)[:, 0]
-    return out
-
-
 def _shingles(words: W.Words, first: int, last: int, length: int) -> Counter:
     """The shingles of words ``first`` to ``last``, with how often each occurs."""
     own = [words.data[a:b].tobytes() for a, b in zip(words.starts[first:last], words.ends[first:last])]
     return Counter(tuple(own[i : i + length]) for i in range(max(len(own) - length, 0) + 1))
 
 
+def _shared(hashes: np.ndarray, known: np.ndarray, times: np.ndarray, size: int) -> np.ndarray:
+    """For every window of ``size`` hashes, how many it shares with ``known``, each at most as often as ``times`` says."""
+    place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    hit = np.flatnonzero(known[place] == hashes)
+    hit = hit[np.argsort(place[hit], kind="stable")]
+    kind = place[hit]
+    # A hit counts in windows that begin after the earlier one which, with those between, uses up the item's own.
+    back = np.arange(len(hit)) - times[kind]
+    earlier = np.maximum(back, 0)
+    used_up = np.where((back >= 0) & (kind[earlier] == kind), hit[earlier], -1)
+    windows = len(hashes) - size + 1
+    begin, end = np.maximum(np.maximum(used_up, hit - size) + 1, 0), np.minimum(hit + 1, windows)
+    begin, end = begin[begin < end], end[begin < end]
+    return np.cumsum(np.bincount(begin, minlength=windows + 1) - np.bincount(end, minlength=windows + 1))[:windows]
+
+
+def _spans(pair: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each different pair, with its smallest ``low`` and largest ``high``."""
+    order = np.argsort(pair, kind="stable")
+    begin = np.flatnonzero(np.diff(pair[order], prepend=-1))
+    return pair[order][begin], np.minimum.reduceat(low[order], begin), np.maximum.reduceat(high[order], begin)
+
+
 class BenchmarkIndex:
-    """Items by their shingles and by the blocks of their fingerprints."""
+    """Items by their rarest shingles."""
 
-    def __init__(self, texts: list[str], shingle_words: int, similarity: float, max_bits: int):
-        self.texts, self.shingle_words, self.similarity, self.max_bits = texts, shingle_words, similarity, max_bits
+    def __init__(self, texts: list[str], shingle_words: int, similarity: float):
+        self.texts, self.shingle_words, self.similarity = texts, shingle_words, similarity
 
     def __getstate__(self) -> dict:
-        return {k: self.__dict__[k] for k in ("texts", "shingle_words", "similarity", "max_bits")}
+        return {k: self.__dict__[k] for k in ("texts", "shingle_words", "similarity")}
 
     @cached_property
     def items(self) -> dict:
-        """Built once in each worker: fingerprints, shingles, and the lookup tables."""
+        """Built once in each worker: the shingles of each item, and the lookup table."""
         words = _split(pa.array(self.texts, pa.string()))
         hashes, first = W.shingle_hashes(words, self.shingle_words)
         length = np.diff(first)
-        prints = np.zeros(len(length), np.uint64)
-        for n in np.unique(length[length > 0]):
-            own = np.flatnonzero(length == n)
-            prints[own] = _window_fingerprints(hashes, first[own], int(n))
-        seeds = np.unique(np.rec.fromarrays([hashes, np.repeat(length, length)], names="hash,length"))
+        owner = np.repeat(np.arange(len(length)), length)
+        _, kind, times = np.unique(hashes, return_inverse=True, return_counts=True)
+        rarest = np.lexsort((times[kind], owner))
+        # A similar window lacks fewer of the item's shingles than this, so it has one of them.
+        enough = length - np.ceil(self.similarity * length - 1e-9).astype(np.int64) + 1
+        rarest = rarest[np.arange(len(owner)) - first[owner] < enough[owner]]
+        seeds = np.unique(np.rec.fromarrays([hashes[rarest], owner[rarest]], names="hash,item"))
         sieve = np.zeros(1 << SIEVE_BITS, bool)
-        sieve[seeds.hash >> np.uint64(64 - SIEVE_BITS)] = True
+        sieve[seeds["hash"] >> np.uint64(64 - SIEVE_BITS)] = True
+        known = [np.unique(hashes[a:b], return_counts=True) for a, b in zip(first[:-1], first[1:])]
         counts = [_shingles(words, a, b, self.shingle_words) for a, b in zip(words.first[:-1], words.first[1:])]
-        return {"length": length, "prints": prints, "seeds": seeds, "sieve": sieve, "counts": counts, "blocks": self._blocks(prints)}
-
-    def _blocks(self, prints: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each block, the items near each of its values: item numbers, and where each value's items start."""
-        width = 64 // BLOCKS
-        masks = [sum(1 << b for b in bits) for n in range(self.max_bits // BLOCKS + 1) for bits in combinations(range(width), n)]
-        out = []
-        for block in range(BLOCKS):
-            own = (prints >> np.uint64(width * block) & np.uint64((1 << width) - 1)).astype(np.int64)
-            values = (own[:, None] ^ np.array(masks)).ravel()
-            order = np.argsort(values, kind="stable")
-            out.append(((order // len(masks)).astype(np.int32), np.searchsorted(values[order], np.arange((1 << width) + 1))))
-        return out
-
-    def _within_radius(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a window and an item whose fingerprints differ in ``max_bits`` bits at most."""
-        pairs = [np.zeros(0, np.int64)]
-        n_items, width = len(self.texts), 64 // BLOCKS
-        for block, (items, start) in enumerate(self.items["blocks"]):
-            value = (prints >> np.uint64(width * block) & np.uint64((1 << width) - 1)).astype(np.int64)
-            count = start[value + 1] - start[value]
-            window = np.repeat(np.arange(len(prints)), count)
-            place = np.arange(len(window)) - np.repeat(np.cumsum(count) - count, count) + start[value][window]
-            item = items[place]
-            near = np.bitwise_count(prints[window] ^ self.items["prints"][item]) <= self.max_bits
-            pairs.append(window[near] * n_items + item[near])
-        return np.divmod(np.unique(np.concatenate(pairs)), n_items)
+        return {"length": length, "hash": seeds["hash"].copy(), "item": seeds["item"].copy(), "sieve": sieve, "known": known, "counts": counts}
+
+    def _candidates(self, hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pairs of a text and an item with a rare shingle in common, as one number, and the first and last place of such a shingle."""
+        index = self.items
+        hits = np.flatnonzero(index["sieve"][hashes >> np.uint64(64 - SIEVE_BITS)])
+        low, high = (np.searchsorted(index["hash"], hashes[hits], side) for side in ("left", "right"))
+        hits, low, count = hits[high > low], low[high > low], (high - low)[high > low]
+        found = [(np.zeros(0, np.int64),) * 3]
+        for part in np.array_split(np.arange(len(hits)), count.sum() // PAIRS_AT_ONCE + 1):
+            times = count[part]
+            rank = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+            place = np.repeat(hits[part], times)
+            text = np.searchsorted(first, place, "right") - 1
+            found.append(_spans(text * len(self.texts) + index["item"][np.repeat(low[part], times) + rank], place, place))
+        return _spans(*map(np.concatenate, zip(*found)))
 
     def matches(self, texts: pa.Array) -> list[list[dict]]:
         """For each text, its best window for every item that is similar enough."""
-        found: list[dict[int, dict]] = [{} for _ in range(len(texts))]
+        found: list[list[dict]] = [[] for _ in range(len(texts))]
         words = _split(texts)
         hashes, first = W.shingle_hashes(words, self.shingle_words)
-        index = self.items
-        hits = np.flatnonzero(index["sieve"][hashes >> np.uint64(64 - SIEVE_BITS)])
-        low, high = (np.searchsorted(index["seeds"].hash, hashes[hits], side) for side in ("left", "right"))
-        lengths = np.repeat(hits, high - low)
-        rank = np.arange(len(lengths)) - np.repeat(np.cumsum(high - low) - (high - low), high - low)
-        wanted = index["seeds"].length[np.repeat(low, high - low) + rank]
-        for n in np.unique(wanted):
-            hit = lengths[wanted == n]
-            text = np.searchsorted(first, hit, "right") - 1
-            shorter = np.minimum(n, first[text + 1] - first[text])
-            for size in np.unique(shorter):
-                self._slide(found, words, hashes, first, hit[shorter == size], text[shorter == size], int(size), int(n))
-        return [list(x.values()) for x in found]
-
-    def _slide(self, found, words, hashes, first, hit, text, size, length) -> None:
-        """Compare the windows of ``size`` shingles around each hit with the items of ``length`` shingles."""
-        index = self.items
-        starts = hit[:, None] - np.arange(size)
-        inside = (starts >= first[text][:, None]) & (starts + size <= first[text + 1][:, None])
-        starts = np.unique(starts[inside])
-        if size < self.similarity * length:
-            return
-        window, item = self._within_radius(_window_fingerprints(hashes, starts, size))
-        right = index["length"][item] == length
-        for w, i in zip(starts[window[right]].tolist(), item[right].tolist()):
-            t = int(np.searchsorted(first, w, "right")) - 1
-            begin = int(words.first[t] + w - first[t])
-            end = min(begin + size + self.shingle_words - 1, int(words.first[t + 1]))
-            own, known = _shingles(words, begin, end, self.shingle_words), index["counts"][i]
-            shared = (own & known).total()
-            similarity = shared / (own.total() + known.total() - shared)
-            if similarity >= self.similarity and similarity > found[t].get(i, {"similarity": 0})["similarity"]:
-                found[t][i] = {"item": i, "similarity": similarity, "first_word": begin - int(words.first[t]), "n_words": end - begin}
+        for pair, low, high in zip(*(x.tolist() for x in self._candidates(hashes, first))):
+            text, item = divmod(pair, len(self.texts))
+            best = self._best_window(words, hashes, first, text, item, low, high)
+            if best:
+                found[text].append(best)
+        return found
+
+    def _best_window(self, words, hashes, first, text, item, low, high) -> dict | None:
+        """The first of the most similar windows that hold a shingle from ``low`` to ``high``, if similar enough."""
+        length = int(self.items["length"][item])
+        size = min(length, int(first[text + 1] - first[text]))
+        low, high = max(low - size + 1, int(first[text])), min(high + size, int(first[text + 1]))
+        shared = _shared(hashes[low:high], *self.items["known"][item], size)
+        bound = shared / (size + length - shared)
+        near = np.flatnonzero(bound >= self.similarity)
+        best = None
+        # Different shingles may have equal hashes, so the bound is checked on the words themselves.
+        for window in near[np.argsort(-bound[near], kind="stable")].tolist():
+            if best and bound[window] <= best["similarity"]:
+                break
+            begin = int(words.first[text]) + low + window - int(first[text])
+            end = min(begin + size + self.shingle_words - 1, int(words.first[text + 1]))
+            own, known = _shingles(words, begin, end, self.shingle_words), self.items["counts"][item]
+            same = (own & known).total()
+            similarity = same / (own.total() + known.total() - same)
+            if similarity >= self.similarity and similarity > (best or {"similarity": 0})["similarity"]:
+                best = {"item": item, "similarity": similarity, "first_word": begin - int(words.first[text]), "n_words": end - begin}
+        return best
 
 
 def _finder(index: BenchmarkIndex):
@@ -164,7 +158,6 @@ def contaminated_documents(
     benchmark: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     similarity: float = SIMILARITY,
-    max_bits: int = MAX_BITS,
     items_per_pass: int = ITEMS_PER_PASS,
 ) -> DataFrame:
     """One row for each document and benchmark item of which it holds a near copy.
@@ -188,7 +181,7 @@ def contaminated_documents(
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == part).collect()
         rows.sort(key=lambda r: (r.item_id is None, r.item_id, r.text))
         names = docs.sparkSession.createDataFrame([(i, r.item_id) for i, r in enumerate(rows)], f"item int, item_id {items.schema['item_id'].dataType.simpleString()}")
-        find = _finder(BenchmarkIndex([r.text for r in rows], shingle_words, similarity, max_bits))
+        find = _finder(BenchmarkIndex([r.text for r in rows], shingle_words, similarity))
         matches = texts.select("doc_id", F.inline(find("text"))) if rows else texts.select("doc_id").limit(0).selectExpr(
             "doc_id", "0 AS item", "0D AS similarity", "0 AS first_word", "0 AS n_words"
         )

@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+
 from clinlake.llm import decontaminate
 
 
@@ -60,6 +62,25 @@ def test_matches_every_window(spark):
     assert sorted(map(str, in_passes)) == sorted(map(str, found))
 
 
+def test_windows_at_the_least_similarity_are_all_found():
+    """Invented passages of 50 words with one word changed in the middle; some repeat a shingle more often than their item."""
+    rng = random.Random(12)
+    items = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(49 + i % 2)) for i in range(3000)]
+    items += ["a b " * 12 + "c d e f g h", "so " * 30]
+    texts = []
+    for item in items:
+        words = item.split()
+        words[len(words) // 2] = "changed"
+        texts.append(f"before it {' '.join(words)} after it")
+    texts += ["a b " * 400 + "c d e f g h", "so " * 29, "so " * 5000]
+    found = decontaminate.BenchmarkIndex(items, 5, 0.8).matches(pa.array(texts))
+    got = {(t, m["item"]): round(m["similarity"], 9) for t, own in enumerate(found) for m in own}
+    assert all((t, t) in got for t in range(3000) if best_similarity(texts[t], items[t]) >= 0.8)
+    assert sum((t, t) in got for t in range(3000)) >= 1500
+    odd = {(t, i): round(s, 9) for t in range(3000, len(texts)) for i in (3000, 3001) if (s := best_similarity(texts[t], items[i])) >= 0.8}
+    assert {k: s for k, s in got.items() if k[0] >= 3000} == odd and len(odd) >= 3
+
+
 def test_empty_tables(spark):
     docs, benchmark = (spark.createDataFrame([], f"{k} long, text string") for k in ("doc_id", "item_id"))
     full = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
