@@ -131,6 +131,10 @@ def train(docs: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE, max_conte
     )
 
 
+def has_letter(text: Column) -> Column:
+    return filled(text).rlike(r"\p{L}")
+
+
 def predicted_language(model: LanguageModel, text: Column) -> Column:
     """A struct of ``lang`` and ``score``, the share of the language in the chances of all.
 
@@ -148,7 +152,7 @@ def predicted_language(model: LanguageModel, text: Column) -> Column:
     unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
     if not model.languages:
         return unknown
-    return F.when(filled(text).rlike(r"\p{L}"), predict(F.lower(filled(text)))).otherwise(unknown)
+    return F.when(has_letter(text), predict(F.lower(filled(text)))).otherwise(unknown)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -21,8 +21,14 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose language can be told, by statistics of all languages in ``lang``."""
-    guess = language_id.predicted_language(language_id.train(docs), F.col("text"))
+    """Keep documents whose language can be told, by statistics of all languages in ``lang``.
+
+    Where ``lang`` names no language, every document with a letter is kept.
+    """
+    model = language_id.train(docs)
+    if set(model.languages) <= {language_id.UNKNOWN}:
+        return docs.filter(language_id.has_letter(F.col("text")))
+    guess = language_id.predicted_language(model, F.col("text"))
     return docs.filter(guess["lang"] != language_id.UNKNOWN)
 
 

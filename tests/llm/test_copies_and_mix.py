@@ -105,3 +105,10 @@ def test_pipeline_stages(spark, tmp_path):
     assert seen[3] == [i for i in seen[2] if i != 46]
     final = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in final} <= set(seen[3]) and all(r.repeats in (1, 2) for r in final)
+
+
+def test_documents_without_labels_are_kept(spark):
+    texts = ["some words", "más palabras", "12345 !!!", "", None]
+    for label in (None, "und"):
+        docs = spark.createDataFrame([(i, t, label) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+        assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [0, 1]
