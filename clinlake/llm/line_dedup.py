@@ -33,8 +33,12 @@ def corpus_lines(docs: DataFrame) -> DataFrame:
     return rows.select("doc_id", "line_no", F.nullif(F.trim("line", F.lit(" \t\r\v\f")), F.lit("")).alias("line"))
 
 
-def _identified(lines: DataFrame) -> DataFrame:
-    return lines.withColumns({"id": F.xxhash64("line"), "id2": F.xxhash64(F.lit("second"), "line")})
+def _hashes(line: str) -> dict[str, Column]:
+    return {"id": F.xxhash64(line), "id2": F.xxhash64(F.lit("second"), line)}
+
+
+def _place() -> Column:
+    return F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "line_no")
 
 
 def _halves(line: Column) -> Column:
@@ -79,8 +83,11 @@ def _near_pairs(different: DataFrame, docs: DataFrame) -> DataFrame:
     halves = different.select(*ID, F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("lines")).filter("lines > 1").select("half")
     possible = halves.join(shared, "half", "left_semi").select(*ID).distinct()
-    firsts = different.join(possible, ID, "left_semi").select("first.doc_id", "first.line_no", "first")
-    texts = reliable_checkpoint(_identified(corpus_lines(docs).join(firsts, ["doc_id", "line_no"])).select(*ID, "first", "line").distinct())
+    firsts = different.join(possible, ID, "left_semi").select(F.col("first.doc_id").alias("first_doc"), F.col("first.line_no").alias("first_line"), *ID)
+    # Rows may share a doc_id, or have none, so the place alone doesn't tell which line is meant.
+    same_place = F.col("doc_id").eqNullSafe(F.col("first_doc")) & (F.col("line_no") == F.col("first_line"))
+    same_line = (_hashes("line")["id"] == F.col("id")) & (_hashes("line")["id2"] == F.col("id2"))
+    texts = reliable_checkpoint(corpus_lines(docs).join(firsts, same_place & same_line).select(*ID, _place().alias("first"), "line").distinct())
 
     deleted = texts.select(F.struct("first", *ID).alias("own"), F.inline(_variants(F.col("line"))))
     whole = F.col("place") == 0
@@ -110,9 +117,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     comes last.  Columns other than ``doc_id`` and ``text`` are not read.  An
     empty table gives no rows.
     """
-    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "line_no")
-    lines = _identified(corpus_lines(docs)).select(
-        "doc_id", "line_no", place.alias("place"), F.col("line").isNull().alias("blank"), *ID, _halves(F.col("line")).alias("halves")
+    lines = corpus_lines(docs).withColumns(_hashes("line")).select(
+        "doc_id", "line_no", _place().alias("place"), F.col("line").isNull().alias("blank"), *ID, _halves(F.col("line")).alias("halves")
     )
     different = reliable_checkpoint(
         lines.filter("NOT blank").groupBy(*ID).agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("times"), F.first("halves").alias("halves"))

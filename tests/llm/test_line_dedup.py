@@ -56,3 +56,12 @@ def test_repeated_rows_and_empty_table(spark):
     assert line_dedup.repeated_lines(spark.createDataFrame([], schema)).count() == 0
     docs = spark.createDataFrame([(1, "one line\nother"), (1, "one line\nother"), (None, "one line"), (None, None)], schema)
     assert {r.doc_id: (r.n_lines, r.dropped) for r in line_dedup.repeated_lines(docs).collect()} == {1: (2, []), None: (1, [0])}
+
+
+def test_near_repeats_in_rows_that_share_an_id_or_have_none(spark):
+    """Both rows of document 1 have a line 3, and the one of the second row is line 0 of the first."""
+    one, other = "a line that is long enough for edits", "quite another line, also long enough"
+    rows = [(1, f"{one}\n\n\n{other}"), (1, f"\n\n\n{one}"), (2, f"{one}!\n{other}!")]
+    rows += [(None, "only in rows without an id, 1\nonly in rows without an id, 2")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.dropped for r in line_dedup.repeated_lines(docs).collect()} == {1: [3], 2: [0, 1], None: [1]}
