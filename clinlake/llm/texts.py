@@ -22,3 +22,9 @@ def word_count(text: Column) -> Column:
 def crc32_of_id(doc_id: Column) -> Column:
     """CRC-32 of an id written as text; the fixed key by which rows are held out of training."""
     return F.crc32(doc_id.cast("string"))
+
+
+def lower_ascii(text: Column) -> Column:
+    """The text with A to Z in lower case and every other letter as it is."""
+    capitals = "".join(map(chr, range(ord("A"), ord("Z") + 1)))
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, capitals, capitals.lower()))
