@@ -17,6 +17,7 @@ from clinlake.llm import (
     quality,
     simhash_dedup,
     token_counts,
+    toxicity,
     warc,
 )
 from clinlake.llm.texts import crc32_of_id
@@ -81,6 +82,14 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return quality.score_documents(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document, learned from four fifths of the labels."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    held_out = crc32_of_id(F.col("doc_id")) % 5 == 0
+    model = toxicity.train(docs, labels.filter(~held_out))
+    return toxicity.score_documents(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint of every document and the component of near copies it belongs to."""
     return simhash_dedup.near_duplicates(read_table(spark, root, "documents"))
