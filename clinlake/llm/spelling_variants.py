@@ -17,25 +17,33 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake.llm.texts import filled, lower_ascii
-from clinlake.session import reliable_checkpoint
+from clinlake.session import new_run_dir
 
 LETTERS = r"[A-Za-zÀ-ÿ]"
-END = "$"
+#: What ends a path, forwards and backwards.
+ENDS = "$#"
 LEAST_LETTERS = 7
 LEAST_COUNT = 2
 DOMINANCE = 10
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """The rows, written to the shared work folder and read again."""
+    folder = new_run_dir(rows.sparkSession, "words")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def count_words(docs: DataFrame, least_letters: int = LEAST_LETTERS, least_count: int = LEAST_COUNT) -> DataFrame:
     """``word`` and ``n`` of all runs of Latin letters that are long and frequent enough; only ASCII capitals are lowered."""
     runs = docs.select(F.explode(F.regexp_extract_all(filled(F.col("text")), F.lit(f"{LETTERS}{{{least_letters},}}"), F.lit(0))).alias("run"))
-    spelled = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n"))
-    return spelled.groupBy(lower_ascii(F.col("run")).alias("word")).agg(F.sum("n").alias("n")).filter(F.col("n") >= least_count)
+    return runs.groupBy(lower_ascii(F.col("run")).alias("word")).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least_count)
 
 
 def _path_nodes(words: DataFrame) -> DataFrame:
@@ -43,91 +51,92 @@ def _path_nodes(words: DataFrame) -> DataFrame:
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths, owner, depths, nodes, letters = [], [], [], [], []
+            paths, owners, depths, nodes = [], [], [], []
             for word in batch["word"].to_pylist():
                 half = len(word) // 2
-                for backwards, path in enumerate((word, word[::-1])):
-                    node = xxhash.xxh64(path[:half].encode(), backwards)
+                for side, (path, start) in enumerate(((word, half), (word[::-1], len(word) - half))):
+                    node = xxhash.xxh64(path[:start].encode(), side)
                     nodes.append(node.intdigest() - (1 << 63))
-                    for letter in path[half:]:
+                    for letter in path[start:]:
                         node.update(letter.encode())
                         nodes.append(node.intdigest() - (1 << 63))
-                    owner += [len(paths)] * (len(word) - half + 1)
-                    depths += range(half, len(word) + 1)
-                    letters += path[half:]
-                    letters.append(END)
-                    paths.append(path + END)
-            owners = pa.array(owner, pa.int64())
-            backwards = pa.array([place % 2 == 1 for place in owner], pa.bool_())
-            columns = [pa.array(paths, pa.string()).take(owners), backwards, pa.array(depths, pa.int64()), pa.array(nodes, pa.int64()), pa.array(letters, pa.string())]
-            yield pa.record_batch(columns, ["path", "backwards", "depth", "node", "letter"])
+                    owners += [len(paths)] * (len(word) - start + 1)
+                    depths += range(start, len(word) + 1)
+                    paths.append(path + ENDS[side])
+            owner = pa.array(owners, pa.int64())
+            count = batch["n"].take(pc.divide(owner, 2))
+            columns = [pa.array(paths, pa.string()).take(owner), count, pa.array(depths, pa.int32()), pa.array(nodes, pa.int64())]
+            yield pa.record_batch(columns, ["path", "n", "depth", "node"])
 
-    spread = words.select("word").repartition(int(words.sparkSession.conf.get("spark.sql.shuffle.partitions")), "word")
-    return spread.mapInArrow(walk, "path string, backwards boolean, depth long, node long, letter string")
+    spread = words.select("word", "n").repartition(int(words.sparkSession.conf.get("spark.sql.shuffle.partitions")), "word")
+    return spread.mapInArrow(walk, "path string, n long, depth int, node long").withColumn("letter", _part("path", "depth", "1"))
 
 
 def _part(text: str, start: str, length: str) -> Column:
     """``length`` letters of a text from ``start`` on, counted from 0."""
-    return F.expr(f"substring({text}, int({start}) + 1, int({length}))")
+    return F.expr(f"substring({text}, {start} + 1, {length})")
 
 
 def _word(path: str) -> Column:
     """The word that a path through one of the tries spells."""
     spelled = F.expr(f"substring({path}, 1, length({path}) - 1)")
-    return F.when(F.col("backwards"), F.reverse(spelled)).otherwise(spelled)
+    return F.when(F.col(path).endswith(ENDS[1]), F.reverse(spelled)).otherwise(spelled)
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """All pairs ``word``, ``near`` of distinct words that one inserted, deleted or replaced letter turns into each other.
+    """All pairs of distinct ``words`` that one inserted, deleted or replaced letter turns into each other.
 
-    A replaced letter is followed from the word with the smaller letter, and an
+    Takes and returns counts too: ``word``, ``n``, ``near`` and ``near_n``.  A
+    replaced letter is followed from the word with the smaller letter, and an
     extra one from the longer word; the pairs are then turned round as well.
     """
-    nodes = reliable_checkpoint(_path_nodes(words))
+    nodes = _path_nodes(words)
     forks = nodes.groupBy("node").agg(F.min("letter").alias("low"), F.max("letter").alias("high")).filter("low <> high")
-    onward = Window.partitionBy("path", "backwards").orderBy("depth")
-    stations = reliable_checkpoint(
+    onward = Window.partitionBy("path").orderBy("depth")
+    stations = _stored(
         nodes.join(forks, "node", "left_semi")
         .withColumn("child", F.lead("node").over(onward))
         .withColumn("until", F.coalesce(F.lead("depth").over(onward), F.length("path")))
     )
-    edges = reliable_checkpoint(
-        stations.withColumn("label", _part("path", "depth", "until - depth"))
-        .groupBy("node", "letter")
-        .agg(F.first("label").alias("label"), F.first("child").alias("child"), F.first("path").alias("reached"))
+    at_end = F.col("child").isNull()
+    edges = _stored(
+        stations.groupBy("node", "letter")
+        .agg(F.first(F.struct(_part("path", "depth", "until - depth").alias("label"), "child", F.when(at_end, F.col("path")).alias("reached"), F.col("n").alias("reached_n"))).alias("edge"))
+        .select("node", "letter", "edge.*")
     )
-    editable = stations.filter(F.col("letter") != END).select("path", "backwards", "depth", "node", F.col("letter").alias("own"))
-    replaced = (
+    editable = stations.filter(~F.col("letter").isin(*ENDS)).select("path", "n", "depth", "node", F.col("letter").alias("own"))
+    replaced = (F.col("letter") > F.col("own")) & (_part("path", "depth + 1", "length(label) - 1") == F.expr("substring(label, 2)"))
+    deleted = (_part("path", "depth + 1", "1") != F.col("own")) & (_part("path", "depth + 1", "length(label)") == F.col("label"))
+    moved = [F.col("child").alias("node"), "reached", "reached_n"]
+    ways = F.array(F.when(replaced, F.expr("depth + length(label)")), F.when(deleted, F.expr("depth + 1 + length(label)")))
+    frontier = _stored(
         editable.join(edges, "node")
-        .filter(F.col("letter") > F.col("own"))
-        .filter(_part("path", "depth + 1", "length(label) - 1") == F.expr("substring(label, 2)"))
-        .select("path", "backwards", F.expr("depth + length(label)").alias("at"), F.col("child").alias("node"), "reached")
-    )
-    deleted = editable.filter(_part("path", "depth + 1", "1") != F.col("own")).select(
-        "path", "backwards", F.expr("depth + 1").alias("at"), "node", F.lit(None).cast("string").alias("reached")
+        .filter(replaced | deleted)
+        .withColumn("at", F.explode(ways))
+        .filter("at IS NOT NULL")
+        .select("path", "n", "at", *moved)
     )
-    frontier = reliable_checkpoint(replaced.unionByName(deleted))
     found = []
     while not frontier.isEmpty():
-        found.append(frontier.filter("node IS NULL").select(_word("path").alias("word"), _word("reached").alias("near")))
-        states = frontier.filter("node IS NOT NULL").drop("reached").withColumn("letter", _part("path", "at", "1"))
-        frontier = reliable_checkpoint(
+        found.append(frontier.filter("node IS NULL").select(_word("path").alias("word"), "n", _word("reached").alias("near"), F.col("reached_n").alias("near_n")))
+        states = frontier.filter("node IS NOT NULL").select("path", "n", "at", "node", _part("path", "at", "1").alias("letter"))
+        frontier = _stored(
             states.join(edges, ["node", "letter"])
             .filter(_part("path", "at", "length(label)") == F.col("label"))
-            .select("path", "backwards", F.expr("at + length(label)").alias("at"), F.col("child").alias("node"), "reached")
+            .select("path", "n", F.expr("at + length(label)").alias("at"), *moved)
         )
     if not found:
-        return words.select("word", F.col("word").alias("near")).limit(0)
-    pairs = reduce(DataFrame.unionByName, found)
-    return pairs.unionByName(pairs.select(F.col("near").alias("word"), F.col("word").alias("near"))).distinct()
+        return words.select("word", "n", F.col("word").alias("near"), F.col("n").alias("near_n")).limit(0)
+    pairs = reduce(DataFrame.unionByName, found).distinct()
+    return pairs.unionByName(pairs.toDF("near", "near_n", "word", "n"))
 
 
 def _last_forms(forms: DataFrame) -> DataFrame:
     """``word`` and ``root``, the end of its chain of forms; each pass doubles the steps taken."""
-    reached = reliable_checkpoint(forms.select("word", F.col("form").alias("root")))
+    reached = _stored(forms.select("word", F.col("form").alias("root")))
     while True:
         further = reached.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        stepped = reliable_checkpoint(reached.join(further, "root", "left"))
+        stepped = _stored(reached.join(further, "root", "left"))
         reached = stepped.select("word", F.coalesce("next", "root").alias("root"))
         if stepped.filter("next IS NOT NULL").isEmpty():
             return reached
@@ -147,16 +156,14 @@ def spelling_variants(
     NULL and empty texts hold no words.  A repeated row counts again.  Tables
     without words give no rows.  Only ``text`` is read.
     """
-    words = reliable_checkpoint(count_words(docs, least_letters, least_count))
-    sizes = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"))
+    words = _stored(count_words(docs, least_letters, least_count))
     best = (
         near_words(words)
-        .join(sizes, "near")
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("rank"), "near")).alias("best"))
     )
     dominant = F.col("best.rank") <= -dominance * F.col("n")
-    formed = reliable_checkpoint(
+    formed = _stored(
         words.join(best, "word", "left").select(
             "word",
             "n",

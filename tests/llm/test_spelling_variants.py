@@ -42,10 +42,10 @@ def spelled() -> dict[str, int]:
 
 
 def test_near_words_equal_all_pairs(spark, spelled):
-    words = spark.createDataFrame([(w,) for w in spelled], "word string")
+    words = spark.createDataFrame(list(spelled.items()), "word string, n long")
     found = [tuple(row) for row in near_words(words).collect()]
     assert len(found) == len(set(found))
-    assert set(found) == {(a, b) for a in spelled for b in spelled if one_edit_apart(a, b)}
+    assert set(found) == {(a, spelled[a], b, spelled[b]) for a in spelled for b in spelled if one_edit_apart(a, b)}
 
 
 def test_variants_equal_all_pairs(spark, spelled):
