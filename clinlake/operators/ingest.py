@@ -20,13 +20,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NullType, StringType, StructField, StructType
 
-from clinlake.schemas import ddl_to_struct, resource_schema, type_ddl
+from clinlake.schemas import AUDIT_COLUMNS, ddl_to_struct, resource_schema, type_ddl
 from clinlake.sources.export_lines import LINE_KEY
 
 # Type names of a variant schema and the Bronze type they are stored as:
 # every JSON number is a double, so batches that write integers and batches
 # that write decimals share one column type; mixed values are kept as text.
 _NUMERIC = r"(?:BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(\d+,\s*\d+\))"
+#: Columns of Bronze rows that don't come from the record itself.
+ADDED_COLUMNS = (*AUDIT_COLUMNS, "_line_number", "_unfitted", "_line")
+
+#: A JSON number that a variant would round: an exponent, or more digits than a decimal holds.
+ROUNDED_NUMBER = r"[:\[,]\s*-?(?:[0-9.]+[eE]|[0-9.]{38,})"
+
 _TYPE_POSITION = r"(?:(?<=^)|(?<=: )|(?<=<))"
 
 
@@ -67,6 +73,22 @@ def widen(declared: DataType, seen: DataType | None) -> DataType:
     return declared
 
 
+def storable(schema: StructType, taken: tuple[str, ...] = ADDED_COLUMNS) -> StructType:
+    """``schema`` without fields that would clash with an earlier one, or with an added column, but for case."""
+    names, fields = {name.lower() for name in taken}, []
+    for field in schema.fields:
+        if field.name.lower() not in names:
+            names.add(field.name.lower())
+            fields.append(StructField(field.name, _storable_type(field.dataType), True))
+    return StructType(fields)
+
+
+def _storable_type(kind: DataType) -> DataType:
+    if isinstance(kind, ArrayType):
+        return ArrayType(_storable_type(kind.elementType), True)
+    return storable(kind, ()) if isinstance(kind, StructType) else kind
+
+
 def bronze_schemas(spark: SparkSession, classified: DataFrame) -> dict[str, StructType]:
     """Bronze schema per resource type: declared shape plus every field seen."""
     seen = (
@@ -87,38 +109,60 @@ def bronze_schemas(spark: SparkSession, classified: DataFrame) -> dict[str, Stru
 
 
 def bronze_rows(
-    classified: DataFrame, resource_type: str, schema: StructType, ingest_ts: dt.datetime, numbered: bool = False
+    classified: DataFrame, resource_type: str, schema: StructType, ingest_ts: dt.datetime, numbered: bool = False, whole: bool = False, texts: str | None = None
 ) -> DataFrame:
-    """Loaded lines of ``resource_type`` as Bronze rows with audit columns, the line number among them if ``numbered``."""
+    """Loaded lines of ``resource_type`` as Bronze rows with audit columns, the line number among them if ``numbered``.
+
+    ``texts`` names a map column with texts that replace fields of the same name.
+    If ``whole``, values that the typed columns don't give back are kept beside them, for ``restored_records``.
+    """
     parsed = classified.filter(F.col("loaded") & (F.col("resource_type") == F.lit(resource_type))).select(
-        F.try_variant_get("_record", "$", type_ddl(schema)).alias("_r"), "source_file", "line_number", "batch_id"
+        F.try_variant_get("_record", "$", type_ddl(schema)).alias("_r"), "source_file", "line_number", "batch_id", "line", "_record", *([texts] if texts else [])
     )
+
+    def value(name: str, kind: DataType) -> Column:
+        read = F.col("_r").getField(name)
+        return F.coalesce(F.col(texts)[name], read) if texts and isinstance(kind, StringType) else read
+
     return parsed.select(
-        *[F.col("_r").getField(f.name).alias(f.name) for f in schema.fields],
+        *[value(f.name, f.dataType).alias(f.name) for f in schema.fields],
         F.lit(ingest_ts).cast("timestamp").alias("_ingest_timestamp"),
         F.col("source_file").alias("_source_file"),
         F.lit(resource_type).alias("_resource_type"),
         F.col("batch_id").alias("_batch_id"),
         *([F.col("line_number").alias("_line_number")] if numbered else []),
+        *([_unfitted("_record", "_r").alias("_unfitted"), F.col("line").alias("_line")] if whole else []),
     )
 
 
+def _fields_of(value: str) -> str:
+    """SQL for the top-level fields of a variant, by name."""
+    return f"try_variant_get({value}, '$', 'map<string, variant>')"
+
+
+def _unfitted(record: str, typed: str) -> Column:
+    """A variant of the top-level fields of a record that its typed form doesn't give back exactly; NULL if there are none."""
+    given_back = f"parse_json(to_json({typed}))"
+    differing = f"""map_filter({_fields_of(record)}, (name, value) ->
+        NOT is_variant_null(value) AND NOT to_json(value) <=> to_json({_fields_of(given_back)}[name]))"""
+    return F.expr(f"if(to_json({given_back}) <=> to_json({record}), NULL, to_variant_object({differing}))")
+
+
+def restored_records(rows: DataFrame) -> DataFrame:
+    """``whole`` Bronze rows with ``resource``, the record that each was read from, as JSON text."""
+    typed = F.struct(*[F.col(f"`{name}`") for name in rows.columns if name not in ADDED_COLUMNS])
+    fitting = f"map_filter({_fields_of('parse_json(_typed)')}, (name, value) -> NOT map_contains_key({_fields_of('_unfitted')}, name))"
+    merged = f"to_json(map_concat({fitting}, {_fields_of('_unfitted')}))"
+    return rows.withColumn("_typed", F.to_json(typed)).withColumn("resource", F.expr(f"coalesce(_line, if(_unfitted IS NULL, _typed, {merged}))")).drop("_typed")
+
+
 def for_landing(classified: DataFrame) -> DataFrame:
-    """The classified lines that landing keeps: the raw text only where the line is rejected.
+    """The classified lines that landing keeps: the raw text only where the line is rejected or has a number that is rounded.
 
     Loaded records are read from their parsed variant, so keeping the text of
     every line as well would double what landing holds.
     """
-    return classified.select(
-        "source_file",
-        "line_number",
-        "batch_id",
-        "resource_type",
-        "exported_at",
-        F.when(~F.col("loaded"), F.col("line")).alias("line"),
-        "_record",
-        "loaded",
-    )
+    return classified.withColumn("line", F.when(~F.col("loaded") | F.col("line").rlike(ROUNDED_NUMBER), F.col("line")))
 
 
 def rejected_lines(classified: DataFrame) -> DataFrame:

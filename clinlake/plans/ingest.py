@@ -4,19 +4,25 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType, StringType
 
 from clinlake.operators import ingest as ops
+from clinlake.plans.bronze_store import (
+    QUARANTINE_TABLE,
+    append_part,
+    read_appended,
+    read_if_stored,
+    restored_records,
+    stored_fields_by_type,
+)
 from clinlake.schemas import BRONZE_TABLE, resource_schema
 from clinlake.session import new_run_dir
 from clinlake.sources.export_lines import classify_lines, distinct_lines
 from clinlake.sources.tables import read_table, table_path, write_table
 
-QUARANTINE_TABLE = "rejected_lines"
 LEDGER_TABLE = "_loaded_batches"
 AUDIT_FIELDS = [
     StructField("_ingest_timestamp", TimestampType()),
@@ -54,10 +60,10 @@ def stored_fields(spark: SparkSession, path: str) -> StructType | None:
     return StructType([f for f in stored.fields if f.name not in added])
 
 
-def classified_once(spark: SparkSession, lines: DataFrame) -> DataFrame:
-    """The classified lines, parsed a single time and stored in the shared work folder for the writes that follow."""
+def stored_once(spark: SparkSession, classified: DataFrame) -> DataFrame:
+    """Classified lines, parsed a single time and stored in the shared work folder for the writes that follow."""
     stored = new_run_dir(spark, "classified_lines")
-    ops.for_landing(classify_lines(lines)).write.parquet(stored)
+    ops.for_landing(classified).write.parquet(stored)
     return spark.read.parquet(stored)
 
 
@@ -74,7 +80,7 @@ def land_bronze(
     table.  Returns rows written per table.
     """
     ingest_ts = ingest_ts or dt.datetime.now(tz=dt.timezone.utc)
-    classified = classified_once(spark, lines)
+    classified = stored_once(spark, classify_lines(lines))
     schemas = ops.bronze_schemas(spark, classified)
     written: dict[str, int] = {}
     for resource_type, table in BRONZE_TABLE.items():
@@ -140,11 +146,9 @@ def rewrite_with_merged_schema(spark: SparkSession, source: str, target: str) ->
     """
     written = {}
     for table in BRONZE_TABLE.values():
-        try:
-            rows = read_bronze(spark, source, table)
-        except AnalysisException:
-            continue
-        written[table] = write_table(rows, table_path(target, table))
+        rows = read_appended(spark, source, table)
+        if rows is not None:
+            written[table] = write_table(rows, table_path(target, table))
     return written
 
 
@@ -179,69 +183,40 @@ def append_batches(
     written: a run stopped midway goes on with the batch it was at and ends
     exactly as an uninterrupted run.  Returns the batch ids appended.
 
-    A field keeps the type it was first stored with; later values that don't
-    convert to it are NULL.
+    A field keeps the column type it was first stored with; values of another
+    type stand beside it, and ``restored_records`` gives every record back.
     """
     ingest_ts = ingest_ts or dt.datetime.now(tz=dt.timezone.utc)
     ledger_path = table_path(target, LEDGER_TABLE)
     batches = lines.groupBy("batch_id").agg(F.min("exported_at").alias("exported_at"))
-    try:
-        done = spark.read.parquet(ledger_path).select("batch_id")
-        batches = batches.join(done, "batch_id", "left_anti")
-    except AnalysisException:
-        pass
+    done = read_if_stored(spark, ledger_path)
+    if done is not None:
+        batches = batches.join(done.select("batch_id"), "batch_id", "left_anti")
     pending = batches.orderBy("exported_at", "batch_id").collect()[:max_batches]
-    stored = {kind: stored_fields(spark, table_path(target, table)) for kind, table in BRONZE_TABLE.items()} if pending else {}
+    fields = stored_fields_by_type(spark, target) if pending else {}
     for batch_id, exported_at in pending:
-        _append_batch(spark, lines.filter(F.col("batch_id") == batch_id), target, stored, ingest_ts)
+        batch = distinct_lines(lines.filter(F.col("batch_id") == batch_id))
+        append_part(spark, batch, target, fields, ingest_ts, F.col("_batch_id"))
         entry = spark.createDataFrame([(batch_id, exported_at, ingest_ts)], "batch_id string, exported_at timestamp, loaded_at timestamp")
         entry.coalesce(1).write.mode("append").parquet(ledger_path)
     return [batch_id for batch_id, _ in pending]
 
 
-def _append_batch(
-    spark: SparkSession, lines: DataFrame, target: str, stored: dict[str, StructType | None], ingest_ts: dt.datetime
-) -> None:
-    """Write one batch to its partitions; ``stored`` holds the fields of each type's table and is widened."""
-    classified = ops.for_landing(classify_lines(distinct_lines(lines))).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        parts = {}
-        for kind, schema in ops.bronze_schemas(spark, classified).items():
-            stored[kind] = ops.widen(stored[kind], schema) if stored.get(kind) else schema
-            parts[BRONZE_TABLE[kind]] = ops.bronze_rows(classified, kind, stored[kind], ingest_ts)
-        parts[QUARANTINE_TABLE] = ops.rejected_lines(classified).withColumn("_batch_id", F.col("batch_id"))
-        for table, rows in parts.items():
-            part = rows.withColumn("_batch_part", F.col("_batch_id"))
-            part = part.drop("_batch_id") if table == QUARANTINE_TABLE else part
-            part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_batch_part").parquet(table_path(target, table))
-    finally:
-        classified.unpersist()
-
-
-def read_bronze(spark: SparkSession, target: str, table: str) -> DataFrame:
-    """A Bronze table written by ``append_batches``, fields of all batches merged."""
-    df = spark.read.option("mergeSchema", "true").parquet(table_path(target, table))
-    return df.drop("_batch_part")
+def landed_lines(spark: SparkSession, target: str) -> DataFrame:
+    """Batch, resource type and outcome (``ok``) of every line in an appended Bronze store."""
+    counted = spark.createDataFrame([], "batch_id string, resource_type string, ok boolean")
+    for table in BRONZE_TABLE.values():
+        rows = read_appended(spark, target, table)
+        if rows is not None:
+            counted = counted.unionByName(rows.select(F.col("_batch_id").alias("batch_id"), F.col("_resource_type").alias("resource_type"), F.lit(True).alias("ok")))
+    rejected = read_appended(spark, target, QUARANTINE_TABLE)
+    return counted if rejected is None else counted.unionByName(rejected.select("batch_id", "resource_type", F.lit(False).alias("ok")))
 
 
 def _append_report(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
-    counted = None
-    for table in BRONZE_TABLE.values():
-        try:
-            part = read_bronze(spark, target, table).select(
-                F.col("_batch_id").alias("batch_id"), F.col("_resource_type").alias("resource_type"), F.lit(True).alias("ok")
-            )
-        except AnalysisException:
-            continue
-        counted = part if counted is None else counted.unionByName(part)
-    try:
-        rejected = read_bronze(spark, target, QUARANTINE_TABLE).select("batch_id", "resource_type", F.lit(False).alias("ok"))
-        counted = rejected if counted is None else counted.unionByName(rejected)
-    except AnalysisException:
-        pass
     present = lines.groupBy("batch_id", "resource_type").agg(F.min("exported_at").alias("exported_at"))
     done = spark.read.parquet(table_path(target, LEDGER_TABLE)).select("batch_id").distinct()
-    counts = counted.groupBy("batch_id", "resource_type").agg(
+    counts = landed_lines(spark, target).groupBy("batch_id", "resource_type").agg(
         F.count_if("ok").alias("loaded"), F.count_if(~F.col("ok")).alias("rejected")
     )
     return (
@@ -270,6 +245,22 @@ def incremental_ingest(
     return _append_report(spark, lines, target)
 
 
+def bronze_record_restore(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Append the lines of plain NDJSON files to Bronze, a file at a time, and give every record back as it was received."""
+    target = target or new_run_dir(spark, "bronze_restore")
+    table = read_table(spark, root, "ndjson_file_line")
+    lines = table.filter(~F.col("line").rlike("[\n\r]")).select(
+        F.col("file_name").alias("source_file"),
+        "line_number",
+        F.concat_ws("/", "resource_type", "file_name").alias("batch_id"),
+        "resource_type",
+        F.lit(None).cast("timestamp").alias("exported_at"),
+        "line",
+    )
+    append_batches(spark, lines, target)
+    return restored_records(spark, target).withColumnRenamed("source_file", "file_name")
+
+
 _NON_BLANK = r"NOT regexp_matches(line, '^\s*$')"
 _IS_OBJECT = "coalesce(CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END, false)"
 

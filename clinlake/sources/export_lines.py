@@ -8,9 +8,11 @@ An export line table has one row per line of a bulk-export file:
 from __future__ import annotations
 
 import datetime as dt
+import json
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinlake.session import new_run_dir
@@ -18,6 +20,9 @@ from clinlake.session import new_run_dir
 # A line that is empty or only white space carries no record.
 BLANK_LINE_PATTERN = r"^\s*$"
 
+# The same for files in which only spaces and tabs count as white space.
+SPACES_AND_TABS_PATTERN = r"^[ \t]*$"
+
 # Closes the array in which a line is parsed; no export has a value of this text.
 LINE_END = "_end_of_export_line"
 
@@ -66,7 +71,7 @@ def read_ndjson_files(
     )
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, blank: str = BLANK_LINE_PATTERN) -> DataFrame:
     """Non-blank lines with ``_record`` (the parsed JSON as a variant) and ``loaded``.
 
     ``loaded`` is true when the line is a single JSON object and nothing else but
@@ -84,7 +89,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     record = F.when(whole & ended, F.try_variant_get("_wrapped", "$[0]", "variant"))
     is_object = F.coalesce(F.schema_of_variant(F.col("_record")).startswith("OBJECT<"), F.lit(False))
     return (
-        lines.filter(~F.col("line").rlike(BLANK_LINE_PATTERN))
+        lines.filter(~F.col("line").rlike(blank))
         .withColumn("_wrapped", wrapped)
         .withColumn("_record", record)
         .drop("_wrapped")
@@ -92,6 +97,27 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+class _AsWritten(str):
+    """The text of a JSON number."""
+
+
+def numbers_as_written(line: Column, keys: list[str]) -> Column:
+    """The numbers that a JSON object holds under ``keys``, as a map to their text, digit by digit; NULL for a NULL line.
+
+    Spark's JSON functions drop trailing zeros and round long numbers, so the few lines that need this are parsed in Python.
+    """
+
+    @F.arrow_udf("map<string, string>")
+    def found(lines: pa.Array) -> pa.Array:
+        out = []
+        for text in lines.to_pylist():
+            record = {} if text is None else json.loads(text, parse_int=_AsWritten, parse_float=_AsWritten, strict=False)
+            out.append([(key, str(record[key])) for key in keys if isinstance(record.get(key), _AsWritten)])
+        return pa.array(out, pa.map_(pa.string(), pa.string()))
+
+    return found(line)
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (source_file, line_number): a re-delivered line counts once."""
     return lines.dropDuplicates(LINE_KEY)

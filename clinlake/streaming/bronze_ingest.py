@@ -4,7 +4,7 @@ The export line table is read as a file stream.  A (source_file, line_number)
 already seen is dropped by a streaming de-duplication held in the state store,
 so a replayed delivery adds nothing.  Each micro-batch is classified and
 written to the Bronze table of each resource type and to the quarantine table
-under its micro-batch id; a replayed micro-batch overwrites its own output.
+in a partition of its own; a replayed micro-batch overwrites its own output.
 
 Without ``replay_horizon`` every key seen is remembered (exact, with state
 growing with the lines; use the RocksDB state store provider at scale).  With
@@ -17,15 +17,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.operators import ingest as ops
-from clinlake.plans.ingest import INCREMENTAL_INGEST_SQL
-from clinlake.schemas import BRONZE_TABLE
+from clinlake.plans.bronze_store import append_part, stored_fields_by_type
+from clinlake.plans.ingest import INCREMENTAL_INGEST_SQL, landed_lines
 from clinlake.session import new_run_dir
-from clinlake.sources.export_lines import LINE_KEY, classify_lines
+from clinlake.sources.export_lines import LINE_KEY
 from clinlake.streaming.common import file_stream, read_epochs, run_available, write_epoch
 
 _SEEN_SCHEMA = "batch_id string, resource_type string, exported_at timestamp"
@@ -34,17 +32,15 @@ _SEEN_SCHEMA = "batch_id string, resource_type string, exported_at timestamp"
 LANDED_COUNTS_SQL = INCREMENTAL_INGEST_SQL
 
 
-def land_micro_batch(spark: SparkSession, lines: DataFrame, state: str, epoch: int, ingest_ts: dt.datetime) -> None:
-    classified = ops.for_landing(classify_lines(lines)).persist(StorageLevel.MEMORY_AND_DISK)
+def land_micro_batch(spark: SparkSession, lines: DataFrame, state: str, target: str, epoch: int, ingest_ts: dt.datetime) -> None:
+    part = F.lit(f"stream {state.rstrip('/').rpartition('/')[2]} {epoch}")
+    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for resource_type, schema in ops.bronze_schemas(spark, classified).items():
-            rows = ops.bronze_rows(classified, resource_type, schema, ingest_ts)
-            write_epoch(rows, f"{state}/bronze/{BRONZE_TABLE[resource_type]}", epoch)
-        write_epoch(ops.rejected_lines(classified), f"{state}/quarantine", epoch)
+        append_part(spark, lines, target, stored_fields_by_type(spark, target), ingest_ts, part)
         seen = lines.groupBy("batch_id", "resource_type").agg(F.min("exported_at").alias("exported_at"))
         write_epoch(seen, f"{state}/seen", epoch)
     finally:
-        classified.unpersist()
+        lines.unpersist()
 
 
 def start_bronze_stream(
@@ -53,7 +49,10 @@ def start_bronze_stream(
     state: str,
     max_files_per_trigger: int | None = None,
     replay_horizon: str | None = None,
+    target: str | None = None,
 ) -> None:
+    """Append arriving lines to the Bronze store ``target``, which batch appends may write to as well (by default one under ``state``)."""
+    target = target or f"{state}/bronze"
     lines = file_stream(spark, lines_path, max_files_per_trigger)
     if replay_horizon:
         fresh = lines.withWatermark("exported_at", replay_horizon).dropDuplicatesWithinWatermark(LINE_KEY)
@@ -62,7 +61,7 @@ def start_bronze_stream(
     run_available(
         lambda: fresh.writeStream.outputMode("append")
         .option("checkpointLocation", f"{state}/_checkpoints/bronze")
-        .foreachBatch(lambda df, epoch: land_micro_batch(spark, df, state, epoch, dt.datetime.now(tz=dt.timezone.utc)))
+        .foreachBatch(lambda df, epoch: land_micro_batch(spark, df, state, target, epoch, dt.datetime.now(tz=dt.timezone.utc)))
         .trigger(availableNow=True)
         .start()
     )
@@ -70,21 +69,7 @@ def start_bronze_stream(
 
 def landed_counts(spark: SparkSession, state: str) -> DataFrame:
     """Loaded and rejected lines per (batch_id, resource_type) over everything landed."""
-    parts = []
-    for table in BRONZE_TABLE.values():
-        try:
-            b = spark.read.option("mergeSchema", "true").parquet(f"{state}/bronze/{table}")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            continue
-        parts.append(b.select(F.col("_batch_id").alias("batch_id"), F.col("_resource_type").alias("resource_type"), F.lit(True).alias("ok")))
-    q = read_epochs(spark, f"{state}/quarantine", "source_file string, line_number long, batch_id string, resource_type string, line string")
-    parts.append(q.select("batch_id", "resource_type", F.lit(False).alias("ok")))
-    counted = parts[0]
-    for p in parts[1:]:
-        counted = counted.unionByName(p)
-    counts = counted.groupBy("batch_id", "resource_type").agg(
+    counts = landed_lines(spark, f"{state}/bronze").groupBy("batch_id", "resource_type").agg(
         F.count_if("ok").alias("loaded"), F.count_if(~F.col("ok")).alias("rejected")
     )
     seen = read_epochs(spark, f"{state}/seen", _SEEN_SCHEMA).groupBy("batch_id", "resource_type").agg(

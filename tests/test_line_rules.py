@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from clinlake.operators import ingest
 from clinlake.plans import incremental
-from clinlake.plans.ingest import append_batches, read_bronze
+from clinlake.plans.bronze_store import read_appended
+from clinlake.plans.ingest import append_batches
 from clinlake.schemas import resource_schema
 from clinlake.sources.export_lines import classify_lines
 
@@ -80,5 +81,5 @@ def test_a_field_first_seen_as_null_takes_its_type_from_a_later_batch(spark, tmp
     rows = [(f"f{i}", 1, f"b{i}", "Patient", dt.datetime(2025, 1, 1 + i), line) for i, line in enumerate(lines)]
     table, store = spark.createDataFrame(rows, SCHEMA), str(tmp_path / "store")
     assert [append_batches(spark, table, store, max_batches=1) for _ in lines] == [["b0"], ["b1"]]
-    stored = read_bronze(spark, store, "fhir_patient").orderBy("id").select("id", "score", "tags", "more.x.y").collect()
+    stored = read_appended(spark, store, "fhir_patient").orderBy("id").select("id", "score", "tags", "more.x.y").collect()
     assert [tuple(r) for r in stored] == [("a", None, None, None), ("b", 1.5, [2.0], True)]
