@@ -12,9 +12,8 @@ re-sent stay, and the previous owners of re-sent stays), over their whole
 timelines, and rewrites only the ``year_month`` partitions holding a changed
 row in either table; months whose rows all stay the same keep their files.  A month that loses all of its rows gets a marker row
 (a tombstone in the flagged table, a zero count in the mart) so that its
-partition is rewritten; readers skip the markers.  Re-applying a batch after a stop gives the same state,
-and the ledger is written last, so a restarted run resumes from the last
-applied batch.
+partition is rewritten; readers skip the markers.  Both tables change in one step, which is staged
+first and finished by the next run if this one stops; the ledger is written last.
 """
 
 from __future__ import annotations
@@ -27,6 +26,7 @@ from clinlake.functions.clinical import year_month
 from clinlake.operators import marts, silver
 from clinlake.operators.latest import latest_per_key
 from clinlake.session import new_run_dir, reliable_checkpoint
+from clinlake.sources.steps import finish_step, run_step
 from clinlake.sources.tables import read_table, table_path, write_table
 
 FLAGGED = "flagged_encounters"
@@ -41,7 +41,9 @@ MART_COLUMNS = [
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -73,8 +75,8 @@ def _in_months(df: DataFrame, months: DataFrame) -> DataFrame:
     return df.join(months, df["year_month"].eqNullSafe(months["_m"]), "left_semi")
 
 
-def apply_batch(spark: SparkSession, batch_bronze: DataFrame, state: str, days: int = 30) -> None:
-    """Fold one Bronze Encounter batch into the stored flagged encounters and mart."""
+def changed_months(spark: SparkSession, batch_bronze: DataFrame, state: str, days: int = 30) -> dict[str, tuple[DataFrame, str]]:
+    """The months of the flagged encounters and of the mart that one Bronze Encounter batch changes, with all their rows."""
     flagged_path = table_path(state, FLAGGED)
     # What several later steps read is written to the work folder first, which also keeps their plans short.
     batch = reliable_checkpoint(
@@ -121,8 +123,7 @@ def apply_batch(spark: SparkSession, batch_bronze: DataFrame, state: str, days:
                 F.lit(None).cast("double").alias("readmission_rate"),
             )
         )
-    write_table(changed, flagged_path, partition_by=["year_month"], dynamic_partitions=True)
-    write_table(summary.select(*MART_COLUMNS), table_path(state, MART), partition_by=["year_month"], dynamic_partitions=True)
+    return {FLAGGED: (changed, "year_month"), MART: (summary.select(*MART_COLUMNS), "year_month")}
 
 
 def pending_batches(spark: SparkSession, bronze: DataFrame, state: str) -> list[str]:
@@ -148,10 +149,12 @@ def apply_pending(
     initial load, or a run that fell behind); the state after the step is the
     state after its last batch.
     """
+    finish_step(spark, state)
     pending = pending_batches(spark, bronze, state)[:max_batches]
     for start in range(0, len(pending), batches_per_step):
         step = pending[start : start + batches_per_step]
-        apply_batch(spark, bronze.filter(F.col("_batch_id").isin(step)), state, days)
+        batch = bronze.filter(F.col("_batch_id").isin(step))
+        run_step(spark, state, " ".join(map(str, step)), lambda batch=batch: changed_months(spark, batch, state, days))
         ledger_rows = spark.createDataFrame([(b,) for b in step], "batch_id string")
         write_table(ledger_rows, table_path(state, LEDGER), mode="append")
     return pending

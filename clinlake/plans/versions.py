@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.operators import identity, privacy, silver, versions
 from clinlake.plans.silver import PATIENT_ROWS_SQL, SILVER_PATIENTS_SQL, _P, silver_patients_sql
 from clinlake.plans.sql_parts import desc_nulls_last
-from clinlake.session import new_run_dir, reliable_checkpoint
+from clinlake.session import new_run_dir
+from clinlake.sources.steps import finish_step, merge_by_key, read_merged
 from clinlake.sources.tables import read_table, write_table
 
 DEFAULT_SNAPSHOT_AS_OF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
@@ -40,23 +41,22 @@ def patient_upsert(
 ) -> DataFrame:
     """Merge the versions that arrived from ``cutoff`` on into the stored dimension.
 
-    ``store`` holds the dimension; where there is none yet (or no ``store`` is
-    given), it begins with the patients as of before ``cutoff``.  The merged rows
-    replace the stored ones and are returned.  The stored table keeps each row's
-    ingest time, so merging the same changes again changes nothing.  The merged
-    rows are complete in the checkpoint folder before the table is overwritten.
+    ``store`` holds the dimension, dealt into hash buckets by patient; where there
+    is none yet (or no ``store`` is given), it begins with the patients as of before
+    ``cutoff``.  Only buckets with a changed patient are rewritten.  The stored table
+    keeps each row's ingest time, so merging the same changes again changes
+    nothing, and a run that stopped anywhere can be repeated.
     """
     before, after = versions.split_at(_bronze(spark, root), cutoff)
     store = store or new_run_dir(spark, "patient_dimension")
-    try:
-        target = spark.read.parquet(store)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        target = _current_versions(before)
-    merged = versions.upsert(target, _current_versions(after), "patient_id", version_column="_ingest_timestamp")
-    write_table(reliable_checkpoint(merged), store)
-    return spark.read.parquet(store).select(*silver.PATIENT_COLUMNS)
+
+    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return versions.upsert(stored, changes, "patient_id", version_column="_ingest_timestamp")
+
+    if finish_step(spark, store) is None:
+        merge_by_key(spark, store, "patients", _current_versions(before), "patient_id", merge, "first load")
+    merge_by_key(spark, store, "patients", _current_versions(after), "patient_id", merge, uuid.uuid4().hex)
+    return read_merged(spark, store, "patients").select(*silver.PATIENT_COLUMNS)
 
 
 def last_n_versions(spark: SparkSession, root: str, n: int = 3) -> DataFrame:

@@ -70,7 +70,8 @@ def test_a_batch_applied_again_changes_nothing(spark, tmp_path):
     before = sorted(map(str, incremental.read_mart(spark, state).collect()))
     files = {f: f.stat().st_mtime_ns for f in (tmp_path / "state").rglob("year_month=*/*.parquet")}
     # As after a stop between the tables' write and the ledger's.
-    incremental.apply_batch(spark, bronze.filter(F.col("_batch_id") == "b2"), state)
+    again = bronze.filter(F.col("_batch_id") == "b2")
+    assert incremental.run_step(spark, state, "again", lambda: incremental.changed_months(spark, again, state))
     assert sorted(map(str, incremental.read_mart(spark, state).collect())) == before
     assert {f: f.stat().st_mtime_ns for f in (tmp_path / "state").rglob("year_month=*/*.parquet")} == files
 
