@@ -21,6 +21,7 @@ from clinlake.llm.texts import filled
 from clinlake.session import reliable_checkpoint
 
 LEAST_EDIT_CHARS = 20
+FILTER_WORDS = 1 << 19
 SEGMENT_CHARS = 64
 SEGMENTS = 64
 ID = ["id", "id2"]
@@ -78,16 +79,34 @@ def _variants(line: Column) -> Column:
     return F.concat(of_length(F.length(line), 0), of_length(F.length(line) - 1, 1))
 
 
+def _likely_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The lines of ``docs`` but for most of those whose hash isn't ``wanted``, dropped where they are read.
+
+    The filter is a set of bits, 64 in a row, with ``FILTER_WORDS`` rows at most
+    whatever the number of wanted lines; the more there are, the less it drops.
+    """
+
+    def word_and_bit(hashed: Column) -> tuple[Column, Column]:
+        return F.pmod(hashed, F.lit(FILTER_WORDS)).alias("word"), F.expr("shiftleft(1L, int(pmod(id2, 64)))").alias("bit")
+
+    bits = wanted.select(*word_and_bit(F.col("id"))).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    lines = corpus_lines(docs).filter("line IS NOT NULL")
+    hashed = lines.withColumns(_hashes("line")).select(*lines.columns, *word_and_bit(F.col("id")))
+    return hashed.join(F.broadcast(bits), "word").filter(F.col("bits").bitwiseAND(F.col("bit")) != 0).select(*lines.columns)
+
+
 def _near_pairs(different: DataFrame, docs: DataFrame) -> DataFrame:
     """Ids of lines that are one edit from an earlier one; ``different`` has one row per different line."""
     halves = different.select(*ID, F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("lines")).filter("lines > 1").select("half")
     possible = halves.join(shared, "half", "left_semi").select(*ID).distinct()
-    firsts = different.join(possible, ID, "left_semi").select(F.col("first.doc_id").alias("first_doc"), F.col("first.line_no").alias("first_line"), *ID)
+    firsts = reliable_checkpoint(
+        different.join(possible, ID, "left_semi").select(F.col("first.doc_id").alias("first_doc"), F.col("first.line_no").alias("first_line"), *ID)
+    )
     # Rows may share a doc_id, or have none, so the place alone doesn't tell which line is meant.
     same_place = F.col("doc_id").eqNullSafe(F.col("first_doc")) & (F.col("line_no") == F.col("first_line"))
     same_line = (_hashes("line")["id"] == F.col("id")) & (_hashes("line")["id2"] == F.col("id2"))
-    texts = reliable_checkpoint(corpus_lines(docs).join(firsts, same_place & same_line).select(*ID, _place().alias("first"), "line").distinct())
+    texts = reliable_checkpoint(_likely_lines(docs, firsts).join(firsts, same_place & same_line).select(*ID, _place().alias("first"), "line").distinct())
 
     deleted = texts.select(F.struct("first", *ID).alias("own"), F.inline(_variants(F.col("line"))))
     whole = F.col("place") == 0
