@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clinlake.operators import marts as ops
 from clinlake.operators import silver
+from clinlake.operators.asof import version_as_of
 from clinlake.operators.measurements import normalize_units
 from clinlake.operators.research import research_events
 from clinlake.operators.stays import measurements_by_stay
-from clinlake.operators.versions import ingested_by
+from clinlake.operators.versions import ingested_by, version_history
 from clinlake.plans.measurements import OBSERVATION_UNIT_NORMALIZATION_SQL
 from clinlake.plans.silver import DEDUP_OBSERVATIONS_SQL, SILVER_ENCOUNTERS_SQL, SILVER_PATIENTS_SQL
 from clinlake.plans.sql_parts import age_band, los_hours, utc_date, year_month
+from clinlake.plans.versions import PATIENT_VERSION_HISTORY_SQL
 from clinlake.sources.tables import read_table
 
 DEFAULT_AS_OF_DATE = dt.date(2026, 1, 1)
@@ -86,6 +88,14 @@ def encounters_with_patients(spark: SparkSession, root: str) -> DataFrame:
     return ops.encounters_with_patients(_encounters(spark, root), _patients(spark, root))
 
 
+def patient_version_at_admission(spark: SparkSession, root: str) -> DataFrame:
+    """Every stay with the demographics that were valid when it began."""
+    history = version_history(read_table(spark, root, "fhir_patient"))
+    demographics = history.select("patient_id", "valid_from", "last_name", "gender", "birth_date", "city", "state", "postal_code")
+    stays = _encounters(spark, root).select("encounter_id", "patient_id", "admit_ts")
+    return version_as_of(stays, demographics, "patient_id", "admit_ts", "valid_from")
+
+
 def encounter_volume_by_demographics(spark: SparkSession, root: str) -> DataFrame:
     """Encounters and distinct patients by year, age band at admission and gender."""
     return ops.encounter_volume_by_demographics(
@@ -394,3 +404,13 @@ def research_extract(spark: SparkSession, root: str, secret: bytes | None = None
     """
     observations = silver.dedup_observations(silver.silver_observations(read_table(spark, root, "fhir_observation")))
     return research_events(_patients(spark, root), _encounters(spark, root), observations, secret or secrets.token_bytes(32))
+
+PATIENT_VERSION_AT_ADMISSION_SQL = f"""
+WITH v AS ({PATIENT_VERSION_HISTORY_SQL}),
+firsts AS (SELECT patient_id, min(valid_from) AS first_from FROM v GROUP BY patient_id)
+SELECT e.encounter_id, e.patient_id, e.admit_ts, v.valid_from, v.last_name, v.gender, v.birth_date, v.city, v.state, v.postal_code
+FROM ({SILVER_ENCOUNTERS_SQL}) e
+LEFT JOIN firsts f ON f.patient_id = e.patient_id
+LEFT JOIN v ON v.patient_id = e.patient_id AND greatest(e.admit_ts, f.first_from) >= v.valid_from
+           AND (v.valid_to IS NULL OR greatest(e.admit_ts, f.first_from) < v.valid_to) AND e.admit_ts IS NOT NULL
+"""
