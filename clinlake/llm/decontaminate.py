@@ -1,18 +1,20 @@
 """Benchmark decontamination: documents that hold a passage of a benchmark.
 
 Texts are compared as lower-case words without ASCII punctuation.  Windows as
-long as a benchmark item slide over each document, and are compared with the
-item by their word shingles, with repeats counted.  No similar window is missed:
-one that is similar enough shares so many shingles with the item that any few
-of the item's shingles include a shared one.  So each item is looked up by its
-rarest shingles, and where a document has one of them, the shingles shared with
-the item are counted for every window around it.
+long as a benchmark item slide over each document, and each gets a SimHash
+fingerprint of its word shingles.  Items are indexed by the blocks of their own
+fingerprints: one that differs from a window's in ``MAX_BITS`` bits at most is
+within ``MAX_BITS // BLOCKS`` bits in at least one block, so looking up all
+blocks finds every item within the radius.  The windows found are then compared
+with the item shingle by shingle, with repeats counted.  A window without a
+shingle of any item of its length has similarity zero, and gets no fingerprint.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from functools import cached_property
+from itertools import combinations
 from math import ceil
 
 import numpy as np
@@ -25,10 +27,14 @@ from clinlake.llm.texts import filled
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
+#: Windows at the least similarity differ from their item in about 10 of 64 bits, and hardly ever in over 23.
+MAX_BITS = 23
+BLOCKS = 6
 ITEMS_PER_PASS = 4000
 SEPARATORS = W.byte_flags((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
 SIEVE_BITS = 20
 PAIRS_AT_ONCE = 1 << 20
+SHINGLES_AT_ONCE = 1 << 17
 MATCH = "array<struct<item: int, similarity: double, first_word: int, n_words: int>>"
 
 
@@ -42,6 +48,29 @@ def _shingles(words: W.Words, first: int, last: int, length: int) -> Counter:
     return Counter(tuple(own[i : i + length]) for i in range(max(len(own) - length, 0) + 1))
 
 
+def _fingerprints(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """SimHash of the ``size`` hashes from each of the ascending ``starts`` on: a bit is 1 if set in over half of them."""
+    prints = [np.zeros(0, np.uint64)]
+    taken = np.cumsum(np.minimum(np.diff(starts, prepend=starts[:1]), size))
+    for own in np.split(starts, np.flatnonzero(np.diff(taken // SHINGLES_AT_ONCE)) + 1):
+        # Hashes in no window are left out, and those in several are read once.
+        new = np.append(np.minimum(np.diff(own), size), size)
+        begin = np.cumsum(new) - new
+        rows = hashes[np.arange(new.sum()) + np.repeat(own - begin, new)]
+        bits = np.unpackbits(rows.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        running = np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(bits, axis=0, dtype=np.int32)])
+        majority = 2 * (running[begin + size] - running[begin]) > size
+        prints.append(np.packbits(majority, axis=1, bitorder="little").view(np.uint64)[:, 0])
+    return np.concatenate(prints)
+
+
+def _ranges(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers from each ``low`` up to its ``high``, and which range each is from."""
+    count = high - low
+    owner = np.repeat(np.arange(len(count)), count)
+    return np.arange(len(owner)) + (low - np.cumsum(count) + count)[owner], owner
+
+
 def _shared(hashes: np.ndarray, known: np.ndarray, times: np.ndarray, size: int) -> np.ndarray:
     """For every window of ``size`` hashes, how many it shares with ``known``, each at most as often as ``times`` says."""
     place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
@@ -66,48 +95,102 @@ def _spans(pair: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndar
 
 
 class BenchmarkIndex:
-    """Items by their rarest shingles."""
+    """Items by their shingles and by the blocks of their fingerprints."""
 
-    def __init__(self, texts: list[str], shingle_words: int, similarity: float):
-        self.texts, self.shingle_words, self.similarity = texts, shingle_words, similarity
+    def __init__(self, texts: list[str], shingle_words: int, similarity: float, max_bits: int = MAX_BITS):
+        self.texts, self.shingle_words, self.similarity, self.max_bits = texts, shingle_words, similarity, max_bits
 
     def __getstate__(self) -> dict:
-        return {k: self.__dict__[k] for k in ("texts", "shingle_words", "similarity")}
+        return {k: self.__dict__[k] for k in ("texts", "shingle_words", "similarity", "max_bits")}
 
     @cached_property
     def items(self) -> dict:
-        """Built once in each worker: the shingles of each item, and the lookup table."""
+        """Built once in each worker: shingles and fingerprints of the items, and the lookup tables.
+
+        Items of one length are a kind, and only windows of that length are compared with them.
+        """
         words = _split(pa.array(self.texts, pa.string()))
         hashes, first = W.shingle_hashes(words, self.shingle_words)
         length = np.diff(first)
-        owner = np.repeat(np.arange(len(length)), length)
-        _, kind, times = np.unique(hashes, return_inverse=True, return_counts=True)
-        rarest = np.lexsort((times[kind], owner))
-        # A similar window lacks fewer of the item's shingles than this, so it has one of them.
-        enough = length - np.ceil(self.similarity * length - 1e-9).astype(np.int64) + 1
-        rarest = rarest[np.arange(len(owner)) - first[owner] < enough[owner]]
-        seeds = np.unique(np.rec.fromarrays([hashes[rarest], owner[rarest]], names="hash,item"))
+        sizes, kind, members = np.unique(length, return_inverse=True, return_counts=True)
+        prints = np.zeros(len(length), np.uint64)
+        for size in sizes[sizes > 0]:
+            own = np.flatnonzero(length == size)
+            prints[own] = _fingerprints(hashes, first[own], int(size))
+        seeds = np.unique(np.rec.fromarrays([hashes, np.repeat(kind, length)], names="hash,kind"))
         sieve = np.zeros(1 << SIEVE_BITS, bool)
         sieve[seeds["hash"] >> np.uint64(64 - SIEVE_BITS)] = True
-        known = [np.unique(hashes[a:b], return_counts=True) for a, b in zip(first[:-1], first[1:])]
-        counts = [_shingles(words, a, b, self.shingle_words) for a, b in zip(words.first[:-1], words.first[1:])]
-        return {"length": length, "hash": seeds["hash"].copy(), "item": seeds["item"].copy(), "sieve": sieve, "known": known, "counts": counts}
+        return {
+            "length": length,
+            "sizes": sizes,
+            "members": members,
+            "prints": prints,
+            "blocks": self._blocks(prints, kind),
+            "hash": seeds["hash"].copy(),
+            "kind": seeds["kind"].copy(),
+            "sieve": sieve,
+            "known": [np.unique(hashes[a:b], return_counts=True) for a, b in zip(first[:-1], first[1:])],
+            "counts": [_shingles(words, a, b, self.shingle_words) for a, b in zip(words.first[:-1], words.first[1:])],
+        }
+
+    def _blocks(self, prints: np.ndarray, kind: np.ndarray) -> list[tuple[int, int, np.ndarray, np.ndarray]]:
+        """For each block its place and width, and the items near every value of it, sorted by kind and value."""
+        edges = np.linspace(0, 64, BLOCKS + 1).astype(int).tolist()
+        found = []
+        for low, high in zip(edges[:-1], edges[1:]):
+            masks = np.array([sum(1 << b for b in bits) for n in range(self.max_bits // BLOCKS + 1) for bits in combinations(range(high - low), n)])
+            keys = (self._block_keys(prints, kind, low, high - low)[:, None] ^ masks).ravel()
+            order = np.argsort(keys, kind="stable")
+            found.append((low, high - low, keys[order], (order // len(masks)).astype(np.int32)))
+        return found
+
+    @staticmethod
+    def _block_keys(prints: np.ndarray, kind: np.ndarray | int, low: int, width: int) -> np.ndarray:
+        return (prints >> np.uint64(low) & np.uint64((1 << width) - 1)).astype(np.int64) | np.int64(1 << width) * kind
+
+    def _within_radius(self, prints: np.ndarray, kind: int) -> tuple[np.ndarray, np.ndarray]:
+        """Windows and items of a kind whose fingerprints differ in ``max_bits`` bits at most; a pair may come more than once."""
+        windows, items = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+        for low, width, keys, owner in self.items["blocks"]:
+            own = self._block_keys(prints, kind, low, width)
+            place, window = _ranges(np.searchsorted(keys, own), np.searchsorted(keys, own, "right"))
+            near = np.bitwise_count(prints[window] ^ self.items["prints"][owner[place]]) <= self.max_bits
+            windows.append(window[near])
+            items.append(owner[place[near]])
+        return np.concatenate(windows), np.concatenate(items)
 
     def _candidates(self, hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Pairs of a text and an item with a rare shingle in common, as one number, and the first and last place of such a shingle."""
+        """Pairs of a text and an item with fingerprints within the radius, as one number, and the first and last such window."""
         index = self.items
         hits = np.flatnonzero(index["sieve"][hashes >> np.uint64(64 - SIEVE_BITS)])
         low, high = (np.searchsorted(index["hash"], hashes[hits], side) for side in ("left", "right"))
-        hits, low, count = hits[high > low], low[high > low], (high - low)[high > low]
         found = [(np.zeros(0, np.int64),) * 3]
-        for part in np.array_split(np.arange(len(hits)), count.sum() // PAIRS_AT_ONCE + 1):
-            times = count[part]
-            rank = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-            place = np.repeat(hits[part], times)
-            text = np.searchsorted(first, place, "right") - 1
-            found.append(_spans(text * len(self.texts) + index["item"][np.repeat(low[part], times) + rank], place, place))
+        for part in np.array_split(np.arange(len(hits)), (high - low).sum() // PAIRS_AT_ONCE + 1):
+            seed, hit = _ranges(low[part], high[part])
+            kind, place = index["kind"][seed], hits[part][hit]
+            order = np.argsort(kind, kind="stable")
+            for own in np.split(order, np.flatnonzero(np.diff(kind[order])) + 1):
+                if len(own):
+                    found += self._near_windows(hashes, first, place[own], int(kind[own[0]]))
         return _spans(*map(np.concatenate, zip(*found)))
 
+    def _near_windows(self, hashes: np.ndarray, first: np.ndarray, place: np.ndarray, kind: int) -> list[tuple]:
+        """Candidates among windows around the ascending ``place``; a text shorter than the items is one window."""
+        length, found = int(self.items["sizes"][kind]), []
+        text = np.searchsorted(first, place, "right") - 1
+        room = np.minimum(first[text + 1] - first[text], length)
+        for size in np.unique(room[room >= self.similarity * length - 1e-9]).tolist():
+            own, begins, ends = (x[room == size] for x in (place, first[text], first[text + 1]))
+            end = np.minimum(own, ends - size) + 1
+            begin = np.maximum(np.maximum(own - size + 1, begins), np.concatenate([[0], end[:-1]]))
+            starts, _ = _ranges(begin, end)
+            for part in np.array_split(starts, len(starts) * int(self.items["members"][kind]) // PAIRS_AT_ONCE + 1):
+                window, item = self._within_radius(_fingerprints(hashes, part, size), kind)
+                start = part[window]
+                pair = (np.searchsorted(first, start, "right") - 1) * len(self.texts) + item
+                found.append(_spans(pair, start, start))
+        return found
+
     def matches(self, texts: pa.Array) -> list[list[dict]]:
         """For each text, its best window for every item that is similar enough."""
         found: list[list[dict]] = [[] for _ in range(len(texts))]
@@ -121,11 +204,10 @@ class BenchmarkIndex:
         return found
 
     def _best_window(self, words, hashes, first, text, item, low, high) -> dict | None:
-        """The first of the most similar windows that hold a shingle from ``low`` to ``high``, if similar enough."""
+        """The first of the most similar windows from ``low`` to ``high``, if similar enough."""
         length = int(self.items["length"][item])
         size = min(length, int(first[text + 1] - first[text]))
-        low, high = max(low - size + 1, int(first[text])), min(high + size, int(first[text + 1]))
-        shared = _shared(hashes[low:high], *self.items["known"][item], size)
+        shared = _shared(hashes[low : high + size], *self.items["known"][item], size)
         bound = shared / (size + length - shared)
         near = np.flatnonzero(bound >= self.similarity)
         best = None
@@ -158,12 +240,14 @@ def contaminated_documents(
     benchmark: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     similarity: float = SIMILARITY,
+    max_bits: int = MAX_BITS,
     items_per_pass: int = ITEMS_PER_PASS,
 ) -> DataFrame:
     """One row for each document and benchmark item of which it holds a near copy.
 
     Returns ``doc_id``, ``item_id``, ``similarity`` (weighted Jaccard similarity of
-    the best window), and ``first_word`` and ``n_words`` of that window.  A longer
+    the best window), and ``first_word`` and ``n_words`` of that window.  Windows
+    are found if their fingerprint is within ``max_bits`` bits of the item's.  A longer
     benchmark is searched in passes of about ``items_per_pass`` items, which bounds
     what each worker holds.
 
@@ -181,7 +265,7 @@ def contaminated_documents(
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == part).collect()
         rows.sort(key=lambda r: (r.item_id is None, r.item_id, r.text))
         names = docs.sparkSession.createDataFrame([(i, r.item_id) for i, r in enumerate(rows)], f"item int, item_id {items.schema['item_id'].dataType.simpleString()}")
-        find = _finder(BenchmarkIndex([r.text for r in rows], shingle_words, similarity))
+        find = _finder(BenchmarkIndex([r.text for r in rows], shingle_words, similarity, max_bits))
         matches = texts.select("doc_id", F.inline(find("text"))) if rows else texts.select("doc_id").limit(0).selectExpr(
             "doc_id", "0 AS item", "0D AS similarity", "0 AS first_word", "0 AS n_words"
         )
