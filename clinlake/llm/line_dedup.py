@@ -7,9 +7,9 @@ variant are linked to the earliest one there.
 
 Variants are made for few lines only.  Equal lines are one entry before that.
 And as an edit leaves one half of a line as it was, lines that share neither
-half with another line of fitting length are set aside first.  A long line is
-cut in segments: all but the segment with the edit is hashed once, so the work
-grows with the length of a line, not its square.
+half with another line of fitting length are set aside first.  Lines are cut
+in segments of equal size, and what is before and after each one is hashed in
+one go, so the work grows with the length of a line, not its square.
 """
 
 from __future__ import annotations
@@ -17,13 +17,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinlake.llm.texts import filled
+from clinlake.llm.texts import filled, once, running_starts
 from clinlake.session import reliable_checkpoint
 
 LEAST_EDIT_CHARS = 20
 FILTER_WORDS = 1 << 19
 SEGMENT_CHARS = 64
-SEGMENTS = 64
+#: Keeps 40 bits of a segment's hash, so that the sum over a line's segments is a bigint.
+HASH_SHIFT = 24
 ID = ["id", "id2"]
 
 
@@ -54,29 +55,70 @@ def _halves(line: Column) -> Column:
     return F.when(size >= LEAST_EDIT_CHARS, F.array(*half_keys(size), *half_keys(size - 1)))
 
 
-def _variants(line: Column) -> Column:
-    """Structs of a hashed ``variant`` and the place of the deleted character, 0 for the line as it is."""
+def _segments(text: Column) -> Column:
+    """The text in pieces of ``SEGMENT_CHARS`` characters; the last may be shorter."""
+    return F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{SEGMENT_CHARS}}}"), F.lit(0))
 
-    def of_length(shorter: Column, extra: int) -> Column:
-        size = F.greatest(F.lit(SEGMENT_CHARS), F.ceil(shorter / SEGMENTS)).cast("int")
 
-        def segment(start: Column) -> Column:
-            length = F.least(size, shorter - start)
-            own = F.substring(line, start + 1, length + extra)
-            around = F.xxhash64(shorter, start, F.substring(line, F.lit(1), start), F.substring(line, start + length + extra + 1, shorter))
+def _cut(line: Column) -> Column:
+    """The segments of a line, as the longer and as the equally long one of two lines.
 
-            def without(place: Column, own: Column, around: Column) -> Column:
-                left = F.concat(F.substring(own, F.lit(1), place - 1), F.substring(own, place + 1, F.length(own)))
-                kept = F.when(place == 0, own).otherwise(left)
-                return F.struct(F.xxhash64(around, kept).alias("variant"), (F.when(place > 0, start + place).otherwise(0)).cast("int").alias("place"))
+    Structs of the segment's ``own`` text, a hash of everything ``around`` it, the
+    character it starts ``after``, and whether the line is the ``longer`` one.
+    """
+
+    def of_length(extra: int) -> Column:
+        size = F.length(line) - extra
+        # What follows an edit is one character further on in the longer line.
+        left, right = (_segments(F.substring(line, F.lit(1 + shift), size)) for shift in (0, extra))
+
+        def hashed(parts: Column) -> Column:
+            return F.transform(parts, lambda part, i: F.shiftrightunsigned(F.xxhash64(i, part), HASH_SHIFT))
+
+        def segment(s: Column, i: Column) -> Column:
+            own = F.concat(s["left"], F.right(s["right"], F.lit(1))) if extra else s["left"]
+            around = F.xxhash64(s["size"], i, s["before"], s["behind"])
+            return F.struct(own.alias("own"), around.alias("around"), (i * SEGMENT_CHARS).alias("after"), F.lit(bool(extra)).alias("longer"))
+
+        def cut(p: Column) -> Column:
+            before = once(hashed(p["left"]), running_starts)
+            behind = F.reverse(once(F.reverse(hashed(p["right"])), running_starts))
+            sizes = F.array_repeat(p["size"], F.size(p["left"]))
+            parts = {"left": p["left"], "right": p["right"], "before": before, "behind": behind, "size": sizes}
+            return F.transform(F.arrays_zip(*(part.alias(name) for name, part in parts.items())), segment)
+
+        return once(F.struct(left.alias("left"), right.alias("right"), size.alias("size")), cut)
+
+    return F.concat(of_length(0), of_length(1))
 
-            first = F.lit(0 if not extra else 1)
-            parts = F.array(F.struct(own.alias("own"), around.alias("around")))
-            return F.flatten(F.transform(parts, lambda p: F.transform(F.sequence(first, F.length(p["own"])), lambda i: without(i, p["own"], p["around"]))))
 
-        return F.flatten(F.transform(F.sequence(F.lit(0), shorter - 1, size), segment))
+def _variants() -> Column:
+    """Structs of a hashed ``variant`` of a segment and the place of the deleted character, 0 for the segment as it is."""
+
+    def without(place: Column) -> Column:
+        left = F.concat(F.substring("own", F.lit(1), place - 1), F.substring("own", place + 1, F.length("own")))
+        kept = F.when(place == 0, F.col("own")).otherwise(left)
+        return F.struct(F.xxhash64("around", kept).alias("variant"), F.when(place > 0, F.col("after") + place).otherwise(0).alias("place"))
+
+    return F.transform(F.sequence(F.col("longer").cast("int"), F.length("own")), without)
+
+
+def _one_edit_apart(line: Column, other: Column) -> Column:
+    """Whether one inserted, deleted or replaced character makes two different lines equal.
+
+    They are compared from their first different segment on: up to its end by edit distance, and then for equality.
+    """
+    same = F.zip_with(_segments(line), _segments(other), lambda a, b: a.eqNullSafe(b))
+    longer = F.length(line) - F.length(other)
+
+    def compare(start: Column) -> Column:
+        sizes = [SEGMENT_CHARS + F.greatest(more, F.lit(0)) for more in (longer, -longer)]
+        edited = (F.substring(text, start, size) for text, size in zip((line, other), sizes))
+        rest = [F.substring(text, start + size, F.length(text)) for text, size in zip((line, other), sizes)]
+        return F.levenshtein(*edited, 1).between(0, 1) & (rest[0] == rest[1])
 
-    return F.concat(of_length(F.length(line), 0), of_length(F.length(line) - 1, 1))
+    first = F.greatest(F.array_position(same, False).cast("int") - 1, F.lit(0))
+    return once(first * SEGMENT_CHARS + 1, compare)
 
 
 def _likely_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -108,19 +150,20 @@ def _near_pairs(different: DataFrame, docs: DataFrame) -> DataFrame:
     same_line = (_hashes("line")["id"] == F.col("id")) & (_hashes("line")["id2"] == F.col("id2"))
     texts = reliable_checkpoint(_likely_lines(docs, firsts).join(firsts, same_place & same_line).select(*ID, _place().alias("first"), "line").distinct())
 
-    deleted = texts.select(F.struct("first", *ID).alias("own"), F.inline(_variants(F.col("line"))))
+    deleted = texts.select(F.struct("first", *ID).alias("line_id"), F.inline(_cut(F.col("line"))))
+    deleted = deleted.select(F.col("line_id"), F.inline(_variants()))
     whole = F.col("place") == 0
     meeting = Window.partitionBy("variant")
-    earliest = F.when(whole, F.min("own").over(meeting)).otherwise(
-        F.least(F.min("own").over(Window.partitionBy("variant", "place")), F.min(F.when(whole, F.col("own"))).over(meeting))
+    earliest = F.when(whole, F.min("line_id").over(meeting)).otherwise(
+        F.least(F.min("line_id").over(Window.partitionBy("variant", "place")), F.min(F.when(whole, F.col("line_id"))).over(meeting))
     )
-    pairs = deleted.withColumn("earliest", earliest).filter("earliest < own").select("own", "earliest").distinct()
-    mine = pairs.select(F.col("own.id").alias("id"), F.col("own.id2").alias("id2"), "earliest")
+    pairs = deleted.withColumn("earliest", earliest).filter("earliest < line_id").select("line_id", "earliest").distinct()
+    mine = pairs.select(F.col("line_id.id").alias("id"), F.col("line_id.id2").alias("id2"), "earliest")
     with_line = mine.join(texts.select(*ID, "line"), ID).select(
         F.struct(*ID).alias("mine"), "line", F.col("earliest.id").alias("id"), F.col("earliest.id2").alias("id2")
     )
     other = texts.select(*ID, F.col("line").alias("other"))
-    verified = with_line.join(other, ID).filter(F.levenshtein("line", "other", 1).between(0, 1))
+    verified = with_line.join(other, ID).filter(_one_edit_apart(F.col("line"), F.col("other")))
     return verified.select("mine.*").distinct()
 
 

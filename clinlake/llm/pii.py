@@ -13,7 +13,6 @@ the start times 2**31, plus the end.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import GBTClassifier
@@ -21,7 +20,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinlake.llm.texts import filled
+from clinlake.llm.texts import filled, once, running_starts
 from clinlake.session import reliable_checkpoint
 
 KINDS = ("email", "ip", "card", "phone")
@@ -30,7 +29,6 @@ TREES = 10
 TREE_DEPTH = 3
 PRECISION = 0.95
 LEAST_CALIBRATION = 20
-BLOCK = 1000
 END_BITS = 31
 
 LOCAL = "[A-Za-z0-9._%+-]"
@@ -58,32 +56,6 @@ CUES = (
 )
 
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` worked out a single time, however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
-
-
-def running_starts(lengths: Column) -> Column:
-    """The sum of all lengths before each one; in blocks, so that long arrays aren't copied once per entry.
-
-    ``lengths`` should be a bound variable or a column, since it is read for each block.
-    """
-
-    def starts(values: Column, first: Column) -> Column:
-        begin = F.struct(first.alias("at"), F.array().cast("array<bigint>").alias("all"))
-        return F.aggregate(
-            values, begin, lambda s, v: F.struct((s["at"] + v).alias("at"), F.array_append(s["all"], s["at"]).alias("all")), lambda s: s["all"]
-        )
-
-    zero = F.lit(0).cast("bigint")
-    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(lengths) / BLOCK).cast("int")), lambda b: F.slice(lengths, b * BLOCK + 1, BLOCK))
-
-    def sums(own: Column) -> Column:
-        return F.transform(own, lambda block: F.aggregate(block, zero, lambda s, v: s + v))
-
-    return once(blocks, lambda own: F.flatten(F.zip_with(own, starts(sums(own), zero), starts)))
-
-
 def find_matches(text: Column, pattern: str, needed: str) -> Column:
     """All matches, leftmost first and without overlap, as structs of ``start``, ``end``, ``value`` and the text ``before``."""
     search = F.lit(rf"(?s)\G(.*?)({pattern})")

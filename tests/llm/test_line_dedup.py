@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 from clinlake.llm import line_dedup
 
@@ -65,3 +66,14 @@ def test_near_repeats_in_rows_that_share_an_id_or_have_none(spark):
     rows += [(None, "only in rows without an id, 1\nonly in rows without an id, 2")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert {r.doc_id: r.dropped for r in line_dedup.repeated_lines(docs).collect()} == {1: [3], 2: [0, 1], None: [1]}
+
+
+def test_long_lines_one_edit_apart(spark):
+    """Two lines of a million characters differ by one; shorter ones differ by one character, or by two."""
+    rng = random.Random(8)
+    longest, line = ("x" + "".join(rng.choices("abcdefgh é", k=n)) + "x" for n in (10**6, 20_000))
+    edits = [line[:9999] + "Z" + line[10_000:], line[:99] + "Z" + line[99:], line[:99] + "Z" + line[100:15_000] + "Z" + line[15_001:]]
+    docs = spark.createDataFrame(list(enumerate([longest, longest[:500_000] + longest[500_001:], line, *edits])), "doc_id long, text string")
+    began = time.monotonic()
+    assert {r.doc_id: r.dropped for r in line_dedup.repeated_lines(docs).collect()} == {0: [], 1: [0], 2: [], 3: [0], 4: [0], 5: []}
+    assert time.monotonic() - began < 120
