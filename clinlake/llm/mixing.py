@@ -74,8 +74,9 @@ def _key(source: Column) -> Column:
     return F.struct(source.isNull().alias("missing"), F.coalesce(source, F.lit("")).alias("name"))
 
 
-def _spot(doc_id: Column) -> Column:
-    return F.xxhash64(F.lit("mix"), doc_id).bitwiseAND(F.lit((1 << LEVEL_BITS * LEVELS) - 1))
+def _spot() -> Column:
+    """A document's place on the scale; the text tells apart rows that share an id or have none."""
+    return F.xxhash64(F.lit("mix"), "doc_id", "text").bitwiseAND(F.lit((1 << LEVEL_BITS * LEVELS) - 1))
 
 
 def _repeats() -> Column:
@@ -85,7 +86,7 @@ def _repeats() -> Column:
 def _planned(docs: DataFrame, weights: tuple[float, ...], share: float, most: int) -> tuple[DataFrame, DataFrame]:
     """The rows with ``key``, ``size`` and ``spot``, and one row per source with its target and threshold."""
     rows = reliable_checkpoint(
-        docs.select("doc_id", _key(F.col("source")).alias("key"), word_count(F.col("text")).alias("size"), _spot(F.col("doc_id")).alias("spot"))
+        docs.select("doc_id", _key(F.col("source")).alias("key"), word_count(F.col("text")).alias("size"), _spot().alias("spot"))
     )
     targets = reliable_checkpoint(
         source_targets(rows.groupBy("key").agg(F.sum("size").alias("source_size")), weights, share, most)
@@ -104,8 +105,8 @@ def mix_sources(
     by half of one document at most.
 
     A NULL source is a source of its own, the last; an empty source name is
-    another.  A NULL or empty text has size 0 and gives nothing.  Repeated rows
-    share one spot and are taken alike.  Columns other than ``doc_id``, ``text``
+    another.  A NULL or empty text has size 0 and gives nothing.  Rows with
+    equal id and text share one spot and are taken alike.  Columns other than ``doc_id``, ``text``
     and ``source`` are not read.  An empty table gives no rows.
     """
     rows, plan = _planned(docs, weights, share, most)
@@ -121,7 +122,7 @@ def mixed_documents(
     """
     _, plan = _planned(docs, weights, share, most)
     taken = docs.withColumn("_document", F.struct(*docs.columns)).select(
-        "_document", _key(F.col("source")).alias("key"), _spot(F.col("doc_id")).alias("spot")
+        "_document", _key(F.col("source")).alias("key"), _spot().alias("spot")
     )
     kept = [F.col("_document")[name].alias(name) for name in docs.columns if name != "repeats"]
     return taken.join(plan, "key").select(*kept, _repeats().alias("repeats")).filter("repeats > 0")
