@@ -54,7 +54,7 @@ def archive_records(pages: DataFrame, least_revisit_bytes: int = LEAST_REVISIT_B
         .filter("pages > 1")
         .select("payload_digest", "original")
     )
-    refers = F.when(F.col("page_id") != F.col("original"), F.col("original"))
+    refers = F.when(~F.col("page_id").eqNullSafe(F.col("original")), F.col("original"))
     return rows.join(reliable_checkpoint(shared), "payload_digest", "left").select(
         "page_id", "url", "html", "payload_bytes", "payload_digest", refers.alias("refers_to")
     )
@@ -191,8 +191,8 @@ def archive_pages(pages: DataFrame, folder: str) -> DataFrame:
 
     A NULL ``html`` is an empty payload and a NULL ``url`` an empty address.
     Repeated rows become a record each; those that share the smallest ``page_id``
-    of a payload are all responses.  A NULL ``page_id`` stays NULL and refers to
-    nothing.  Columns other than ``page_id``, ``url`` and ``html`` are not read.
+    of a payload are all responses.  A NULL ``page_id`` stays NULL; nothing refers
+    to it, and it refers to an equal payload as any other page does.  Columns other than ``page_id``, ``url`` and ``html`` are not read.
     An empty table writes no archive and gives no rows.
     """
     kind = pages.schema["page_id"].dataType
