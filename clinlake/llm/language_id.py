@@ -14,14 +14,14 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.llm import words as W
+from clinlake.llm.sampling import hashed_sample_by
 from clinlake.llm.texts import filled
 
 ORDER = 3
-#: Up to a thousand, Spark cuts each language down before the shuffle (``spark.sql.optimizer.windowGroupLimitThreshold``).
 ROWS_PER_LANGUAGE = 1000
 MAX_CONTEXTS = 4096
 UNKNOWN = "und"
@@ -66,7 +66,11 @@ class LanguageModel:
         total = 1
         for length in range(ORDER + 1):
             own = self.context % SYMBOLS**length
-            weight = np.bincount(own, self.count, SYMBOLS**length)
+            # A context weighs its largest share in any language, so that a language with few texts keeps its own.
+            weight = np.zeros(SYMBOLS**length)
+            for i in range(n):
+                mine = self.language == i
+                np.maximum(weight, np.bincount(own[mine], self.count[mine] / self.count[mine].sum(), SYMBOLS**length), out=weight)
             known = np.flatnonzero(weight)
             kept = np.sort(known[np.argsort(-weight[known], kind="stable")][: self.max_contexts // ORDER if length else 1])
             place = np.full(SYMBOLS**length, -1, np.int64)
@@ -101,16 +105,14 @@ class LanguageModel:
 
 
 def train(docs: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE, max_contexts: int = MAX_CONTEXTS) -> LanguageModel:
-    """Learn from whole texts with a known ``lang``, at most ``rows_per_language`` ids of each, chosen by a hash."""
-    labelled = docs.filter("lang IS NOT NULL AND text IS NOT NULL")
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        labelled.select("doc_id", "lang")
-        .withColumn("place", F.row_number().over(by_hash))
-        .filter(F.col("place") <= rows_per_language)
-        .select("doc_id", "lang")
-        .distinct()
-    )
+    """Learn from whole texts with a known ``lang``: about ``rows_per_language`` of each, chosen by a hash of their id.
+
+    The trees hold ``max_contexts`` contexts at most, a third of them of each length:
+    those with the largest share in the bytes of a language.  Repeated rows count
+    as often as they occur.  Without labelled texts the model has no languages.
+    """
+    labelled = docs.filter("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", "text")
+    sample = hashed_sample_by(labelled, "lang", ["doc_id"], rows_per_language).select("lang", F.lower("text").alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,8 +123,7 @@ def train(docs: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE, max_conte
                     cell, times = np.unique(context.astype(np.int64) * SYMBOLS + symbols, return_counts=True)
                     yield pa.record_batch([pa.array([lang] * len(cell), pa.string()), cell, times], ["lang", "cell", "times"])
 
-    sample = labelled.select("doc_id", "lang", F.lower("text").alias("text")).join(F.broadcast(chosen), ["doc_id", "lang"])
-    counted = sample.select("lang", "text").mapInArrow(count, "lang string, cell long, times long")
+    counted = sample.mapInArrow(count, "lang string, cell long, times long")
     rows = counted.groupBy("lang", "cell").agg(F.sum("times").alias("times")).toPandas().sort_values(["lang", "cell"])
     languages = sorted(rows["lang"].unique())
     cell = rows["cell"].to_numpy(np.int64)

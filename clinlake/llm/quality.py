@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.llm import words as W
+from clinlake.llm.sampling import hashed_sample
 from clinlake.llm.texts import filled
 
 TRAINING_ROWS = 20_000
@@ -166,9 +167,12 @@ def fit(features: np.ndarray, labels: np.ndarray) -> QualityModel:
 
 
 def train(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> QualityModel:
-    """Fit on whole texts of at most ``training_rows`` labelled ids, chosen by a hash; ``quality`` must be 0 or 1."""
-    usable = labels.filter("doc_id IS NOT NULL AND quality IN (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality"))
-    chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(training_rows)
+    """Fit on whole texts of about ``training_rows`` labels, chosen by a hash of their id; ``quality`` must be 0 or 1.
+
+    A label that is repeated counts once.  Without labels every score is 0.5.
+    """
+    usable = labels.filter("doc_id IS NOT NULL AND quality IN (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality")).distinct()
+    chosen = hashed_sample(usable, ["doc_id"], training_rows)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
