@@ -91,20 +91,25 @@ def _storable_type(kind: DataType) -> DataType:
 
 def bronze_schemas(spark: SparkSession, classified: DataFrame) -> dict[str, StructType]:
     """Bronze schema per resource type: declared shape plus every field seen."""
+    return bronze_schemas_by(spark, classified.withColumn("_all", F.lit(True)), "_all").get(True, {})
+
+
+def bronze_schemas_by(spark: SparkSession, classified: DataFrame, part: str) -> dict[object, dict[str, StructType]]:
+    """The Bronze schemas of the lines of each value of ``part``, found in one pass."""
     seen = (
         classified.filter("loaded")
-        .groupBy("resource_type")
+        .groupBy(part, "resource_type")
         .agg(F.schema_of_variant_agg("_record").alias("schema"))
         .collect()
     )
-    result: dict[str, StructType] = {}
+    result: dict[object, dict[str, StructType]] = {}
     for row in seen:
         inferred = of_known_type(ddl_to_struct(spark, variant_schema_to_ddl(row["schema"])))
         try:
             declared = resource_schema(spark, row["resource_type"])
         except KeyError:
             declared = StructType([])
-        result[row["resource_type"]] = widen(declared, inferred)
+        result.setdefault(row[part], {})[row["resource_type"]] = widen(declared, inferred)
     return result
 
 

@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +22,15 @@ from pyspark.sql.types import StructType
 
 from clinlake.operators import ingest as ops
 from clinlake.schemas import BRONZE_TABLE
+from clinlake.session import new_run_dir
 from clinlake.sources.export_lines import classify_lines
 from clinlake.sources.tables import table_path
 
 QUARANTINE_TABLE = "rejected_lines"
 FIELDS_TABLE = "_stored_fields"
 PART_COLUMN = "_batch_part"
+#: Number of the append that a staged line belongs to.
+PLACE = "_place"
 
 
 def read_if_stored(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame | None:
@@ -49,31 +53,57 @@ def stored_fields_by_type(spark: SparkSession, target: str) -> dict[str, StructT
     return fields
 
 
-def append_part(
-    spark: SparkSession, lines: DataFrame, target: str, fields: dict[str, StructType], ingest_ts: dt.datetime, part: Column
-) -> None:
-    """Write export lines to the Bronze and quarantine tables under ``target``, in partition ``part``.
+def staged_lines(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """Export lines, parsed a single time and stored in the shared work folder, apart for each value of their column ``_place``."""
+    stored = new_run_dir(spark, "staged_lines")
+    classified = ops.for_landing(classify_lines(lines))
+    classified.write.partitionBy(PLACE).parquet(stored)
+    return spark.read.schema(classified.schema).parquet(stored)
 
-    A partition written before is replaced, so an append can be repeated.  New
-    fields are added to ``fields``, and listed in the store before any row has them.
+
+def append_places(
+    spark: SparkSession, staged: DataFrame, target: str, ingest_ts: dt.datetime, part: Column, places: Iterable[int]
+) -> Iterator[int]:
+    """Write staged lines to the Bronze and quarantine tables under ``target``, one place after another, in partition ``part``.
+
+    Yields each place once its rows are written.  A partition written before is
+    replaced, so an append can be repeated.  New fields are listed in the store
+    before any row has them.
     """
-    classified = ops.for_landing(classify_lines(lines)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        parts = {}
-        for kind, seen in ops.bronze_schemas(spark, classified).items():
-            schema = ops.storable(ops.widen(fields[kind], seen) if kind in fields else seen)
-            if schema != fields.get(kind):
-                change = spark.createDataFrame([(kind, schema.json(), dt.datetime.now(tz=dt.timezone.utc))], "resource_type string, fields string, changed_at timestamp")
-                change.coalesce(1).write.mode("append").parquet(table_path(target, FIELDS_TABLE))
-                fields[kind] = schema
-            parts[BRONZE_TABLE[kind]] = ops.bronze_rows(classified, kind, schema, ingest_ts, numbered=True, whole=True)
-        parts[QUARANTINE_TABLE] = ops.rejected_lines(classified).withColumn("_batch_id", F.col("batch_id"))
-        for table, rows in parts.items():
-            placed = rows.withColumn(PART_COLUMN, part)
-            placed = placed.drop("_batch_id") if table == QUARANTINE_TABLE else placed
-            placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART_COLUMN).parquet(table_path(target, table))
-    finally:
-        classified.unpersist()
+    fields = stored_fields_by_type(spark, target)
+    schemas = ops.bronze_schemas_by(spark, staged, PLACE)
+    rejected = {row[0] for row in staged.filter("NOT loaded").select(PLACE).distinct().collect()}
+    with ThreadPoolExecutor(len(BRONZE_TABLE) + 1) as pool:
+        for place in places:
+            lines = staged.filter(F.col(PLACE) == place)
+            parts = {}
+            for kind, seen in schemas.get(place, {}).items():
+                schema = ops.storable(ops.widen(fields[kind], seen) if kind in fields else seen)
+                if schema != fields.get(kind):
+                    append_row(spark, table_path(target, FIELDS_TABLE), resource_type=kind, fields=schema.json(), changed_at=dt.datetime.now(tz=dt.timezone.utc))
+                    fields[kind] = schema
+                parts[BRONZE_TABLE[kind]] = ops.bronze_rows(lines, kind, schema, ingest_ts, numbered=True, whole=True).withColumn(PART_COLUMN, part)
+            if place in rejected:
+                quarantined = ops.rejected_lines(lines).withColumn("_batch_id", F.col("batch_id"))
+                parts[QUARANTINE_TABLE] = quarantined.withColumn(PART_COLUMN, part).drop("_batch_id")
+            # The tables of a place don't depend on each other, so they are written at the same time.
+            list(pool.map(lambda table: _replace_part(parts[table], table_path(target, table)), parts))
+            yield place
+
+
+def _replace_part(rows: DataFrame, path: str) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART_COLUMN).parquet(path)
+
+
+def append_row(spark: SparkSession, path: str, **values: object) -> None:
+    """Append one row to a small stored table."""
+    spark.range(1).coalesce(1).select(*[F.lit(value).alias(name) for name, value in values.items()]).write.mode("append").parquet(path)
+
+
+def append_part(spark: SparkSession, lines: DataFrame, target: str, ingest_ts: dt.datetime, part: Column) -> None:
+    """Write export lines to the Bronze and quarantine tables under ``target``, all in partition ``part``, which is replaced."""
+    staged = staged_lines(spark, lines.withColumn(PLACE, F.lit(0)))
+    list(append_places(spark, staged, target, ingest_ts, part, [0]))
 
 
 def read_appended(spark: SparkSession, target: str, table: str) -> DataFrame | None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,16 +12,18 @@ from pyspark.sql.types import StructField, StructType, TimestampType, StringType
 
 from clinlake.operators import ingest as ops
 from clinlake.plans.bronze_store import (
+    PLACE,
     QUARANTINE_TABLE,
-    append_part,
+    append_places,
+    append_row,
     read_appended,
     read_if_stored,
     restored_records,
-    stored_fields_by_type,
+    staged_lines,
 )
 from clinlake.schemas import BRONZE_TABLE, resource_schema
 from clinlake.session import new_run_dir
-from clinlake.sources.export_lines import classify_lines, distinct_lines
+from clinlake.sources.export_lines import LINE_KEY, classify_lines, distinct_lines
 from clinlake.sources.tables import read_table, table_path, write_table
 
 LEDGER_TABLE = "_loaded_batches"
@@ -193,12 +196,14 @@ def append_batches(
     if done is not None:
         batches = batches.join(done.select("batch_id"), "batch_id", "left_anti")
     pending = batches.orderBy("exported_at", "batch_id").collect()[:max_batches]
-    fields = stored_fields_by_type(spark, target) if pending else {}
-    for batch_id, exported_at in pending:
-        batch = distinct_lines(lines.filter(F.col("batch_id") == batch_id))
-        append_part(spark, batch, target, fields, ingest_ts, F.col("_batch_id"))
-        entry = spark.createDataFrame([(batch_id, exported_at, ingest_ts)], "batch_id string, exported_at timestamp, loaded_at timestamp")
-        entry.coalesce(1).write.mode("append").parquet(ledger_path)
+    if not pending:
+        return []
+    # All pending lines are read and parsed once, and kept apart by batch.
+    places = spark.createDataFrame(pa.table({PLACE: range(len(pending)), "batch_id": pa.array([row["batch_id"] for row in pending], pa.string())}))
+    placed = lines.join(F.broadcast(places), "batch_id").dropDuplicates([PLACE, *LINE_KEY])
+    for place in append_places(spark, staged_lines(spark, placed), target, ingest_ts, F.col("_batch_id"), range(len(pending))):
+        batch_id, exported_at = pending[place]
+        append_row(spark, ledger_path, batch_id=F.lit(batch_id).cast("string"), exported_at=F.lit(exported_at).cast("timestamp"), loaded_at=ingest_ts)
     return [batch_id for batch_id, _ in pending]
 
 

@@ -20,7 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.plans.bronze_store import append_part, stored_fields_by_type
+from clinlake.plans.bronze_store import append_part
 from clinlake.plans.ingest import INCREMENTAL_INGEST_SQL, landed_lines
 from clinlake.session import new_run_dir
 from clinlake.sources.export_lines import LINE_KEY
@@ -36,7 +36,7 @@ def land_micro_batch(spark: SparkSession, lines: DataFrame, state: str, target:
     part = F.lit(f"stream {state.rstrip('/').rpartition('/')[2]} {epoch}")
     lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        append_part(spark, lines, target, stored_fields_by_type(spark, target), ingest_ts, part)
+        append_part(spark, lines, target, ingest_ts, part)
         seen = lines.groupBy("batch_id", "resource_type").agg(F.min("exported_at").alias("exported_at"))
         write_epoch(seen, f"{state}/seen", epoch)
     finally:

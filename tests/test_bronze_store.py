@@ -95,3 +95,13 @@ def test_all_loaded_lines_of_plain_files_come_back(spark):
     found = ingest.bronze_record_restore(spark, root)
     assert found.columns == ["file_name", "line_number", "resource_type", "resource"]
     assert {tuple(row)[:3]: parsed(row["resource"]) for row in found.collect()} == given
+
+
+def test_a_small_batch_takes_one_file(spark, tmp_path):
+    target = tmp_path / "store"
+    rows = [("f", i, f"b{i % 2}", "Observation", dt.datetime(2024, 1, 1 + i % 2), f'{{"id": "{i}"}}' if i > 1 else "{cut off") for i in range(80)]
+    assert ingest.append_batches(spark, spark.createDataFrame(rows, SCHEMA), str(target)) == ["b0", "b1"]
+    for table, count in (("fhir_observation", 78), (bronze_store.QUARANTINE_TABLE, 2)):
+        assert bronze_store.read_appended(spark, str(target), table).count() == count
+        parts = list((target / f"{table}.parquet").glob("_batch_part=*"))
+        assert len(parts) == 2 and all(len(list(part.glob("*.parquet"))) == 1 for part in parts)
