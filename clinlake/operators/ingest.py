@@ -148,8 +148,9 @@ def _fields_of(value: str) -> str:
 def _unfitted(record: str, typed: str) -> Column:
     """A variant of the top-level fields of a record that its typed form doesn't give back exactly; NULL if there are none."""
     given_back = f"parse_json(to_json({typed}))"
-    differing = f"""map_filter({_fields_of(record)}, (name, value) ->
-        NOT is_variant_null(value) AND NOT to_json(value) <=> to_json({_fields_of(given_back)}[name]))"""
+    # The fields given back are bound to a variable, so that they aren't parsed again for each field of the record.
+    differing = f"""transform(array({_fields_of(given_back)}), given -> map_filter({_fields_of(record)}, (name, value) ->
+        NOT is_variant_null(value) AND NOT to_json(value) <=> to_json(given[name])))[0]"""
     return F.expr(f"if(to_json({given_back}) <=> to_json({record}), NULL, to_variant_object({differing}))")
 
 
