@@ -86,3 +86,16 @@ def test_bronze_stream_drops_replays(spark, tmp_path):
     state = str(tmp_path / "state")
     bronze_ingest.start_bronze_stream(spark, f"{folder}/*", state, max_files_per_trigger=7)
     assert_same_rows(bronze_ingest.landed_counts(spark, state), INCREMENTAL_INGEST_SQL, root)
+
+
+def test_volume_counts_follow_the_winning_version(spark):
+    def versions(rows):
+        df = spark.createDataFrame(rows, "encounter_id string, at int, year_month string, encounter_class string, facility_id string")
+        return df.select("encounter_id", F.struct("at", "year_month", "encounter_class", "facility_id").alias("version"))
+
+    earlier = versions([("moved", 1, "2024-01", "IMP", "f"), ("late", 5, "2024-01", "IMP", "f"), ("other", 1, "2024-01", "IMP", "f")])
+    arrived = [("moved", 2, "2024-02", "IMP", None), ("moved", 2, "2024-02", "IMP", None), ("late", 4, "2024-03", "IMP", "f"), ("new", 1, "2024-04", "IMP", "f")]
+    arrived = versions([*arrived, (None, 1, "2024-05", None, "f"), (None, 1, "2024-05", None, "f")])
+    added = [("2024-02", "IMP", None, 1), ("2024-04", "IMP", "f", 1), ("2024-05", None, "f", 1), ("2024-05", None, "f", 1)]
+    assert rows(encounter_volume.version_deltas(arrived, earlier)) == multiset([*added, ("2024-01", "IMP", "f", -1)])
+    assert rows(encounter_volume.version_deltas(arrived, None)) == multiset([*added, ("2024-03", "IMP", "f", 1)])
