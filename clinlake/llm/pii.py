@@ -24,7 +24,6 @@ from clinlake.llm.texts import filled, once, running_starts
 from clinlake.session import reliable_checkpoint
 
 KINDS = ("email", "ip", "card", "phone")
-TRAINING_DOCUMENTS = 20_000
 TREES = 10
 TREE_DEPTH = 3
 PRECISION = 0.95
@@ -168,27 +167,29 @@ def _tree(node) -> object:
     return node.split().featureIndex(), node.split().threshold(), _tree(node.leftChild()), _tree(node.rightChild())
 
 
-def train(docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS, precision: float = PRECISION) -> SpanModel:
-    """Learn to judge candidates from the whole texts of at most ``training_documents`` ids, chosen by a hash.
+def train(docs: DataFrame, precision: float = PRECISION) -> SpanModel:
+    """Learn to judge candidates from the whole texts of all documents.
 
-    A kind without enough confirmed candidates gets no threshold, and then has
-    only its base spans.
+    Candidates with the same kind, features and label are counted together and
+    weigh as many, so what the trees read grows with the forms that occur, not
+    with the texts.  A kind without enough confirmed candidates gets no
+    threshold, and then has only its base spans.
     """
-    ids = docs.filter("doc_id IS NOT NULL").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_documents)
-    texts = docs.select("doc_id", filled(F.col("text")).alias("text")).join(F.broadcast(ids.distinct()), "doc_id")
+    texts = docs.filter("doc_id IS NOT NULL").select("doc_id", filled(F.col("text")).alias("text"))
     held = F.pmod(F.xxhash64(F.lit("calibrate"), "doc_id"), F.lit(4)) == 0
     base = F.create_map(*(x for kind in KINDS for x in (F.lit(kind), base_spans(F.col("text"), kind))))
     found = texts.select(held.alias("held"), base.alias("base"), F.explode(candidates(F.col("text"))).alias("c"))
     confirmed = F.array_contains(F.col("base")[F.col("c.kind")], F.col("c.span"))
-    rows = reliable_checkpoint(found.select("held", F.col("c.kind").alias("kind"), F.col("c.features").alias("features"), confirmed.cast("double").alias("label")))
+    forms = found.select("held", F.col("c.kind").alias("kind"), F.col("c.features").alias("features"), confirmed.cast("double").alias("label"))
+    rows = reliable_checkpoint(forms.groupBy(*forms.columns).agg(F.count(F.lit(1)).alias("n")))
     learning = rows.filter("NOT held")
     if learning.select("label").distinct().count() < 2:
         return SpanModel()
-    boosting = GBTClassifier(maxIter=TREES, maxDepth=TREE_DEPTH, seed=7, maxMemoryInMB=64)
-    fitted = boosting.fit(learning.select("label", array_to_vector("features").alias("features")))
+    boosting = GBTClassifier(maxIter=TREES, maxDepth=TREE_DEPTH, seed=7, maxMemoryInMB=64, weightCol="weight")
+    fitted = boosting.fit(learning.select("label", array_to_vector("features").alias("features"), F.col("n").cast("double").alias("weight")))
     model = SpanModel([(w, _tree(tree._java_obj.rootNode())) for w, tree in zip(fitted.treeWeights, fitted.trees)])
-    steps = rows.filter("held").select("kind", F.floor(model.score(F.col("features")) * 100).alias("step"), "label")
-    counts = steps.groupBy("kind", "step").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("confirmed")).collect()
+    steps = rows.filter("held").select("kind", F.floor(model.score(F.col("features")) * 100).alias("step"), "label", "n")
+    counts = steps.groupBy("kind", "step").agg(F.sum("n").alias("n"), F.sum(F.col("label") * F.col("n")).alias("confirmed")).collect()
     for kind in KINDS:
         n = good = 0
         for row in sorted((r for r in counts if r.kind == kind), key=lambda r: -r.step):

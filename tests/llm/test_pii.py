@@ -60,3 +60,12 @@ def test_candidates_add_to_base_spans(spark):
 def test_redaction_covers_overlapping_spans(spark):
     spans = F.array(*(F.lit((a << 31) | b) for a, b in ((1, 4), (3, 6))))
     assert spark.range(1).select(pii.redact(F.lit("é1234567"), spans)).first()[0] == "é*****67"
+
+
+def test_every_document_teaches(spark):
+    # Invented numbers stand only in the texts that come last in a common order of ids.
+    ids = [r.id for r in spark.range(20_600).orderBy(F.xxhash64("id"), "id").collect()]
+    call = "call me at +1 (333) 555-{:04d} or see version {:09d}.1"
+    docs = spark.createDataFrame([(i, call.format(place % 10_000, i) if place >= 20_000 else "none") for place, i in enumerate(ids)], "doc_id long, text string")
+    model = pii.train(docs)
+    assert model.trees and "phone" in model.thresholds
