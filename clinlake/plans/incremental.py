@@ -19,11 +19,12 @@ first and finished by the next run if this one stops; the ledger is written last
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.functions.clinical import year_month
 from clinlake.operators import marts, silver
+from clinlake.operators.joins import broadcast_if_small
 from clinlake.operators.latest import latest_per_key
 from clinlake.session import new_run_dir, reliable_checkpoint
 from clinlake.sources.steps import finish_step, run_step
@@ -32,6 +33,8 @@ from clinlake.sources.tables import read_table, table_path, write_table
 FLAGGED = "flagged_encounters"
 MART = "encounter_summary"
 LEDGER = "_applied_batches"
+#: Most keys of a batch that are sent to every reader of the history; more are joined by shuffle.
+BATCH_KEYS = 1_000_000
 STATE_COLUMNS = [*silver.ENCOUNTER_COLUMNS, "_ingest_timestamp", "_batch_id"]
 MART_COLUMNS = [
     "year_month", "encounter_class", "facility_id", "encounter_count", "avg_los_days", "readmission_count", "readmission_rate",
@@ -71,8 +74,16 @@ def _tombstones(months: DataFrame, schema) -> DataFrame:
     )
 
 
-def _in_months(df: DataFrame, months: DataFrame) -> DataFrame:
-    return df.join(months, df["year_month"].eqNullSafe(months["_m"]), "left_semi")
+def _digests(rows: DataFrame, n: int) -> DataFrame:
+    """The month of each row with 128 bits that stand for all its values, NULLs and their places included."""
+    values = [value for name in FLAGGED_COLUMNS for value in (F.col(name).isNull(), F.col(name))]
+    return rows.select("year_month", F.xxhash64(*values).alias("_a"), F.xxhash64(F.lit("b"), *values).alias("_b"), F.lit(n).alias("_n"))
+
+
+def _in_months(months: list[str | None]) -> Column:
+    """Whether a row is of one of the months; on the partition column, so that other months aren't read."""
+    known = F.col("year_month").isin([month for month in months if month is not None])
+    return F.coalesce(known, F.lit(None in months))
 
 
 def changed_months(spark: SparkSession, batch_bronze: DataFrame, state: str, days: int = 30) -> dict[str, tuple[DataFrame, str]]:
@@ -89,26 +100,25 @@ def changed_months(spark: SparkSession, batch_bronze: DataFrame, state: str, day
     if prev is None:
         changed = reliable_checkpoint(_flag(batch, days))
     else:
+        # The keys of a batch are few beside the history, so they are sent to where it is read, and only affected rows move.
         ids = batch.select("encounter_id", F.lit(True).alias("_sent")).filter("encounter_id IS NOT NULL")
         # A stay without an id can't be matched, but its batch can: a batch applied again replaces its own.
-        again = batch.select("_batch_id", F.lit(True).alias("_again")).distinct()
-        marked = prev.join(ids, "encounter_id", "left").join(again, "_batch_id", "left")
+        again = F.broadcast(batch.select("_batch_id", F.lit(True).alias("_again")).distinct())
         replaced = F.coalesce(F.col("_sent") | (F.col("_again") & F.col("encounter_id").isNull()), F.lit(False))
-        marked = marked.withColumn("_replaced", replaced)
+        marked = prev.join(broadcast_if_small(ids, BATCH_KEYS), "encounter_id", "left").join(again, "_batch_id", "left").withColumn("_replaced", replaced)
         patients = batch.select("patient_id").unionByName(marked.filter("_replaced").select("patient_id")).filter("patient_id IS NOT NULL")
-        touched = F.lit(True).alias("_touched")
-        rows = marked.join(patients.distinct().select("patient_id", touched), "patient_id", "left")
+        touched = reliable_checkpoint(patients.distinct().select("patient_id", F.lit(True).alias("_touched")))
+        rows = marked.join(broadcast_if_small(touched, BATCH_KEYS), "patient_id", "left")
         before = reliable_checkpoint(rows.filter("_replaced OR _touched").select(*FLAGGED_COLUMNS, "_replaced"))
         stays = before.filter("NOT _replaced").select(*STATE_COLUMNS).unionByName(batch.select(*STATE_COLUMNS))
         reflagged = reliable_checkpoint(_flag(stays, days))
         untouched = rows.filter("NOT _replaced AND _touched IS NULL").select(*FLAGGED_COLUMNS)
-        versions = before.select(*FLAGGED_COLUMNS, F.lit(1).alias("_n")).unionByName(reflagged.select("*", F.lit(-1).alias("_n")))
-        differing = versions.groupBy(*FLAGGED_COLUMNS).agg(F.sum("_n").alias("_n")).filter("_n <> 0")
-        months = reliable_checkpoint(differing.select(F.col("year_month").alias("_m")).distinct())
-        changed = reliable_checkpoint(_in_months(untouched.unionByName(reflagged), months))
-        present = changed.select(F.col("year_month").alias("_p")).distinct()
-        # Materialised before any write: it is computed from the state that the writes replace.
-        emptied = reliable_checkpoint(months.join(present, months["_m"].eqNullSafe(present["_p"]), "left_anti"))
+        differing = _digests(before, 1).unionByName(_digests(reflagged, -1)).groupBy("year_month", "_a", "_b").agg(F.sum("_n").alias("_n")).filter("_n <> 0")
+        months = [row[0] for row in differing.select("year_month").distinct().collect()]
+        # Read again where it is needed: all of it is staged before any table changes.
+        changed = untouched.unionByName(reflagged).filter(_in_months(months))
+        present = {row[0] for row in changed.select("year_month").distinct().collect()}
+        emptied = spark.createDataFrame([(month,) for month in months if month not in present], "_m string")
     summary = marts.encounter_summary(changed.filter(~F.col("_tombstone"))).select(*MART_COLUMNS)
     if emptied is not None:
         changed = changed.unionByName(_tombstones(emptied, changed.schema))

@@ -54,3 +54,17 @@ def test_month_emptied_by_a_later_version(spark, tmp_path):
         incremental.apply_pending(spark, bronze, state, max_batches=1)
     got = {(r.year_month, r.encounter_count) for r in incremental.read_mart(spark, state).collect()}
     assert got == {("2025-02", 1), ("2025-03", 1)}
+
+
+def test_only_changed_months_are_read_and_history_stays_in_place(spark, tmp_path, capsys):
+    bronze = read_table(spark, data_root("sf0.001"), "fhir_encounter")
+    state = str(tmp_path / "state")
+    batches = incremental.pending_batches(spark, bronze, state)
+    incremental.apply_pending(spark, bronze, state, max_batches=len(batches) - 1, batches_per_step=len(batches))
+    changed, _ = incremental.changed_months(spark, bronze.filter(F.col("_batch_id") == batches[-1]), state)[incremental.FLAGGED]
+    capsys.readouterr()
+    changed.explain()
+    plan = capsys.readouterr().out
+    joins = [line.split("Join")[0].split()[-1] for line in plan.splitlines() if "Join " in line]
+    assert joins and set(joins) == {"BroadcastHash"}
+    assert any("year_month" in line.partition("PartitionFilters: [")[2].partition("]")[0] for line in plan.splitlines())
