@@ -62,33 +62,48 @@ def staged_lines(spark: SparkSession, lines: DataFrame) -> DataFrame:
 
 
 def append_places(
-    spark: SparkSession, staged: DataFrame, target: str, ingest_ts: dt.datetime, part: Column, places: Iterable[int]
-) -> Iterator[int]:
+    spark: SparkSession, staged: DataFrame, target: str, ingest_ts: dt.datetime, part: Column, places: Iterable[int], together: bool = False
+) -> Iterator[list[int]]:
     """Write staged lines to the Bronze and quarantine tables under ``target``, one place after another, in partition ``part``.
 
-    Yields each place once its rows are written.  A partition written before is
-    replaced, so an append can be repeated.  New fields are listed in the store
-    before any row has them.
+    Yields the places of each write once their rows are written.  With ``together``,
+    places that bring no new field share a write with the one before; ``part`` must
+    then tell them apart.  A partition written before is replaced, so an append can
+    be repeated.  New fields are listed in the store before any row has them.
     """
-    fields = stored_fields_by_type(spark, target)
     schemas = ops.bronze_schemas_by(spark, staged, PLACE)
     rejected = {row[0] for row in staged.filter("NOT loaded").select(PLACE).distinct().collect()}
     with ThreadPoolExecutor(len(BRONZE_TABLE) + 1) as pool:
-        for place in places:
-            lines = staged.filter(F.col(PLACE) == place)
-            parts = {}
-            for kind, seen in schemas.get(place, {}).items():
-                schema = ops.storable(ops.widen(fields[kind], seen) if kind in fields else seen)
-                if schema != fields.get(kind):
-                    append_row(spark, table_path(target, FIELDS_TABLE), resource_type=kind, fields=schema.json(), changed_at=dt.datetime.now(tz=dt.timezone.utc))
-                    fields[kind] = schema
-                parts[BRONZE_TABLE[kind]] = ops.bronze_rows(lines, kind, schema, ingest_ts, numbered=True, whole=True).withColumn(PART_COLUMN, part)
-            if place in rejected:
+        for written, fields, changed in _writes(places, schemas, stored_fields_by_type(spark, target), together):
+            for kind in changed:
+                append_row(spark, table_path(target, FIELDS_TABLE), resource_type=kind, fields=fields[kind].json(), changed_at=dt.datetime.now(tz=dt.timezone.utc))
+            lines = staged.filter(F.col(PLACE).isin(written))
+            parts = {
+                BRONZE_TABLE[kind]: ops.bronze_rows(lines, kind, fields[kind], ingest_ts, numbered=True, whole=True).withColumn(PART_COLUMN, part)
+                for kind in dict.fromkeys(kind for place in written for kind in schemas.get(place, {}))
+            }
+            if rejected.intersection(written):
                 quarantined = ops.rejected_lines(lines).withColumn("_batch_id", F.col("batch_id"))
                 parts[QUARANTINE_TABLE] = quarantined.withColumn(PART_COLUMN, part).drop("_batch_id")
-            # The tables of a place don't depend on each other, so they are written at the same time.
+            # The tables of a write don't depend on each other, so they are written at the same time.
             list(pool.map(lambda table: _replace_part(parts[table], table_path(target, table)), parts))
-            yield place
+            yield written
+
+
+def _writes(
+    places: Iterable[int], schemas: dict[object, dict[str, StructType]], fields: dict[str, StructType], together: bool
+) -> list[tuple[list[int], dict[str, StructType], list[str]]]:
+    """The places of each write, the fields of each resource type by then, and the types whose fields it changes."""
+    writes: list[tuple[list[int], dict[str, StructType], list[str]]] = []
+    for place in places:
+        seen = {kind: ops.storable(ops.widen(fields[kind], new) if kind in fields else new) for kind, new in schemas.get(place, {}).items()}
+        changed = [kind for kind, schema in seen.items() if schema != fields.get(kind)]
+        fields = fields | seen
+        if together and writes and not changed:
+            writes[-1][0].append(place)
+        else:
+            writes.append(([place], fields, changed))
+    return writes
 
 
 def _replace_part(rows: DataFrame, path: str) -> None:
@@ -97,7 +112,13 @@ def _replace_part(rows: DataFrame, path: str) -> None:
 
 def append_row(spark: SparkSession, path: str, **values: object) -> None:
     """Append one row to a small stored table."""
-    spark.range(1).coalesce(1).select(*[F.lit(value).alias(name) for name, value in values.items()]).write.mode("append").parquet(path)
+    append_rows(spark, path, [values])
+
+
+def append_rows(spark: SparkSession, path: str, rows: list[dict[str, object]]) -> None:
+    """Append rows with the same columns to a small stored table, in one file."""
+    values = F.array(*[F.struct(*[F.lit(value).alias(name) for name, value in row.items()]) for row in rows])
+    spark.range(1).coalesce(1).select(F.inline(values)).write.mode("append").parquet(path)
 
 
 def append_part(spark: SparkSession, lines: DataFrame, target: str, ingest_ts: dt.datetime, part: Column) -> None:

@@ -15,7 +15,7 @@ from clinlake.plans.bronze_store import (
     PLACE,
     QUARANTINE_TABLE,
     append_places,
-    append_row,
+    append_rows,
     read_appended,
     read_if_stored,
     restored_records,
@@ -164,7 +164,7 @@ def schema_evolution(spark: SparkSession, root: str, target: str | None = None)
     """
     lines = read_export_lines(spark, root)
     target = target or new_run_dir(spark, "bronze_evolution")
-    append_batches(spark, lines, f"{target}/batches")
+    append_batches(spark, lines, f"{target}/batches", together=True)
     rewrite_with_merged_schema(spark, f"{target}/batches", f"{target}/merged")
     classified = classify_lines(distinct_lines(lines))
     return ops.field_path_summary(ops.field_paths(classified))
@@ -176,6 +176,7 @@ def append_batches(
     target: str,
     max_batches: int | None = None,
     ingest_ts: dt.datetime | None = None,
+    together: bool = False,
 ) -> list[str]:
     """Append pending export batches to the Bronze tables under ``target``, one at a time.
 
@@ -188,6 +189,10 @@ def append_batches(
 
     A field keeps the column type it was first stored with; values of another
     type stand beside it, and ``restored_records`` gives every record back.
+
+    With ``together``, batches that bring no new field are written and recorded
+    with the batch before them.  The store ends the same, after a write for each
+    change of the fields instead of one for each batch.
     """
     ingest_ts = ingest_ts or dt.datetime.now(tz=dt.timezone.utc)
     ledger_path = table_path(target, LEDGER_TABLE)
@@ -201,9 +206,9 @@ def append_batches(
     # All pending lines are read and parsed once, and kept apart by batch.
     places = spark.createDataFrame(pa.table({PLACE: range(len(pending)), "batch_id": pa.array([row["batch_id"] for row in pending], pa.string())}))
     placed = lines.join(F.broadcast(places), "batch_id").dropDuplicates([PLACE, *LINE_KEY])
-    for place in append_places(spark, staged_lines(spark, placed), target, ingest_ts, F.col("_batch_id"), range(len(pending))):
-        batch_id, exported_at = pending[place]
-        append_row(spark, ledger_path, batch_id=F.lit(batch_id).cast("string"), exported_at=F.lit(exported_at).cast("timestamp"), loaded_at=ingest_ts)
+    for written in append_places(spark, staged_lines(spark, placed), target, ingest_ts, F.col("_batch_id"), range(len(pending)), together):
+        loaded = [(F.lit(batch_id).cast("string"), F.lit(exported_at).cast("timestamp")) for batch_id, exported_at in (pending[place] for place in written)]
+        append_rows(spark, ledger_path, [{"batch_id": batch_id, "exported_at": exported_at, "loaded_at": ingest_ts} for batch_id, exported_at in loaded])
     return [batch_id for batch_id, _ in pending]
 
 

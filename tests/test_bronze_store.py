@@ -105,3 +105,23 @@ def test_a_small_batch_takes_one_file(spark, tmp_path):
         assert bronze_store.read_appended(spark, str(target), table).count() == count
         parts = list((target / f"{table}.parquet").glob("_batch_part=*"))
         assert len(parts) == 2 and all(len(list(part.glob("*.parquet"))) == 1 for part in parts)
+
+
+def test_batches_without_new_fields_share_a_write(spark, tmp_path, monkeypatch):
+    together, apart = str(tmp_path / "together"), str(tmp_path / "apart")
+    records = ['{"id": "a"}', '{"id": "b"}', '{"id": "c", "note": "x"}', '{"id": "d"}', "{cut off", '{"id": "f", "note": 1}']
+    rows = [(f"f{i}", 1, f"b{i}", "Observation", dt.datetime(2024, 1, 1 + i), line) for i, line in enumerate(records)]
+    lines = spark.createDataFrame(rows, SCHEMA)
+    writes, replace_part = [], bronze_store._replace_part
+    monkeypatch.setattr(bronze_store, "_replace_part", lambda rows, path: (writes.append(path.rsplit("/", 1)[1]), replace_part(rows, path)))
+    assert ingest.append_batches(spark, lines, together, together=True) == [f"b{i}" for i in range(6)]
+    assert sorted(writes) == ["fhir_observation.parquet"] * 2 + ["rejected_lines.parquet"]
+    assert ingest.append_batches(spark, lines, together, together=True) == []
+    ingest.append_batches(spark, lines, apart)
+    for table in ("fhir_observation", bronze_store.QUARANTINE_TABLE, ingest.LEDGER_TABLE):
+        found, expected = (
+            sorted(str(row.asDict()) for row in bronze_store.read_appended(spark, store, table).drop("_ingest_timestamp", "loaded_at", "_unfitted").collect())
+            for store in (together, apart)
+        )
+        assert found == expected
+    assert restored(spark, together) == restored(spark, apart)
